@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from machine_health.operators import cleaning, daily, profiling
+from machine_health.operators import cleaning, daily, failures, profiling
 from machine_health.sources.messages import read_message_log
 from machine_health.sources.readings import read_readings
 
@@ -122,3 +122,44 @@ def duplicate_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def sensor_quantiles_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
     return profiling.sensor_quantiles_approx(readings(spark, tables_dir))
+
+
+# Series and failures -------------------------------------------------------------
+
+
+def failure_lead_up(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Readings from five places before every BROKEN reading up to it."""
+    return failures.failure_lead_up(readings(spark, tables_dir))
+
+
+def failure_context(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Non-NORMAL readings from thirty places before to five after every BROKEN reading."""
+    return failures.failure_context(readings(spark, tables_dir))
+
+
+def status_transitions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return failures.status_transitions(readings(spark, tables_dir))
+
+
+def failure_episodes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return failures.failure_episodes(readings(spark, tables_dir))
+
+
+def failures_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return failures.failures_by_month(readings(spark, tables_dir))
+
+
+def pump_reliability(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return failures.pump_reliability(readings(spark, tables_dir))
+
+
+def sensor_failure_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return failures.sensor_failure_profile(readings(spark, tables_dir))
+
+
+def failure_sensor_traces(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return failures.failure_sensor_traces(readings(spark, tables_dir))
+
+
+def reading_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return failures.reading_gaps(readings(spark, tables_dir))
