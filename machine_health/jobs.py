@@ -12,8 +12,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from machine_health.operators import cleaning, daily, failures, profiling
-from machine_health.sources.messages import read_message_log
+from machine_health.operators import messages as msg_ops
+from machine_health.sources.messages import publish_messages, read_message_log, read_message_stream
 from machine_health.sources.readings import read_readings
+from machine_health.streaming.alerts import StreamOutputs, run_until_caught_up, start_alert_stream
+from machine_health.streaming.archive import start_lake_archive
+from machine_health.streaming.daily_counts import start_daily_counts, stream_status_stats
+from machine_health.workspace import new_run_folder
 
 
 def table_path(tables_dir: str, name: str) -> str:
@@ -163,3 +168,62 @@ def failure_sensor_traces(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def reading_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
     return failures.reading_gaps(readings(spark, tables_dir))
+
+
+# Messages and streaming ----------------------------------------------------------
+
+
+def decode_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pump, timestamp text and status per message, with a validity flag."""
+    return msg_ops.decode_messages(messages(spark, tables_dir))
+
+
+def message_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Messages that are not JSON objects, written to their own folder and read back."""
+    folder = new_run_folder(spark, "message-quarantine")
+    quarantined = msg_ops.quarantined_messages(messages(spark, tables_dir))
+    quarantined.write.mode("overwrite").parquet(folder)
+    return spark.read.parquet(folder)
+
+
+def message_publish(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every reading encoded as one JSON message and published to a text folder."""
+    encoded = msg_ops.encode_messages(readings(spark, tables_dir))
+    publish_messages(encoded, new_run_folder(spark, "published-messages"), fmt="text")
+    return encoded
+
+
+def _stream_outputs(spark: SparkSession, label: str, quarantine: bool = True) -> StreamOutputs:
+    root = new_run_folder(spark, label)
+    return StreamOutputs(
+        sink=f"{root}/output",
+        checkpoint=f"{root}/checkpoints/output",
+        quarantine=f"{root}/quarantine" if quarantine else None,
+        quarantine_checkpoint=f"{root}/checkpoints/quarantine" if quarantine else None,
+    )
+
+
+def failure_alert_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stream the message log once to the end; return the alerts the file sink holds."""
+    outputs = _stream_outputs(spark, "failure-alerts")
+    log = read_message_stream(spark, table_path(tables_dir, "pump_messages"))
+    run_until_caught_up(start_alert_stream(log, outputs, trigger={"availableNow": True}))
+    return spark.read.parquet(outputs.sink)
+
+
+def stream_lake_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stream the message log into the date-partitioned lake; return the lake's rows."""
+    outputs = _stream_outputs(spark, "lake-archive")
+    log = read_message_stream(spark, table_path(tables_dir, "pump_messages"))
+    run_until_caught_up(start_lake_archive(log, outputs, trigger={"availableNow": True}))
+    schema = msg_ops.decode_readings(log).schema
+    return spark.read.schema(schema).parquet(outputs.sink)
+
+
+def stream_daily_status_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Keep daily statistics from the message stream; return the result table when caught up."""
+    root = new_run_folder(spark, "stream-daily-counts")
+    log = read_message_stream(spark, table_path(tables_dir, "pump_messages"))
+    query = start_daily_counts(log, f"{root}/result", f"{root}/checkpoint", trigger={"availableNow": True})
+    run_until_caught_up([query])
+    return spark.read.schema(stream_status_stats(log).schema).parquet(f"{root}/result")
