@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from machine_health.operators import cleaning, daily, failures, profiling
 from machine_health.operators import messages as msg_ops
+from machine_health.plans.batch import BatchOutputs, register_summary_views, run_daily_batch
 from machine_health.sources.messages import publish_messages, read_message_log, read_message_stream
 from machine_health.sources.readings import read_readings
 from machine_health.streaming.alerts import StreamOutputs, run_until_caught_up, start_alert_stream
@@ -227,3 +228,18 @@ def stream_daily_status_counts(spark: SparkSession, tables_dir: str) -> DataFram
     query = start_daily_counts(log, f"{root}/result", f"{root}/checkpoint", trigger={"availableNow": True})
     run_until_caught_up([query])
     return spark.read.schema(stream_status_stats(log).schema).parquet(f"{root}/result")
+
+
+# Batch refresh and summary models ------------------------------------------------
+
+
+def daily_batch_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Full refresh of cleaned readings, daily statistics and the statistics table."""
+    outputs = BatchOutputs(new_run_folder(spark, "daily-batch"))
+    return run_daily_batch(spark, table_path(tables_dir, "pump_readings"), outputs)
+
+
+def summary_models_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Refresh the statistics table, then expose staging and summary as SQL views."""
+    daily_batch_refresh(spark, tables_dir)
+    return register_summary_views(spark)

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from machine_health.functions.timestamps import parse_reading_time
-from machine_health.schema import RAW_READINGS_SCHEMA, ROW_ID, TIMESTAMP
+from machine_health.functions.timestamps import READING_TIME_SQL, parse_reading_time
+from machine_health.schema import RAW_READINGS_SCHEMA, ROW_ID, SENSORS, TIMESTAMP
 
 
 def read_readings(spark: SparkSession, path: str) -> DataFrame:
@@ -53,7 +53,8 @@ def read_readings_csv(
         F.from_csv("_line", cell_schema, csv_options).alias("_c"),
     ).select("_file", F.array(*[F.col(f"_c.c{i}") for i in range(width)]).alias("_cells"))
 
-    is_header = F.forall(F.array(*[F.lit(n) for n in data_names]), lambda n: F.array_contains(F.col("_cells"), n))
+    expected = F.array(*[F.lit(n) for n in data_names])
+    is_header = F.size(F.array_intersect(F.col("_cells"), expected)) == F.lit(len(data_names))
     headers = cells.where(is_header).select(
         "_file", F.transform("_cells", lambda c: F.coalesce(c, F.lit(""))).alias("_names")
     )
@@ -73,3 +74,13 @@ def read_readings_csv(
         else:
             out.append(raw.try_cast(field.dataType).alias(field.name))
     return rows.select(*out)
+
+
+# Raw readings with only the timestamp parsed, as DuckDB SQL over ``pump_readings``.
+READINGS_WITH_PARSED_TIME_SQL = (
+    "SELECT row_id, pump_id, "
+    + READING_TIME_SQL.format(col='"timestamp"')
+    + ' AS "timestamp", '
+    + ", ".join(SENSORS)
+    + ", machine_status FROM pump_readings"
+)
