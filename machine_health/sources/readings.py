@@ -15,10 +15,6 @@ def read_readings(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def _csv_cell_schema(width: int) -> str:
-    return ", ".join(f"c{i} string" for i in range(width))
-
-
 def read_readings_csv(
     spark: SparkSession,
     path: str,
@@ -28,41 +24,45 @@ def read_readings_csv(
     """Read raw readings from CSV files whose header names the columns.
 
     The first header name is blank: it is the unnamed row index, bound to
-    ``row_id``.  Nothing is inferred.  Every cell is read as text and cast by
-    column *name* to ``schema``, so files that order their columns differently
-    give the same rows; the header of each file decides its own layout.  Empty
-    cells are NULL, ``NaN`` stays NaN, and status text is kept untrimmed.
-
-    Lines are split by Spark's CSV parser (``from_csv``).  Each data line is
-    matched with the header of its own file, which is found by content: the
-    header is the line whose cells include every expected column name.
+    ``row_id``.  Nothing is inferred.  Spark's CSV reader splits every line
+    into text cells by position; each file's own header line then decides
+    which cell holds which column, so files that order their columns
+    differently give the same rows.  Cells are cast by column *name* to
+    ``schema``: empty cells are NULL, ``NaN`` stays NaN, and status text is
+    kept untrimmed.  The header is recognised by content -- the line whose
+    cells include every expected column name -- and matched to its file's
+    lines with a join on the file name, one header row per file.
     """
     names = [f.name for f in schema.fields]
     data_names = [n for n in names if n != ROW_ID]
-    width = len(names)
-    cell_schema = _csv_cell_schema(width)
-    csv_options = {"nullValue": "", "emptyValue": "", "mode": "PERMISSIVE"}
+    cell_schema = T.StructType([T.StructField(f"c{i}", T.StringType()) for i in range(len(names))])
 
     lines = (
-        spark.read.text(path)
-        .where(F.length("value") > 0)
-        .select(F.input_file_name().alias("_file"), F.col("value").alias("_line"))
+        spark.read.schema(cell_schema)
+        .option("header", False)
+        .option("nullValue", "")
+        .option("mode", "PERMISSIVE")
+        .csv(path)
+        .select(F.input_file_name().alias("_file"), F.array(*[F.col(f"c{i}") for i in range(len(names))]).alias("_cells"))
     )
-    cells = lines.select(
-        "_file",
-        F.from_csv("_line", cell_schema, csv_options).alias("_c"),
-    ).select("_file", F.array(*[F.col(f"_c.c{i}") for i in range(width)]).alias("_cells"))
-
+    # A cheap containment test picks the candidate lines; only those pay for the full check.
     expected = F.array(*[F.lit(n) for n in data_names])
-    is_header = F.size(F.array_intersect(F.col("_cells"), expected)) == F.lit(len(data_names))
-    headers = cells.where(is_header).select(
-        "_file", F.transform("_cells", lambda c: F.coalesce(c, F.lit(""))).alias("_names")
+    candidate = F.coalesce(F.array_contains("_cells", F.lit(data_names[-1])), F.lit(False))
+    is_header = candidate & (F.size(F.array_intersect(F.col("_cells"), expected)) == F.lit(len(data_names)))
+    # One row per file: the position of every expected column in that file's header.
+    header_names = F.transform("_cells", lambda c: F.coalesce(c, F.lit("")))
+    headers = lines.where(is_header).select(
+        "_file",
+        *[
+            F.array_position(header_names, F.lit("" if n == ROW_ID else n)).cast("int").alias(f"_at_{i}")
+            for i, n in enumerate(names)
+        ],
     )
-    rows = cells.where(~is_header).join(headers, "_file")
+    rows = lines.where(~is_header).join(headers, "_file")
 
     def cell(name: str):
-        position = F.array_position("_names", F.lit("" if name == ROW_ID else name))
-        return F.when(position > 0, F.element_at("_cells", position.cast("int")))
+        at = F.col(f"_at_{names.index(name)}")
+        return F.when(at > 0, F.element_at("_cells", at))
 
     out = []
     for field in schema.fields:
