@@ -142,5 +142,5 @@ def test_traces_keep_raw_values(spark):
     traces = failures.failure_sensor_traces(edge_readings(spark))
     # Failure 2 (position 2) frames positions 0-7; failure 7 frames 0-10, the end of the series.
     assert traces.count() == (8 + 11) * 3
-    nan_row = traces.where("row_id = 6 AND sensor = 'sensor_00'").collect()
+    nan_row = traces.where("failure_row_id = 7 AND row_id = 6 AND sensor = 'sensor_00'").collect()
     assert len(nan_row) == 1 and nan_row[0]["value"] != nan_row[0]["value"]
