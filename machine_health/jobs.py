@@ -11,8 +11,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from machine_health.operators import cleaning, daily, failures, profiling
+from machine_health.operators import cleaning, daily, failures, models, profiling
 from machine_health.operators import messages as msg_ops
+from machine_health.plans import exploration
 from machine_health.plans.batch import BatchOutputs, register_summary_views, run_daily_batch
 from machine_health.sources.messages import publish_messages, read_message_log, read_message_stream
 from machine_health.sources.readings import read_readings
@@ -243,3 +244,21 @@ def summary_models_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Refresh the statistics table, then expose staging and summary as SQL views."""
     daily_batch_refresh(spark, tables_dir)
     return register_summary_views(spark)
+
+
+# Models ----------------------------------------------------------------------------
+
+
+def status_from_sensors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Down-or-not scores for held-out pumps' labelled readings, from sensor values only."""
+    return models.status_from_sensors(readings(spark, tables_dir))
+
+
+def failure_precursor_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Failure-warning scores for held-out pumps' NORMAL readings, from sensor values only."""
+    return models.failure_precursor_model(readings(spark, tables_dir))
+
+
+def exploration_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Shape, types, status counts and shares, time range, failure slices, recovering days, preview."""
+    return exploration.exploration_report(readings(spark, tables_dir))
