@@ -159,7 +159,8 @@ def sensor_failure_profile(raw: DataFrame, before: int = 30, after: int = 5) ->
     ``normal`` readings are exactly ``NORMAL``, timed, and in no frame.  Values
     are unfilled: NULL and NaN are skipped.  Only the thin series is numbered;
     the wide readings are scanned once, matched to the frame members by row
-    id, and all sensors are aggregated in one pass.  Row ids must be unique.
+    id, and the values are aggregated in long form, one group per sensor,
+    with map-side partial aggregation.  Row ids must be unique.
     """
     near_ids = _near_failure_ids(raw, before, after).withColumn("_near", F.lit(True))
     sensors = sensor_columns(raw.columns)
@@ -168,25 +169,18 @@ def sensor_failure_profile(raw: DataFrame, before: int = 30, after: int = 5) ->
     )
     near = F.coalesce(F.col("_near"), F.lit(False))
     normal = is_exactly(NORMAL) & F.col("ts").isNotNull() & ~near
-    aggs = []
-    for i, s in enumerate(sensors):
-        value = F.when(~F.isnan(s), F.col(s))
-        aggs += [
-            F.avg(F.when(near, value)).alias(f"near_mean_{i}"),
-            F.avg(F.when(normal, value)).alias(f"normal_mean_{i}"),
-            F.stddev_samp(F.when(normal, value)).alias(f"normal_stddev_{i}"),
-        ]
-    one_row = wide.agg(*aggs)
-    rows = [
-        F.struct(
-            F.lit(s).alias("sensor"),
-            F.col(f"near_mean_{i}").alias("near_mean"),
-            F.col(f"normal_mean_{i}").alias("normal_mean"),
-            F.col(f"normal_stddev_{i}").alias("normal_stddev"),
-        )
-        for i, s in enumerate(sensors)
-    ]
-    return one_row.select(F.inline(F.array(*rows)))
+    flagged = wide.select(near.alias("_near"), normal.alias("_normal"), *sensors)
+    long = flagged.unpivot(["_near", "_normal"], sensors, "sensor", "value")
+    # One empty row per channel, so every sensor has a group even without values.
+    every_sensor = raw.sparkSession.createDataFrame(
+        [(False, False, s, None) for s in sensors], "_near boolean, _normal boolean, sensor string, value double"
+    )
+    value = F.when(~F.isnan("value"), F.col("value"))
+    return long.unionByName(every_sensor).groupBy("sensor").agg(
+        F.avg(F.when(F.col("_near"), value)).alias("near_mean"),
+        F.avg(F.when(F.col("_normal"), value)).alias("normal_mean"),
+        F.stddev_samp(F.when(F.col("_normal"), value)).alias("normal_stddev"),
+    )
 
 
 def failure_sensor_traces(raw: DataFrame, before: int = 30, after: int = 5) -> DataFrame:

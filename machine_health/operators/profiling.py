@@ -24,18 +24,20 @@ def _present(df: DataFrame, name: str) -> F.Column:
     return c.isNotNull()
 
 
-def _long_form(wide: DataFrame, names: list[str], fields: list[str], key: str, shared: tuple[str, ...] = ()) -> DataFrame:
-    """Turn a one-row frame with ``<field>_<i>`` columns into one row per name.
+def _presence(raw: DataFrame, names: list[str], key: str) -> DataFrame:
+    """Per column: present values and the row count, in one aggregation pass.
 
-    ``shared`` columns are repeated on every output row.
+    A ``count_if`` per column runs as one code-generated aggregate with
+    map-side combining; the one-row result is then turned into one row per
+    column with ``inline``.
     """
+    wide = raw.agg(
+        F.count(F.lit(1)).alias("rows"),
+        *[F.count_if(_present(raw, c)).alias(f"present_{i}") for i, c in enumerate(names)],
+    )
     rows = [
-        F.struct(
-            F.lit(name).alias(key),
-            *[F.col(f"{f}_{i}").alias(f) for f in fields],
-            *[F.col(c).alias(c) for c in shared],
-        )
-        for i, name in enumerate(names)
+        F.struct(F.lit(n).alias(key), F.col(f"present_{i}").alias("present"), F.col("rows").alias("rows"))
+        for i, n in enumerate(names)
     ]
     return wide.select(F.inline(F.array(*rows)))
 
@@ -49,18 +51,14 @@ def readings_shape(raw: DataFrame) -> DataFrame:
 def column_profile(raw: DataFrame) -> DataFrame:
     """Per column except the index: Spark SQL type, present values and missing percentage."""
     names = [c for c in raw.columns if c != ROW_ID]
-    wide = raw.agg(
-        F.count(F.lit(1)).alias("rows"),
-        *[F.count_if(_present(raw, c)).alias(f"non_null_{i}") for i, c in enumerate(names)],
-    )
     types = {f.name: f.dataType.simpleString() for f in raw.schema.fields}
     type_of = F.create_map(*[x for n in names for x in (F.lit(n), F.lit(types[n]))])
-    long = _long_form(wide, names, ["non_null"], "column_name", shared=("rows",))
-    return long.select(
+    counts = _presence(raw, names, "column_name")
+    return counts.select(
         "column_name",
         type_of[F.col("column_name")].alias("data_type"),
-        "non_null",
-        ((F.col("rows") - F.col("non_null")) * F.lit(100.0) / F.col("rows")).alias("missing_pct"),
+        F.col("present").alias("non_null"),
+        F.try_divide((F.col("rows") - F.col("present")) * F.lit(100.0), F.col("rows")).alias("missing_pct"),
     )
 
 
@@ -115,38 +113,29 @@ def readings_preview(raw: DataFrame, n: int = 5) -> DataFrame:
 
 def dead_sensors(raw: DataFrame) -> DataFrame:
     """Sensor channels in which every row is NULL or NaN, with the table's row count."""
-    sensors = sensor_columns(raw.columns)
-    wide = raw.agg(
-        F.count(F.lit(1)).alias("rows"),
-        *[F.count_if(_present(raw, c)).alias(f"present_{i}") for i, c in enumerate(sensors)],
-    )
-    long = _long_form(wide, sensors, ["present"], "sensor", shared=("rows",))
-    return long.where(F.col("present") == 0).select("sensor", "rows")
+    counts = _presence(raw, sensor_columns(raw.columns), "sensor")
+    return counts.where(F.col("present") == 0).select("sensor", "rows")
 
 
 def sensor_quantiles_approx(raw: DataFrame, quantiles=(0.01, 0.5, 0.99), accuracy: int = 10_000) -> DataFrame:
     """Approximate percentiles of every sensor with at least one real value.
 
-    ``percentile_approx`` keeps a mergeable quantile sketch per task, so the
-    pass needs no sort and no shuffle of values; its rank error is at most
+    Values are turned into (sensor, value) pairs and grouped by sensor;
+    ``percentile_approx`` keeps a mergeable quantile sketch per task and
+    group, so no value is sorted or shuffled, and its rank error is at most
     ``n / accuracy``.  NaN is excluded (Spark orders it above every number).
     ``n_values`` is exact.
     """
     sensors = sensor_columns(raw.columns)
+    long = raw.select(*sensors).unpivot([], sensors, "sensor", "value").where(
+        F.col("value").isNotNull() & ~F.isnan("value")
+    )
     qs = F.array(*[F.lit(q) for q in quantiles])
-    aggs = []
-    for i, s in enumerate(sensors):
-        value = F.when(~F.isnan(s), F.col(s))
-        aggs.append(F.count(value).alias(f"n_{i}"))
-        aggs.append(F.percentile_approx(value, qs, accuracy).alias(f"q_{i}"))
-    wide = raw.agg(*aggs)
-    long = _long_form(wide, sensors, ["n", "q"], "sensor")
-    names = [f"p{int(round(q * 100)):02d}" for q in quantiles]
-    return long.where(F.col("n") > 0).select(
-        "sensor",
-        F.col("n").alias("n_values"),
-        *[F.col("q")[i].alias(name) for i, name in enumerate(names)],
+    stats = long.groupBy("sensor").agg(
+        F.count(F.lit(1)).alias("n_values"), F.percentile_approx("value", qs, accuracy).alias("q")
     )
+    names = [f"p{int(round(q * 100)):02d}" for q in quantiles]
+    return stats.select("sensor", "n_values", *[F.col("q")[i].alias(name) for i, name in enumerate(names)])
 
 
 def duplicate_readings(raw: DataFrame) -> DataFrame:
