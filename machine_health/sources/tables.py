@@ -5,9 +5,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 
+def _balanced(df: DataFrame, partition_by: tuple[str, ...]) -> DataFrame:
+    """Group rows by output partition before a partitioned write.
+
+    The ``rebalance`` hint lets adaptive execution size the write tasks: small
+    partitions are coalesced into few files, and a large one (a busy day) is
+    split over several tasks instead of landing in one.
+    """
+    return df.hint("rebalance", *partition_by) if partition_by else df
+
+
 def write_parquet(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) -> None:
     """Replace the Parquet output at ``path``; NULL partition values are kept."""
-    writer = df.write.mode("overwrite")
+    writer = _balanced(df, partition_by).write.mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
@@ -16,7 +26,8 @@ def write_parquet(df: DataFrame, path: str, partition_by: tuple[str, ...] = ())
 def overwrite_partitions(df: DataFrame, path: str, partition_by: tuple[str, ...]) -> None:
     """Rewrite only the partitions of ``path`` that ``df`` has rows for."""
     (
-        df.write.mode("overwrite")
+        _balanced(df, partition_by)
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*partition_by)
         .parquet(path)
