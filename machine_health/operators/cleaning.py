@@ -33,9 +33,24 @@ def drop_sensors(df: DataFrame, names: Iterable[str] = DEAD_SENSORS) -> DataFram
     return df.drop(*names)
 
 
-def parse_timestamp(df: DataFrame, column: str = TIMESTAMP) -> DataFrame:
-    """Replace the timestamp text with ``timestamp_ntz``; unparsable text gives NULL."""
-    return df.withColumn(column, parse_reading_time(column))
+def select_sensors(df: DataFrame, prefix: str = "sensor_") -> DataFrame:
+    """Only the columns whose names start with ``prefix``, in their original order."""
+    return df.select(*sensor_columns(df.columns, prefix))
+
+
+def parse_timestamp(df: DataFrame, column: str = TIMESTAMP, on_error: str = "null") -> DataFrame:
+    """Replace the timestamp text with ``timestamp_ntz``.
+
+    ``on_error="null"`` turns unparsable text into NULL; ``on_error="fail"``
+    stops the job at the first non-empty text that does not parse.
+    """
+    parsed = parse_reading_time(column)
+    if on_error == "fail":
+        bad = parsed.isNull() & F.col(column).isNotNull() & (F.col(column) != F.lit(""))
+        parsed = F.when(bad, F.raise_error(F.concat(F.lit("unparsable reading time: "), F.col(column)))).otherwise(parsed)
+    elif on_error != "null":
+        raise ValueError(f"on_error must be 'null' or 'fail', not {on_error!r}")
+    return df.withColumn(column, parsed.cast("timestamp_ntz"))
 
 
 def with_reading_time(df: DataFrame, column: str = TIMESTAMP, name: str = "ts") -> DataFrame:

@@ -83,15 +83,22 @@ def quarantine_reason(value: Column | str = "value") -> Column:
     )
 
 
-def decode_messages(log: DataFrame) -> DataFrame:
+def decode_messages(log: DataFrame, on_error: str = "keep") -> DataFrame:
     """Pump, timestamp text and status of every message, marking invalid payloads.
 
     ``valid`` is false for payloads that are not JSON objects; their fields are
     NULL and the job goes on.  For valid ones ``timestamp`` and
     ``machine_status`` are the payload text, or ``''`` when absent or JSON
-    null, and ``pump_id`` is NULL unless the payload holds an integer.
+    null, and ``pump_id`` is NULL unless the payload holds an integer.  With
+    ``on_error="fail"`` the first invalid payload stops the job instead.
     """
     valid = is_json_object("value")
+    if on_error == "fail":
+        valid = F.when(valid, F.lit(True)).otherwise(
+            F.raise_error(F.concat(F.lit("payload is not a JSON object, msg_id "), F.col("msg_id").cast("string")))
+        ).cast("boolean")
+    elif on_error != "keep":
+        raise ValueError(f"on_error must be 'keep' or 'fail', not {on_error!r}")
     head = parse_payload("value", _HEADER_SCHEMA)
     return log.select(
         "msg_id",

@@ -102,3 +102,23 @@ def test_site_names_are_normalised(spark):
     pumps = spark.createDataFrame([(1, "plant-a "), (2, "PLANT-A")], "pump_id bigint, site string")
     got = daily.site_daily_failure_summary(raw, pumps).where(F.col("date") == D1).collect()
     assert len(got) == 1 and got[0]["site"] == "PLANT-A" and got[0]["pumps"] == 2 and got[0]["total_count"] == 6
+
+
+def test_strict_modes_stop_on_bad_input(spark):
+    import pytest
+
+    from machine_health.operators.messages import decode_messages
+    from tests.fixtures import message_log
+
+    bad = spark.createDataFrame([("2026-03-01 00:00:00",), ("N/A",)], "timestamp string")
+    with pytest.raises(Exception, match="unparsable reading time"):
+        cleaning.parse_timestamp(bad, on_error="fail").collect()
+    ok = spark.createDataFrame([("2026-03-01 00:00:00",), ("",), (None,)], "timestamp string")
+    assert cleaning.parse_timestamp(ok, on_error="fail").count() == 3
+    with pytest.raises(Exception, match="not a JSON object"):
+        decode_messages(message_log(spark), on_error="fail").collect()
+    assert decode_messages(message_log(spark).where("msg_id < 11"), on_error="fail").count() == 11
+
+
+def test_select_sensors_keeps_file_order(spark):
+    assert cleaning.select_sensors(edge_readings(spark)).columns == ["sensor_00", "sensor_01", "sensor_15"]
