@@ -44,19 +44,34 @@ def start_daily_counts(
     result_path: str,
     checkpoint: str,
     trigger: dict | None = None,
+    state_partitions: int | None = 8,
 ) -> StreamingQuery:
-    """Start the stateful query; each batch replaces the Parquet result at ``result_path``."""
+    """Start the stateful query; each batch replaces the Parquet result at ``result_path``.
+
+    The state holds one row per (date, status), however many messages arrive,
+    so it is kept in ``state_partitions`` partitions rather than the session's
+    shuffle width.  A stateful query fixes that number in its checkpoint at the
+    first start; later restarts keep it.  ``None`` uses the session setting.
+    """
     trigger = trigger or {"processingTime": "1 minute"}
 
     def replace_result(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(result_path)
 
-    return (
+    writer = (
         stream_status_stats(log_stream)
         .writeStream.outputMode("complete")
         .foreachBatch(replace_result)
         .option("checkpointLocation", checkpoint)
         .queryName("daily_status_counts")
         .trigger(**trigger)
-        .start()
     )
+    if state_partitions is None:
+        return writer.start()
+    conf = log_stream.sparkSession.conf
+    previous = conf.get("spark.sql.shuffle.partitions")
+    conf.set("spark.sql.shuffle.partitions", str(state_partitions))
+    try:
+        return writer.start()
+    finally:
+        conf.set("spark.sql.shuffle.partitions", previous)
