@@ -168,6 +168,11 @@ def failure_sensor_traces(spark: SparkSession, tables_dir: str) -> DataFrame:
     return failures.failure_sensor_traces(readings(spark, tables_dir))
 
 
+def site_monthly_downtime(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Failures and downtime per site and month."""
+    return failures.site_monthly_downtime(readings(spark, tables_dir), pumps(spark, tables_dir))
+
+
 def reading_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
     return failures.reading_gaps(readings(spark, tables_dir))
 
@@ -180,6 +185,11 @@ def decode_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return msg_ops.decode_messages(messages(spark, tables_dir))
 
 
+def alert_latency(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Seconds between each failure alert's reading time and its arrival at the broker."""
+    return msg_ops.alert_latency(messages(spark, tables_dir))
+
+
 def message_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Messages that are not JSON objects, written to their own folder and read back."""
     folder = new_run_folder(spark, "message-quarantine")

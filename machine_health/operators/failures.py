@@ -103,6 +103,28 @@ def failure_episodes(raw: DataFrame) -> DataFrame:
     )
 
 
+def site_monthly_downtime(raw: DataFrame, pumps: DataFrame) -> DataFrame:
+    """Failures and downtime per site and calendar month of the failure start.
+
+    Failure episodes are computed per pump, then joined to the registry (one
+    row per failure, so the join is no larger than the failure count);
+    pumps missing from the registry or without a site form the NULL site.
+    ``downtime_seconds`` sums the downtime of failures that returned to
+    ``NORMAL``; ``open_failures`` counts those that did not.
+    """
+    episodes = failure_episodes(raw).select(
+        PUMP_ID, F.trunc(F.to_date("broken_start"), "month").alias("month"), "downtime_seconds"
+    )
+    sites = pumps.select(PUMP_ID, F.upper(F.trim("site")).alias("site"))
+    joined = episodes.join(sites, PUMP_ID, "left")
+    return joined.groupBy("site", "month").agg(
+        F.count(F.lit(1)).alias("failures"),
+        F.count_if(F.col("downtime_seconds").isNull()).alias("open_failures"),
+        F.sum("downtime_seconds").alias("downtime_seconds"),
+        F.avg("downtime_seconds").alias("mean_downtime_seconds"),
+    )
+
+
 def failures_by_month(raw: DataFrame) -> DataFrame:
     """Readings, ``BROKEN`` readings and failure starts per calendar month of the fleet."""
     month = F.trunc(F.to_date("ts"), "month")
@@ -319,3 +341,11 @@ g AS (SELECT pump_id, lag(ts) OVER (PARTITION BY pump_id ORDER BY ts) AS gap_sta
 SELECT pump_id, gap_start, gap_end, (epoch_us(gap_end) - epoch_us(gap_start)) / 1e6 AS gap_seconds
 FROM g WHERE gap_start IS NOT NULL AND (epoch_us(gap_end) - epoch_us(gap_start)) / 1e6 > 60
 """
+
+# Failures and downtime per normalised site and month, as DuckDB SQL.
+SITE_MONTHLY_DOWNTIME_SQL = f"""WITH e AS ({FAILURE_EPISODES_SQL})
+SELECT upper(trim(p.site)) AS site, CAST(date_trunc('month', e.broken_start) AS DATE) AS month,
+    count(*)::BIGINT AS failures, count(*) FILTER (WHERE e.downtime_seconds IS NULL)::BIGINT AS open_failures,
+    sum(e.downtime_seconds) AS downtime_seconds, avg(e.downtime_seconds) AS mean_downtime_seconds
+FROM e LEFT JOIN pumps p ON e.pump_id = p.pump_id GROUP BY 1, 2
+"""

@@ -224,3 +224,35 @@ SELECT date, machine_status, count(*)::BIGINT AS count,
     count(*) FILTER (WHERE machine_status = 'BROKEN')::BIGINT AS broken_count
 FROM q GROUP BY ALL
 """
+
+
+def alert_latency(log: DataFrame) -> DataFrame:
+    """How late each failure alert reached the broker, in seconds after its reading time.
+
+    One row per alert (valid message with status exactly ``BROKEN``).
+    ``reading_ts`` is the parsed payload time (NULL when it does not parse, and
+    then so is the latency); ``latency_seconds`` is ``received_at`` minus it,
+    fractions kept.  Late and repeated messages show up as large latencies.
+    """
+    valid = is_json_object("value")
+    head = parse_payload("value", _HEADER_SCHEMA)
+    alerts = log.where(valid & is_exactly(BROKEN, head[STATUS]))
+    reading_ts = parse_reading_time(head[TIMESTAMP])
+    return alerts.select(
+        "msg_id",
+        head[PUMP_ID].alias(PUMP_ID),
+        reading_ts.alias("reading_ts"),
+        "received_at",
+        (F.timestamp_diff("MICROSECOND", reading_ts, F.col("received_at")) / F.lit(1_000_000.0)).alias("latency_seconds"),
+    )
+
+
+# Broker delay of every failure alert, as DuckDB SQL.
+ALERT_LATENCY_SQL = f"""{_VALID_OBJECTS_SQL}
+SELECT p.msg_id,
+    CASE WHEN json_type(v, '$.pump_id') IN ('BIGINT', 'UBIGINT') THEN TRY_CAST(json_extract(v, '$.pump_id') AS BIGINT) END AS pump_id,
+    p.ts AS reading_ts, m.received_at,
+    (epoch_us(m.received_at) - epoch_us(p.ts)) / 1e6 AS latency_seconds
+FROM p JOIN pump_messages m USING (msg_id)
+WHERE json_extract_string(v, '$.machine_status') = 'BROKEN'
+"""

@@ -38,6 +38,8 @@ CASES = [
     (jobs.sensor_failure_profile, failures.SENSOR_FAILURE_PROFILE_SQL),
     (jobs.failure_sensor_traces, failures.FAILURE_SENSOR_TRACES_SQL),
     (jobs.reading_gaps, failures.READING_GAPS_SQL),
+    (jobs.site_monthly_downtime, failures.SITE_MONTHLY_DOWNTIME_SQL),
+    (jobs.alert_latency, messages.ALERT_LATENCY_SQL),
     (jobs.decode_messages, messages.DECODE_MESSAGES_SQL),
     (jobs.message_quarantine, messages.MESSAGE_QUARANTINE_SQL),
     (jobs.failure_alert_stream, messages.FAILURE_ALERTS_SQL),
