@@ -138,15 +138,30 @@ def sensor_quantiles_approx(raw: DataFrame, quantiles=(0.01, 0.5, 0.99), accurac
     return stats.select("sensor", "n_values", *[F.col("q")[i].alias(name) for i, name in enumerate(names)])
 
 
+def _hash_input(df: DataFrame, name: str) -> F.Column:
+    """A column as hashed for grouping: -0.0 and 0.0 hash alike, as they group alike."""
+    c = F.col(name)
+    if isinstance(df.schema[name].dataType, (T.DoubleType, T.FloatType)):
+        return F.when(c == 0, F.lit(0.0)).otherwise(c)
+    return c
+
+
 def duplicate_readings(raw: DataFrame) -> DataFrame:
     """Groups of two or more rows equal in every column but the row index.
 
-    NULL equals NULL and NaN equals NaN, as in Spark grouping.  The grouping
-    runs with partial aggregation, so a block re-exported many times is
-    collapsed on the map side before the shuffle.
+    NULL equals NULL and NaN equals NaN, as in Spark grouping.  A first pass
+    shuffles only a 64-bit hash per row (with map-side counting) to find the
+    hashes that occur more than once; only rows carrying such a hash -- the
+    copies, plus the rare hash collision -- are then grouped by all columns,
+    which settles every collision exactly.  So the wide rows cross the network
+    only when they are candidate copies, and a block re-exported many times is
+    collapsed on the map side in both passes.
     """
     keys = [c for c in raw.columns if c != ROW_ID]
-    groups = raw.groupBy(*keys).agg(F.min(ROW_ID).alias("first_row_id"), F.count(F.lit(1)).alias("copies"))
+    hashed = raw.select(ROW_ID, *keys, F.xxhash64(*[_hash_input(raw, c) for c in keys]).alias("_h"))
+    repeated = hashed.groupBy("_h").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") >= 2).select("_h")
+    candidates = hashed.join(repeated, "_h", "left_semi")
+    groups = candidates.groupBy(*keys).agg(F.min(ROW_ID).alias("first_row_id"), F.count(F.lit(1)).alias("copies"))
     return groups.where(F.col("copies") >= 2).select("first_row_id", "pump_id", TIMESTAMP, STATUS, "copies")
 
 

@@ -122,3 +122,19 @@ def test_strict_modes_stop_on_bad_input(spark):
 
 def test_select_sensors_keeps_file_order(spark):
     assert cleaning.select_sensors(edge_readings(spark)).columns == ["sensor_00", "sensor_01", "sensor_15"]
+
+
+def test_duplicates_treat_nan_null_and_signed_zero_as_equal(spark):
+    from machine_health.operators.profiling import duplicate_readings
+
+    rows = [
+        (1, 1, "t", float("nan"), None, 0.0, "NORMAL"),
+        (2, 1, "t", float("nan"), None, -0.0, "NORMAL"),
+        (3, 1, "t", float("nan"), None, 0.0, "NORMAL "),
+        (4, 1, "t", 1.0, None, 0.0, "NORMAL"),
+        (5, 1, "t", 1.0, None, 0.0, "NORMAL"),
+        (6, 1, "t", 1.0, None, 0.0, "NORMAL"),
+    ]
+    df = spark.createDataFrame(rows, "row_id bigint, pump_id bigint, timestamp string, sensor_00 double, sensor_01 double, sensor_02 double, machine_status string")
+    got = sorted((r["first_row_id"], r["copies"]) for r in duplicate_readings(df).collect())
+    assert got == [(1, 2), (4, 3)]
