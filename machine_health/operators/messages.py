@@ -83,7 +83,7 @@ def quarantine_reason(value: Column | str = "value") -> Column:
     )
 
 
-def decode_messages(log: DataFrame, on_error: str = "keep") -> DataFrame:
+def decode_messages(log: DataFrame, on_error: str = "keep", sensors=()) -> DataFrame:
     """Pump, timestamp text and status of every message, marking invalid payloads.
 
     ``valid`` is false for payloads that are not JSON objects; their fields are
@@ -91,6 +91,8 @@ def decode_messages(log: DataFrame, on_error: str = "keep") -> DataFrame:
     ``machine_status`` are the payload text, or ``''`` when absent or JSON
     null, and ``pump_id`` is NULL unless the payload holds an integer.  With
     ``on_error="fail"`` the first invalid payload stops the job instead.
+    ``sensors`` names channels to decode as well, as doubles; by default none
+    are, so a malformed sensor value never matters.
     """
     valid = is_json_object("value")
     if on_error == "fail":
@@ -99,13 +101,15 @@ def decode_messages(log: DataFrame, on_error: str = "keep") -> DataFrame:
         ).cast("boolean")
     elif on_error != "keep":
         raise ValueError(f"on_error must be 'keep' or 'fail', not {on_error!r}")
-    head = parse_payload("value", _HEADER_SCHEMA)
+    schema = T.StructType(_HEADER_SCHEMA.fields + [T.StructField(s, T.DoubleType()) for s in sensors])
+    head = parse_payload("value", schema)
     return log.select(
         "msg_id",
         valid.alias("valid"),
         F.when(valid, head[PUMP_ID]).alias(PUMP_ID),
         F.when(valid, F.coalesce(head[TIMESTAMP], F.lit(""))).alias(TIMESTAMP),
         F.when(valid, F.coalesce(head[STATUS], F.lit(""))).alias(STATUS),
+        *[F.when(valid, head[s]).alias(s) for s in sensors],
     )
 
 

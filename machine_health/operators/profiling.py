@@ -48,6 +48,16 @@ def readings_shape(raw: DataFrame) -> DataFrame:
     return raw.agg(F.count(F.lit(1)).alias("n_rows")).select("n_rows", F.lit(n_columns).cast("int").alias("n_columns"))
 
 
+def shape(df: DataFrame) -> DataFrame:
+    """One row: ``n_rows`` and ``n_columns``, not counting the row index."""
+    return readings_shape(df)
+
+
+def profile_columns(df: DataFrame) -> DataFrame:
+    """Per column except the index: type, present values and missing percentage."""
+    return column_profile(df)
+
+
 def column_profile(raw: DataFrame) -> DataFrame:
     """Per column except the index: Spark SQL type, present values and missing percentage."""
     names = [c for c in raw.columns if c != ROW_ID]
@@ -106,9 +116,14 @@ def status_dates(raw: DataFrame, status: str = RECOVERING) -> DataFrame:
     )
 
 
+def preview(df: DataFrame, n: int, order_by=(ROW_ID,)) -> DataFrame:
+    """The first ``n`` rows in ``order_by`` order; Spark runs it as a per-task top-n, not a full sort."""
+    return df.orderBy(*order_by).limit(n)
+
+
 def readings_preview(raw: DataFrame, n: int = 5) -> DataFrame:
-    """The ``n`` readings with the smallest row index, in index order (a top-n, not a sort)."""
-    return raw.orderBy(ROW_ID).limit(n)
+    """The ``n`` readings with the smallest row index, in index order."""
+    return preview(raw, n, (ROW_ID,))
 
 
 def dead_sensors(raw: DataFrame) -> DataFrame:

@@ -19,8 +19,8 @@ from machine_health.operators.daily import (
     order_daily,
     stage_daily_stats,
 )
-from machine_health.sources.readings import read_readings, read_readings_csv
-from machine_health.sources.tables import replace_table, write_parquet
+from machine_health.sources.readings import read_readings, read_readings_csv, write_daily_stats, write_readings
+from machine_health.sources.tables import replace_table
 
 STATS_TABLE = "daily_status_stats"
 STAGING_VIEW = "stg_daily_status_stats"
@@ -61,13 +61,23 @@ def run_daily_batch(
     table ordered by date.
     """
     raw = read_readings_csv(spark, source, parse_time=False) if source_format == "csv" else read_readings(spark, source)
-    write_parquet(clean_readings(raw), outputs.cleaned, partition_by=("date",))
+    write_readings(clean_readings(raw), outputs.cleaned)
     stats = daily_status_stats(spark.read.parquet(outputs.cleaned))
-    write_parquet(stats, outputs.stats)
+    write_daily_stats(stats, outputs.stats)
     table = replace_table(spark, outputs.stats, outputs.table, location=outputs.table_location)
     return order_daily(table)
 
 
+def run_batch(spark: SparkSession, source: str, output_dir: str, table: str = STATS_TABLE, source_format: str = "parquet") -> DataFrame:
+    """The full refresh with every output below ``output_dir``; returns the statistics table."""
+    return run_daily_batch(spark, source, BatchOutputs(output_dir, table), source_format)
+
+
+def register_views(spark: SparkSession, table: str = STATS_TABLE) -> DataFrame:
+    """Expose staging and summary over ``table`` under their default view names."""
+    return register_summary_views(spark, table)
+
+
 def register_summary_views(
     spark: SparkSession,
     table: str = STATS_TABLE,

@@ -56,7 +56,7 @@ def merge_cleaned_readings(spark: SparkSession, batch_raw: DataFrame, cleaned_pa
     """
     batch = clean_readings(batch_raw)
     if not _table_exists(spark, cleaned_path):
-        write_parquet(batch, cleaned_path, partition_by=("date",))
+        write_parquet(batch, cleaned_path, partition_by=("date",), balance=True)
         return [r["date"] for r in batch.select("date").distinct().collect()]
 
     existing = spark.read.parquet(cleaned_path)
@@ -67,7 +67,7 @@ def merge_cleaned_readings(spark: SparkSession, batch_raw: DataFrame, cleaned_pa
     kept = _on_dates(existing, dates).join(ids, ROW_ID, "left_anti")
     merged = kept.unionByName(batch)
     staging = new_run_folder(spark, "cleaned-merge")
-    write_parquet(merged, staging, partition_by=("date",))
+    write_parquet(merged, staging, partition_by=("date",), balance=True)
     overwrite_partitions(spark.read.parquet(staging), cleaned_path, ("date",))
     return dates
 
@@ -75,7 +75,7 @@ def merge_cleaned_readings(spark: SparkSession, batch_raw: DataFrame, cleaned_pa
 def build_daily_stats(spark: SparkSession, batch_raw: DataFrame, cleaned_path: str, stats_path: str) -> DataFrame:
     """First load: cleaned table and date-partitioned statistics from one batch."""
     merge_cleaned_readings(spark, batch_raw, cleaned_path)
-    write_parquet(daily_status_stats(spark.read.parquet(cleaned_path)), stats_path, partition_by=("date",))
+    write_parquet(daily_status_stats(spark.read.parquet(cleaned_path)), stats_path, partition_by=("date",), balance=True)
     return spark.read.parquet(stats_path)
 
 
@@ -89,6 +89,6 @@ def upsert_daily_stats(spark: SparkSession, batch_raw: DataFrame, cleaned_path:
     dates = merge_cleaned_readings(spark, batch_raw, cleaned_path)
     fresh = daily_status_stats(_on_dates(spark.read.parquet(cleaned_path), dates))
     staging = new_run_folder(spark, "stats-merge")
-    write_parquet(fresh, staging, partition_by=("date",))
+    write_parquet(fresh, staging, partition_by=("date",), balance=True)
     overwrite_partitions(spark.read.parquet(staging), stats_path, ("date",))
     return spark.read.parquet(stats_path)

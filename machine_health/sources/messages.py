@@ -66,6 +66,11 @@ def read_message_stream(
     return reader.load(folder)
 
 
+def read_messages(spark: SparkSession, fmt: str = "kafka", path: str | None = None, **options: str) -> DataFrame:
+    """The message log as a stream from ``fmt`` -- ``kafka`` with its options, or files at ``path``."""
+    return read_message_stream(spark, path, fmt=fmt, **options)
+
+
 def publish_messages(messages: DataFrame, target: str, fmt: str = "text", **options: str) -> None:
     """Write encoded messages (``row_id, value``) to a folder or a topic.
 

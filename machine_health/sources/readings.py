@@ -8,6 +8,7 @@ from pyspark.sql import types as T
 
 from machine_health.functions.timestamps import READING_TIME_SQL, parse_reading_time
 from machine_health.schema import RAW_READINGS_SCHEMA, ROW_ID, SENSORS, TIMESTAMP
+from machine_health.sources.tables import write_parquet
 
 
 def read_readings(spark: SparkSession, path: str) -> DataFrame:
@@ -76,6 +77,16 @@ def read_readings_csv(
     return rows.select(*out)
 
 
+def write_readings(cleaned: DataFrame, path: str) -> None:
+    """Replace the cleaned readings at ``path``, partitioned by ``date`` (NULL dates kept)."""
+    write_parquet(cleaned, path, partition_by=("date",))
+
+
+def write_daily_stats(stats: DataFrame, path: str) -> None:
+    """Replace the daily statistics at ``path`` (a small, unpartitioned Parquet output)."""
+    write_parquet(stats, path)
+
+
 # Raw readings with only the timestamp parsed, as DuckDB SQL over ``pump_readings``.
 READINGS_WITH_PARSED_TIME_SQL = (
     "SELECT row_id, pump_id, "

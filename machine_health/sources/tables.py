@@ -5,28 +5,31 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 
-def _balanced(df: DataFrame, partition_by: tuple[str, ...]) -> DataFrame:
-    """Group rows by output partition before a partitioned write.
+def _balanced(df: DataFrame, partition_by: tuple[str, ...], balance: bool) -> DataFrame:
+    """Optionally group rows by output partition before a partitioned write.
 
     The ``rebalance`` hint lets adaptive execution size the write tasks: small
     partitions are coalesced into few files, and a large one (a busy day) is
-    split over several tasks instead of landing in one.
+    split over several tasks instead of landing in one.  It costs a shuffle
+    of the rows written, so it suits small outputs (statistics, merged
+    batches); a full table is written straight from its scan tasks, each of
+    which sorts its rows by partition before writing.
     """
-    return df.hint("rebalance", *partition_by) if partition_by else df
+    return df.hint("rebalance", *partition_by) if partition_by and balance else df
 
 
-def write_parquet(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) -> None:
+def write_parquet(df: DataFrame, path: str, partition_by: tuple[str, ...] = (), balance: bool = False) -> None:
     """Replace the Parquet output at ``path``; NULL partition values are kept."""
-    writer = _balanced(df, partition_by).write.mode("overwrite")
+    writer = _balanced(df, partition_by, balance).write.mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
 
 
-def overwrite_partitions(df: DataFrame, path: str, partition_by: tuple[str, ...]) -> None:
+def overwrite_partitions(df: DataFrame, path: str, partition_by: tuple[str, ...], balance: bool = True) -> None:
     """Rewrite only the partitions of ``path`` that ``df`` has rows for."""
     (
-        _balanced(df, partition_by)
+        _balanced(df, partition_by, balance)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*partition_by)
@@ -47,6 +50,11 @@ def replace_table(spark: SparkSession, source_path: str, name: str, location: st
     return spark.table(name)
 
 
+def load_table(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """Replace catalog table ``name`` with the Parquet files at ``path``, in the warehouse."""
+    return replace_table(spark, path, name)
+
+
 def read_table(spark: SparkSession, name: str) -> DataFrame:
     """Scan a catalog table or view by name."""
     return spark.table(name)

@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from machine_health.operators.messages import failure_alerts, quarantined_messages
+from machine_health.sources.messages import read_message_stream
 
 
 @dataclass(frozen=True)
@@ -64,6 +65,26 @@ def start_alert_stream(
     return queries
 
 
+def write_alerts(alerts: DataFrame, fmt: str, checkpoint: str, path: str | None = None, trigger: dict | None = None) -> StreamingQuery:
+    """Append a stream of alerts to a sink (``parquet``, ``json``, ``console``...) with a checkpoint."""
+    writer = (
+        alerts.writeStream.format(fmt)
+        .outputMode("append")
+        .option("checkpointLocation", checkpoint)
+        .trigger(**(trigger or {"processingTime": "10 seconds"}))
+    )
+    if path is not None:
+        writer = writer.option("path", path)
+    return writer.start()
+
+
+def run_alerts(
+    spark: SparkSession, source: str, sink: str, checkpoint: str, fmt: str = "parquet", trigger: dict | None = None
+) -> StreamingQuery:
+    """The whole alert job: message files at ``source`` -> alerts -> ``sink``."""
+    return write_alerts(failure_alerts(read_message_stream(spark, source)), fmt, checkpoint, sink, trigger)
+
+
 def run_until_caught_up(queries: list[StreamingQuery]) -> None:
     """Wait for ``availableNow`` queries to finish; re-raise a query's failure."""
     for q in queries:

@@ -44,3 +44,8 @@ def start_lake_archive(
             )
         )
     return queries
+
+
+def archive_stream(log_stream: DataFrame, path: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+    """Append the decoded readings of a message stream to a date-partitioned Parquet lake."""
+    return start_lake_archive(log_stream, StreamOutputs(sink=path, checkpoint=checkpoint), trigger)[0]
