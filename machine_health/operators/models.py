@@ -27,6 +27,7 @@ from machine_health.functions.status import is_exactly
 from machine_health.functions.timestamps import parse_reading_time
 from machine_health.operators.series import number_series
 from machine_health.schema import BROKEN, NORMAL, PUMP_ID, RECOVERING, ROW_ID, STATUS, TIMESTAMP, sensor_columns
+from machine_health.workspace import reliable_checkpoint
 
 SEED = 42
 
@@ -66,7 +67,7 @@ def _with_nan_as_null(df: DataFrame, sensors: Sequence[str]) -> DataFrame:
     return df.select(*[F.when(~F.isnan(c), F.col(c)).alias(c) if c in sensors else F.col(c) for c in df.columns])
 
 
-def status_from_sensors(raw: DataFrame, threshold: float = 0.5, trees: int = 40, depth: int = 8) -> DataFrame:
+def status_from_sensors(raw: DataFrame, threshold: float = 0.5, trees: int = 20, depth: int = 6) -> DataFrame:
     """Score held-out pumps' readings for being down (``BROKEN`` or ``RECOVERING``).
 
     Labelled readings are those exactly ``NORMAL`` (not down) or exactly
@@ -94,7 +95,7 @@ def status_from_sensors(raw: DataFrame, threshold: float = 0.5, trees: int = 40,
 
 
 def failure_precursor_model(
-    raw: DataFrame, horizon: int = 30, threshold: float = 0.5, trees: int = 40, depth: int = 8
+    raw: DataFrame, horizon: int = 30, threshold: float = 0.5, trees: int = 20, depth: int = 6
 ) -> DataFrame:
     """Warn of a ``BROKEN`` reading from the ``NORMAL`` readings before it.
 
@@ -115,7 +116,9 @@ def failure_precursor_model(
         .cast("double")
         .alias("precursor"),
     )
-    rows = _with_nan_as_null(raw.select(ROW_ID, PUMP_ID, *sensors).join(labels, ROW_ID), sensors)
+    # Labels come from the numbered series and a join; the forest reads its
+    # input several times, so the labelled rows are materialised once.
+    rows = reliable_checkpoint(_with_nan_as_null(raw.select(ROW_ID, PUMP_ID, *sensors).join(labels, ROW_ID), sensors))
     train = rows.where(~held_out())
     features = _usable_sensors(train, sensors)
     # Precursors are rare; weight both classes to the same total so the forest
