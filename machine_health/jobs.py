@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from machine_health.operators import cleaning, daily, failures, models, profiling
+from machine_health.operators import cleaning, daily, drift, failures, models, profiling
 from machine_health.operators import messages as msg_ops
 from machine_health.plans import exploration
 from machine_health.plans.batch import BatchOutputs, register_summary_views, run_daily_batch
@@ -173,6 +173,11 @@ def site_monthly_downtime(spark: SparkSession, tables_dir: str) -> DataFrame:
     return failures.site_monthly_downtime(readings(spark, tables_dir), pumps(spark, tables_dir))
 
 
+def sensor_drift_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily sensor means per pump scored against the pump's own normal baseline."""
+    return drift.sensor_drift_daily(readings(spark, tables_dir))
+
+
 def reading_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
     return failures.reading_gaps(readings(spark, tables_dir))
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from machine_health import jobs
-from machine_health.operators import cleaning, daily, failures, messages, profiling
+from machine_health.operators import cleaning, daily, drift, failures, messages, profiling
 from machine_health.sources import readings
 from tests.compare import assert_same_rows
 from tests.conftest import duck
@@ -40,6 +40,7 @@ CASES = [
     (jobs.reading_gaps, failures.READING_GAPS_SQL),
     (jobs.site_monthly_downtime, failures.SITE_MONTHLY_DOWNTIME_SQL),
     (jobs.alert_latency, messages.ALERT_LATENCY_SQL),
+    (jobs.sensor_drift_daily, drift.SENSOR_DRIFT_DAILY_SQL),
     (jobs.decode_messages, messages.DECODE_MESSAGES_SQL),
     (jobs.message_quarantine, messages.MESSAGE_QUARANTINE_SQL),
     (jobs.failure_alert_stream, messages.FAILURE_ALERTS_SQL),
