@@ -6,15 +6,17 @@ readings -- as a z-score.  Slow drift before a failure, or a channel that
 degrades, shows up as a growing score, in units a pump's own history defines.
 
 Readings are turned into (pump, date, sensor, value) in long form and reduced
-by two aggregations with map-side combining, so a pump with a large share of
-the readings costs the same as any other; the two results meet in an
-equi-join on (pump, sensor), whose sides are pumps x sensors and
-pumps x days x sensors rows.
+in one pass, with map-side combining, to one row per (pump, date, sensor)
+holding the day's mean and its share of the normal moments (count, sum, sum
+of squares).  A window over those rows -- at most one per day for each pump
+and sensor -- folds the moments into the baseline, so the readings are
+scanned once and a pump with a large share of them costs no more than any
+other.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from machine_health.functions.status import is_exactly
@@ -39,24 +41,44 @@ def sensor_drift_daily(raw: DataFrame) -> DataFrame:
     long = dated.unpivot([PUMP_ID, "date", "_normal"], sensors, "sensor", "value").where(
         F.col("value").isNotNull() & ~F.isnan("value")
     )
-    baseline = (
-        long.where("_normal")
-        .groupBy(PUMP_ID, "sensor")
-        .agg(F.avg("value").alias("baseline_mean"), F.stddev_samp("value").alias("baseline_stddev"))
-    )
+    normal_value = F.when(F.col("_normal"), F.col("value"))
+    # One pass: per-day mean plus the day's share of the normal moments.
     days = long.groupBy(PUMP_ID, "date", "sensor").agg(
-        F.count(F.lit(1)).alias("readings"), F.avg("value").alias("daily_mean")
+        F.count(F.lit(1)).alias("readings"),
+        F.avg("value").alias("daily_mean"),
+        F.count(normal_value).alias("_n"),
+        F.sum(normal_value).alias("_s"),
+        F.sum(normal_value * normal_value).alias("_q"),
+        F.min(normal_value).alias("_lo"),
+        F.max(normal_value).alias("_hi"),
     )
-    joined = days.join(baseline, [PUMP_ID, "sensor"], "left")
-    return joined.select(
+    # The baseline folds the daily moments of the pump and sensor: a window
+    # over at most one row per day.
+    pump_sensor = Window.partitionBy(PUMP_ID, "sensor")
+    n = F.sum("_n").over(pump_sensor)
+    total = F.sum("_s").over(pump_sensor)
+    squares = F.sum("_q").over(pump_sensor)
+    mean = F.try_divide(total, n)
+    # A baseline whose normal values are all equal has no deviation, exactly;
+    # min and max tell that apart from rounding noise in the sums.
+    constant = F.min("_lo").over(pump_sensor) == F.max("_hi").over(pump_sensor)
+    variance = F.when(n > 1, F.when(constant, F.lit(0.0)).otherwise(
+        F.greatest((squares - total * total / n) / (n - 1), F.lit(0.0))
+    ))
+    scored = days.select(
         PUMP_ID,
         "date",
         "sensor",
         "readings",
         "daily_mean",
-        "baseline_mean",
-        "baseline_stddev",
-        F.try_divide(F.col("daily_mean") - F.col("baseline_mean"), F.col("baseline_stddev")).alias("z_score"),
+        mean.alias("baseline_mean"),
+        F.sqrt(variance).alias("baseline_stddev"),
+    )
+    return scored.select(
+        "*",
+        F.when(
+            F.col("baseline_stddev") > 0, (F.col("daily_mean") - F.col("baseline_mean")) / F.col("baseline_stddev")
+        ).alias("z_score"),
     )
 
 

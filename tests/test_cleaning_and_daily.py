@@ -138,3 +138,25 @@ def test_duplicates_treat_nan_null_and_signed_zero_as_equal(spark):
     df = spark.createDataFrame(rows, "row_id bigint, pump_id bigint, timestamp string, sensor_00 double, sensor_01 double, sensor_02 double, machine_status string")
     got = sorted((r["first_row_id"], r["copies"]) for r in duplicate_readings(df).collect())
     assert got == [(1, 2), (4, 3)]
+
+
+def test_drift_scores_against_the_pumps_own_baseline(spark):
+    import pytest
+
+    from machine_health.operators.drift import sensor_drift_daily
+
+    rows = [(i, 1, f"2026-03-01 00:{i:02d}:00", 10.0 + (i % 2), 5.0, "NORMAL") for i in range(10)]
+    rows += [(100 + i, 1, f"2026-03-02 00:{i:02d}:00", 20.0, 5.0, "RECOVERING") for i in range(3)]
+    df = spark.createDataFrame(rows, "row_id bigint, pump_id bigint, timestamp string, sensor_00 double, sensor_01 double, machine_status string")
+    got = {(str(r["date"]), r["sensor"]): r for r in sensor_drift_daily(df).collect()}
+    base_sd = pd_std([10.0 + (i % 2) for i in range(10)])
+    assert got[("2026-03-01", "sensor_00")]["baseline_mean"] == pytest.approx(10.5)
+    assert got[("2026-03-02", "sensor_00")]["z_score"] == pytest.approx((20.0 - 10.5) / base_sd)
+    assert got[("2026-03-02", "sensor_01")]["baseline_stddev"] == 0.0
+    assert got[("2026-03-02", "sensor_01")]["z_score"] is None
+
+
+def pd_std(values):
+    import statistics
+
+    return statistics.stdev(values)
