@@ -27,6 +27,11 @@ def _timed(raw: DataFrame, *extra: str) -> DataFrame:
     return raw.select(ROW_ID, PUMP_ID, parse_reading_time(TIMESTAMP).alias("ts"), STATUS, *extra)
 
 
+def failure_frames(raw: DataFrame, before: int = 30, after: int = 5) -> DataFrame:
+    """Every reading from ``before`` places ahead of each ``BROKEN`` reading to ``after`` behind, any status."""
+    return _frames(raw, before, after)
+
+
 def _frames(raw: DataFrame, before: int, after: int) -> DataFrame:
     series = number_series(_timed(raw), carry=(STATUS,))
     frames = frames_around(series, is_exactly(BROKEN), before, after)

@@ -3,8 +3,11 @@
 Both models see only the 52 sensor values of a reading -- never the pump, the
 time or the status -- and are evaluated on pumps they were not trained on, so
 a score says something about pumps in general rather than about one pump's
-history.  Missing values (NULL or NaN) are imputed with the training median of
-the channel; a channel with no values at all (the dead one) is left out.
+history.  A missing value (NULL or NaN) becomes a sentinel far below any
+reading, so a tree can split missing values off on their own -- sensor
+dropouts are themselves informative -- and no pass over the data is needed
+to fit an imputer.  A channel that is always missing becomes a constant
+feature, which no tree ever splits on.
 
 Training is Spark ML's distributed random forest: features are binned once and
 the trees are grown from per-partition histograms, so the training set is
@@ -18,7 +21,7 @@ from collections.abc import Sequence
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import RandomForestClassifier
-from pyspark.ml.feature import Imputer, VectorAssembler
+from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -38,18 +41,14 @@ def held_out(pump: Column | str = PUMP_ID, folds: int = 4) -> Column:
     return F.pmod(col, F.lit(folds)) == 0
 
 
-def _usable_sensors(train: DataFrame, sensors: Sequence[str]) -> list[str]:
-    """Channels with at least one real value in the training rows (one aggregation pass)."""
-    counts = train.agg(*[F.count(F.when(~F.isnan(s), F.col(s))).alias(s) for s in sensors]).first()
-    return [s for s in sensors if counts[s] > 0]
+# Stands in for a missing sensor value; far outside any physical reading.
+MISSING = -1.0e12
 
 
 def _forest(features: Sequence[str], label: str, trees: int, depth: int, weight: str | None = None) -> Pipeline:
-    imputed = [f"{s}_filled" for s in features]
     return Pipeline(
         stages=[
-            Imputer(inputCols=list(features), outputCols=imputed, strategy="median"),
-            VectorAssembler(inputCols=imputed, outputCol="features"),
+            VectorAssembler(inputCols=list(features), outputCol="features"),
             RandomForestClassifier(
                 featuresCol="features",
                 labelCol=label,
@@ -63,8 +62,14 @@ def _forest(features: Sequence[str], label: str, trees: int, depth: int, weight:
     )
 
 
-def _with_nan_as_null(df: DataFrame, sensors: Sequence[str]) -> DataFrame:
-    return df.select(*[F.when(~F.isnan(c), F.col(c)).alias(c) if c in sensors else F.col(c) for c in df.columns])
+def _missing_as_sentinel(df: DataFrame, sensors: Sequence[str]) -> DataFrame:
+    """Sensor values with NULL and NaN replaced by the ``MISSING`` sentinel."""
+    return df.select(
+        *[
+            F.coalesce(F.nanvl(F.col(c), F.lit(MISSING)), F.lit(MISSING)).alias(c) if c in sensors else F.col(c)
+            for c in df.columns
+        ]
+    )
 
 
 def status_from_sensors(raw: DataFrame, threshold: float = 0.5, trees: int = 20, depth: int = 6) -> DataFrame:
@@ -83,10 +88,9 @@ def status_from_sensors(raw: DataFrame, threshold: float = 0.5, trees: int = 20,
         *sensors,
         F.col(STATUS).isin(BROKEN, RECOVERING).cast("double").alias("down"),
     )
-    labelled = _with_nan_as_null(labelled, sensors)
+    labelled = _missing_as_sentinel(labelled, sensors)
     train = labelled.where(~held_out())
-    features = _usable_sensors(train, sensors)
-    model = _forest(features, "down", trees, depth).fit(train)
+    model = _forest(sensors, "down", trees, depth).fit(train)
     scored = model.transform(labelled.where(held_out()))
     score = vector_to_array("probability")[1]
     return scored.select(
@@ -118,14 +122,13 @@ def failure_precursor_model(
     )
     # Labels come from the numbered series and a join; the forest reads its
     # input several times, so the labelled rows are materialised once.
-    rows = reliable_checkpoint(_with_nan_as_null(raw.select(ROW_ID, PUMP_ID, *sensors).join(labels, ROW_ID), sensors))
+    rows = reliable_checkpoint(_missing_as_sentinel(raw.select(ROW_ID, PUMP_ID, *sensors).join(labels, ROW_ID), sensors))
     train = rows.where(~held_out())
-    features = _usable_sensors(train, sensors)
     # Precursors are rare; weight both classes to the same total so the forest
     # does not learn to never warn.
     share = train.agg(F.avg("precursor").alias("share")).first()["share"] or 0.0
     weight = F.when(F.col("precursor") == 1.0, F.lit(0.5 / max(share, 1e-9))).otherwise(F.lit(0.5 / max(1.0 - share, 1e-9)))
-    model = _forest(features, "precursor", trees, depth, weight="weight").fit(train.withColumn("weight", weight))
+    model = _forest(sensors, "precursor", trees, depth, weight="weight").fit(train.withColumn("weight", weight))
     score = vector_to_array("probability")[1]
     return model.transform(rows.where(held_out())).select(
         ROW_ID,

@@ -14,9 +14,10 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from machine_health.functions.status import not_exactly
 from machine_health.operators import failures, profiling
 from machine_health.operators.cleaning import with_status
-from machine_health.schema import ROW_ID, STATUS, TIMESTAMP
+from machine_health.schema import NORMAL, ROW_ID, STATUS, TIMESTAMP
 
 
 def _rows(section: str, df: DataFrame, item, value) -> DataFrame:
@@ -30,8 +31,11 @@ def exploration_report(raw: DataFrame, preview_rows: int = 5) -> DataFrame:
     shares = profiling.status_share(raw)
     span = profiling.time_range(raw)
     broken = with_status(raw)
-    lead_up = failures.failure_lead_up(raw)
-    context = failures.failure_context(raw)
+    # One set of frames serves both slices: the lead-up is its offsets -5..0,
+    # the context its non-NORMAL members.
+    frames = failures.failure_frames(raw, before=30, after=5)
+    lead_up = frames.where(F.col("row_offset").between(-5, 0))
+    context = frames.where(not_exactly(NORMAL))
     recovering = profiling.status_dates(raw)
     preview = profiling.readings_preview(raw, preview_rows)
 
