@@ -8,6 +8,8 @@ per line).
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,7 +22,14 @@ def read_message_log(spark: SparkSession, path: str) -> DataFrame:
 
 
 def _split_file(path: str) -> tuple[str, str | None]:
-    """A file-stream source needs a folder; a single file becomes folder + name filter."""
+    """A file-stream source needs a folder; a single file becomes folder + name filter.
+
+    A local folder whose name ends in ``.parquet`` (as Spark writes tables) is
+    streamed as it is.
+    """
+    local = path[len("file:"):] if path.startswith("file:") else path
+    if "://" not in path and os.path.isdir(local):
+        return path, None
     if path.endswith(".parquet") and "/" in path:
         folder, name = path.rsplit("/", 1)
         return folder, name
