@@ -19,12 +19,9 @@ from machine_health.functions.timestamps import READING_TIME_SQL, parse_reading_
 from machine_health.operators.series import frames_around, number_series
 from machine_health.schema import BROKEN, NORMAL, PUMP_ID, RECOVERING, ROW_ID, SENSORS, STATUS, TIMESTAMP, sensor_columns
 
-FRAME_COLUMNS = ("failure_row_id", "row_offset", ROW_ID, PUMP_ID, TIMESTAMP, STATUS)
-
-
-def _timed(raw: DataFrame, *extra: str) -> DataFrame:
-    """Readings with the parsed time as ``ts``, keeping only the named columns."""
-    return raw.select(ROW_ID, PUMP_ID, parse_reading_time(TIMESTAMP).alias("ts"), STATUS, *extra)
+def _timed(raw: DataFrame) -> DataFrame:
+    """The thin columns of the readings, with the parsed time as ``ts``."""
+    return raw.select(ROW_ID, PUMP_ID, parse_reading_time(TIMESTAMP).alias("ts"), STATUS)
 
 
 def failure_frames(raw: DataFrame, before: int = 30, after: int = 5) -> DataFrame:

@@ -42,16 +42,6 @@ def spark():
     session.stop()
 
 
-@pytest.fixture(scope="session")
-def small_tables() -> str:
-    return tables_dir("sf0.01")
-
-
-@pytest.fixture(scope="session")
-def odd_tables() -> str:
-    return tables_dir("odd")
-
-
 def duck(folder: str) -> duckdb.DuckDBPyConnection:
     """A DuckDB connection with each table of ``folder`` as a view under its name."""
     con = duckdb.connect()
