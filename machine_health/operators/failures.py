@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from machine_health.functions.status import is_exactly, not_exactly
 from machine_health.functions.timestamps import READING_TIME_SQL, parse_reading_time, seconds_between
-from machine_health.operators.series import frames_around, number_series
+from machine_health.operators.series import frames_around, index_series, number_series
 from machine_health.schema import BROKEN, NORMAL, PUMP_ID, RECOVERING, ROW_ID, SENSORS, STATUS, TIMESTAMP, sensor_columns
 
 def _timed(raw: DataFrame) -> DataFrame:
@@ -30,7 +30,7 @@ def failure_frames(raw: DataFrame, before: int = 30, after: int = 5) -> DataFram
 
 
 def _frames(raw: DataFrame, before: int, after: int) -> DataFrame:
-    series = number_series(_timed(raw), carry=(STATUS,))
+    series = index_series(_timed(raw), carry=(STATUS,))
     frames = frames_around(series, is_exactly(BROKEN), before, after)
     return frames.select(
         F.col(f"anchor_{ROW_ID}").alias("failure_row_id"),

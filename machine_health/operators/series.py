@@ -3,20 +3,28 @@
 A pump's *series* is its readings with a parsed time, ordered by
 ``(ts, row_id)``.  Operators that look at neighbours in that order -- the
 previous status, the next ``NORMAL`` reading, the readings a few places around
-a failure -- need each reading's position in its series.
+a failure -- need each reading's place in its series.
 
 A window partitioned by pump would put a pump's whole series into one task,
-and one pump may hold a large share of all readings.  Instead the series is
-range-partitioned on ``(pump, ts, row_id)``: Spark samples the keys and cuts
-the global order into balanced contiguous *blocks*, so a hot pump is spread
-over as many tasks as its size needs.  Rows are numbered inside each block,
-the numbering is checkpointed so every later step sees the same numbers, and
-a small table with one row per (pump, block) -- counts, the last row of the
-block, the first row matching a condition -- turns block-local facts into
-series-wide ones.  That table has at most (blocks + pumps) rows.
-
-Everything else is ordinary windows over (pump, block), which are bounded by
-the block size, and equi-joins on (pump, position).
+and one pump may hold a large share of all readings.  Instead the series of
+all pumps are range-partitioned together on ``(pump, ts, row_id)``: Spark
+samples the keys and cuts the global order into balanced contiguous *blocks*,
+so a hot pump is spread over as many tasks as its size needs.  Rows are
+numbered inside each block and the numbering is checkpointed, so every later
+step sees the same numbers.
+
+Two small tables tie the blocks together, and both are bounded by the number
+of blocks -- a setting of the job, not a property of the data -- so they are
+broadcast on that bound:
+
+* one row per block (its first number and how many rows precede it) turns
+  block-local numbers into a dense *global index* over all series;
+* one row per (pump, block) for the pumps at the edges of a block -- the only
+  pumps whose series can cross a block boundary, at most two per block --
+  carries what a neighbour lookup needs from the other side of the edge.
+
+Everything else is windows over (pump, block), bounded by the block size, and
+equi-joins on (pump, global index).
 """
 
 from __future__ import annotations
@@ -32,6 +40,52 @@ from machine_health.workspace import reliable_checkpoint
 SERIES_ORDER = ("ts", ROW_ID)
 
 
+def _blocks(rows: DataFrame, key: str, order: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    """Series rows in range-partitioned blocks, numbered inside each block, checkpointed."""
+    base = rows.where(F.col(order[0]).isNotNull()).select(*columns)
+    ordered = base.repartitionByRange(key, *order).sortWithinPartitions(key, *order)
+    return reliable_checkpoint(
+        ordered.select("*", F.spark_partition_id().alias("_block"), F.monotonically_increasing_id().alias("_seq"))
+    )
+
+
+def _with_global_index(marked: DataFrame, key: str) -> DataFrame:
+    """Add ``_gidx``, a dense index over all series rows in (pump, ts, row_id) order.
+
+    The per-block table has one row per block, so the window over it and its
+    broadcast are bounded by the block count.
+    """
+    per_block = marked.groupBy("_block").agg(
+        F.min("_seq").alias("_block_first_seq"),
+        F.count(F.lit(1)).alias("_block_rows"),
+        F.min_by(key, "_seq").alias("_first_pump"),
+        F.max_by(key, "_seq").alias("_last_pump"),
+    )
+    all_blocks = Window.orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    per_block = per_block.withColumn(
+        "_block_start", F.coalesce(F.sum("_block_rows").over(all_blocks), F.lit(0))
+    )
+    joined = marked.join(F.broadcast(per_block), "_block")
+    return joined.withColumn("_gidx", F.col("_seq") - F.col("_block_first_seq") + F.col("_block_start"))
+
+
+def index_series(
+    rows: DataFrame,
+    carry: Sequence[str] = (),
+    order: Sequence[str] = SERIES_ORDER,
+    key: str = PUMP_ID,
+) -> DataFrame:
+    """Series rows with ``gidx``, a dense global index in (pump, ts, row_id) order.
+
+    Within one pump consecutive readings have consecutive indexes, so
+    "``k`` places later in the same series" is ``gidx + k`` with the same
+    pump -- no per-pump numbering is needed for frame lookups.
+    """
+    columns = [key, *order] + [c for c in dict.fromkeys(carry) if c not in (key, *order)]
+    indexed = _with_global_index(_blocks(rows, key, order, columns), key)
+    return indexed.select(*columns, F.col("_gidx").alias("gidx"))
+
+
 def number_series(
     rows: DataFrame,
     carry: Sequence[str] = (),
@@ -47,7 +101,7 @@ def number_series(
 
     Output columns: ``key``, the order columns, ``carry`` columns, then
 
-    * ``pos`` -- 0-based position in the series, dense;
+    * ``pos`` -- 0-based position in the pump's series, dense;
     * ``series_length`` -- readings in the series;
     * ``prev_<c>`` for each ``previous`` column -- its value at ``pos - 1``
       (NULL at position 0; test ``pos > 0`` to tell that from a NULL value);
@@ -62,82 +116,75 @@ def number_series(
     for fields in payloads.values():
         wanted += [f for f in fields if f not in wanted]
 
-    base = rows.where(F.col(order[0]).isNotNull()).select(
-        *wanted, *[cond.alias(f"_hit_{name}") for name, (cond, _) in following.items()]
-    )
-    ordered = base.repartitionByRange(key, *order).sortWithinPartitions(key, *order)
-    marked = reliable_checkpoint(
-        ordered.select("*", F.spark_partition_id().alias("_block"), F.monotonically_increasing_id().alias("_seq"))
+    hits = {name: cond.alias(f"_hit_{name}") for name, (cond, _) in following.items()}
+    marked = _blocks(rows.select("*", *hits.values()), key, order, [*wanted, *[f"_hit_{n}" for n in following]])
+    indexed = _with_global_index(marked, key)
+
+    def hit_struct(name: str) -> Column:
+        return F.struct(F.col("_gidx").alias("gidx"), *[F.col(f) for f in payloads[name]])
+
+    # Block-local facts: windows over (pump, block), bounded by the block size.
+    # The forward lookup runs over a descending order with an "all rows
+    # before" frame, which Spark evaluates incrementally.
+    in_block = Window.partitionBy(key, "_block")
+    ascending = in_block.orderBy("_seq")
+    after = in_block.orderBy(F.desc("_seq")).rowsBetween(Window.unboundedPreceding, -1)
+    local = indexed.select(
+        *wanted,
+        "_block",
+        "_gidx",
+        F.min("_gidx").over(in_block).alias("_local_first"),
+        F.count(F.lit(1)).over(in_block).alias("_local_rows"),
+        *[F.lag(c).over(ascending).alias(f"_lprev_{c}") for c in previous],
+        *[
+            F.min(F.when(F.col(f"_hit_{name}"), hit_struct(name))).over(after).alias(f"_lnext_{name}")
+            for name in following
+        ],
     )
 
-    def hit_struct(name: str, seq: Column) -> Column:
-        return F.struct(seq.alias("seq"), *[F.col(f) for f in payloads[name]])
-
-    # One row per (pump, block): where the block starts in the series, its last
-    # row, and its first row matching each forward condition.
-    block_aggs = [F.count(F.lit(1)).alias("_n"), F.min("_seq").alias("_first_seq")]
+    # Edge table: only pumps first or last in a block can cross a boundary,
+    # so it has at most two rows per block.
+    edge_aggs = [
+        F.min("_gidx").alias("_e_first"),
+        F.count(F.lit(1)).alias("_e_rows"),
+    ]
     if previous:
-        block_aggs.append(F.max_by(F.struct(*[F.col(c) for c in previous]), "_seq").alias("_last"))
+        edge_aggs.append(F.max_by(F.struct(*[F.col(c) for c in previous]), "_gidx").alias("_e_last"))
     for name in following:
-        block_aggs.append(F.min(F.when(F.col(f"_hit_{name}"), hit_struct(name, F.col("_seq")))).alias(f"_bhit_{name}"))
-    blocks = marked.groupBy(key, "_block").agg(*block_aggs)
+        edge_aggs.append(F.min(F.when(F.col(f"_hit_{name}"), hit_struct(name))).alias(f"_e_hit_{name}"))
+    edges = indexed.where(
+        (F.col(key) == F.col("_first_pump")) | (F.col(key) == F.col("_last_pump"))
+    ).groupBy(key, "_block").agg(*edge_aggs)
     by_block = Window.partitionBy(key).orderBy("_block")
-    blocks = blocks.select(
-        "*",
-        F.coalesce(F.sum("_n").over(by_block.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_start"),
-        F.sum("_n").over(Window.partitionBy(key)).alias("series_length"),
-        *([F.lag("_last").over(by_block).alias("_prev_last")] if previous else []),
+    later_blocks = Window.partitionBy(key).orderBy(F.desc("_block")).rowsBetween(Window.unboundedPreceding, -1)
+    edges = edges.select(
+        key,
+        "_block",
+        F.min("_e_first").over(Window.partitionBy(key)).alias("_series_first"),
+        F.sum("_e_rows").over(Window.partitionBy(key)).alias("_series_rows"),
+        *([F.lag("_e_last").over(by_block).alias("_prev_last")] if previous else []),
+        *[F.min(f"_e_hit_{name}").over(later_blocks).alias(f"_later_{name}") for name in following],
     )
 
-    def as_pos(hit: Column, first_seq: Column, start: Column, name: str) -> Column:
+    joined = local.join(F.broadcast(edges), [key, "_block"], "left")
+    edge = F.col("_series_first").isNotNull()
+    first = F.when(edge, F.col("_series_first")).otherwise(F.col("_local_first"))
+    length = F.when(edge, F.col("_series_rows")).otherwise(F.col("_local_rows"))
+    first_in_block = F.col("_gidx") == F.col("_local_first")
+
+    def as_pos(hit: Column, name: str) -> Column:
         return F.when(
             hit.isNotNull(),
-            F.struct((hit["seq"] - first_seq + start).alias("pos"), *[hit[f].alias(f) for f in payloads[name]]),
+            F.struct((hit["gidx"] - first).alias("pos"), *[hit[f].alias(f) for f in payloads[name]]),
         )
 
-    later_blocks = Window.partitionBy(key).orderBy(F.desc("_block")).rowsBetween(Window.unboundedPreceding, -1)
-    for name in following:
-        here = as_pos(F.col(f"_bhit_{name}"), F.col("_first_seq"), F.col("_start"), name)
-        blocks = blocks.withColumn(f"_bhitpos_{name}", here)
-    for name in following:
-        blocks = blocks.withColumn(f"_later_{name}", F.min(f"_bhitpos_{name}").over(later_blocks))
-    blocks = blocks.select(
-        key,
-        "_block",
-        "_first_seq",
-        "_start",
-        "series_length",
-        *(["_prev_last"] if previous else []),
-        *[f"_later_{name}" for name in following],
-    )
-
-    # Lookups inside a block: windows bounded by the block size.  The forward
-    # lookup runs over a descending order with an "all rows before" frame,
-    # which Spark evaluates incrementally.
-    local_cols = []
-    if previous or following:
-        in_block = Window.partitionBy(key, "_block").orderBy("_seq")
-        after = Window.partitionBy(key, "_block").orderBy(F.desc("_seq")).rowsBetween(Window.unboundedPreceding, -1)
-        local_cols += [F.lag(c).over(in_block).alias(f"_lprev_{c}") for c in previous]
-        local_cols += [
-            F.min(F.when(F.col(f"_hit_{name}"), hit_struct(name, F.col("_seq")))).over(after).alias(f"_lnext_{name}")
-            for name in following
-        ]
-    local = marked.select(*wanted, "_block", "_seq", *local_cols)
-
-    joined = local.join(blocks, [key, "_block"])
-    first_in_block = F.col("_seq") == F.col("_first_seq")
-    out = [
-        *[F.col(c) for c in wanted],
-        (F.col("_seq") - F.col("_first_seq") + F.col("_start")).alias("pos"),
-        "series_length",
+    out = [*[F.col(c) for c in wanted], (F.col("_gidx") - first).alias("pos"), length.alias("series_length")]
+    out += [
+        F.when(first_in_block, F.col("_prev_last")[c]).otherwise(F.col(f"_lprev_{c}")).alias(f"prev_{c}")
+        for c in previous
     ]
-    out += [F.when(first_in_block, F.col("_prev_last")[c]).otherwise(F.col(f"_lprev_{c}")).alias(f"prev_{c}") for c in previous]
     out += [
-        F.coalesce(
-            as_pos(F.col(f"_lnext_{name}"), F.col("_first_seq"), F.col("_start"), name), F.col(f"_later_{name}")
-        ).alias(name)
-        for name in following
+        as_pos(F.coalesce(F.col(f"_lnext_{name}"), F.col(f"_later_{name}")), name).alias(name) for name in following
     ]
     return joined.select(*out)
 
@@ -152,20 +199,21 @@ def frames_around(
 ) -> DataFrame:
     """Pair each anchor row with the rows ``before`` places ahead of it to ``after`` places behind.
 
-    Returns ``(anchor_<id>, row_offset, <series columns>)``, one row per anchor
-    and member; frames are clipped at the ends of the series, and a row near
+    ``series`` comes from :func:`index_series`.  Returns
+    ``(anchor_<id>, row_offset, <series columns>)``, one row per anchor and
+    member; frames are clipped at the ends of the series (a target index that
+    falls in another pump's series finds no row of this pump), and a row near
     several anchors appears once for each.  Anchors are exploded into their
-    target positions and equi-joined on (pump, position), so each reading
-    meets at most ``before + after + 1`` anchors and no pair is enumerated
-    beyond that.
+    target indexes and equi-joined on (pump, index), so each reading meets at
+    most ``before + after + 1`` anchors and no pair is enumerated beyond that.
     """
     anchored = series.where(anchors).select(
-        key, F.col("pos").alias("_anchor_pos"), F.col(anchor_id).alias(f"anchor_{anchor_id}")
+        key, F.col("gidx").alias("_anchor"), F.col(anchor_id).alias(f"anchor_{anchor_id}")
     )
     targets = anchored.select(
         key,
         f"anchor_{anchor_id}",
         F.explode(F.sequence(F.lit(-before), F.lit(after))).alias("row_offset"),
-        "_anchor_pos",
-    ).select(key, f"anchor_{anchor_id}", "row_offset", (F.col("_anchor_pos") + F.col("row_offset")).alias("pos"))
-    return targets.join(series, [key, "pos"])
+        "_anchor",
+    ).select(key, f"anchor_{anchor_id}", "row_offset", (F.col("_anchor") + F.col("row_offset")).alias("gidx"))
+    return targets.join(series, [key, "gidx"])

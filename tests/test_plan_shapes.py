@@ -60,8 +60,8 @@ def test_series_jobs_never_window_over_a_whole_pump(spark):
     assert any("_block" in line for line in windows)
     for line in windows:
         if whole_pump.search(line):
-            # Whole-pump windows run only over the per-(pump, block) table.
-            assert re.search(r"\b(_n|_last|_bhitpos_\w+)#", line), line
+            # Whole-pump windows run only over the block-edge table.
+            assert re.search(r"\b_e_\w+#", line), line
 
 
 def test_filters_and_columns_reach_the_scan(spark):
@@ -71,6 +71,12 @@ def test_filters_and_columns_reach_the_scan(spark):
     assert "ReadSchema: struct<pump_id:bigint,timestamp:string,machine_status:string>" in stats
 
 
+def test_series_broadcasts_only_block_bounded_tables(spark):
+    text = plan_text(jobs.failure_episodes(spark, tables_dir("sf0.001")))
+    assert "BroadcastExchange" in text
+    assert "SortMergeJoin" not in text
+
+
 def test_site_summary_aggregates_before_joining(spark):
     text = plan_text(jobs.site_daily_failure_summary(spark, tables_dir("sf0.001")))
     join_at = min(text.find("Join"), len(text))

@@ -144,3 +144,34 @@ def test_traces_keep_raw_values(spark):
     assert traces.count() == (8 + 11) * 3
     nan_row = traces.where("failure_row_id = 7 AND row_id = 6 AND sensor = 'sensor_00'").collect()
     assert len(nan_row) == 1 and nan_row[0]["value"] != nan_row[0]["value"]
+
+
+def _brute_force_frames(rows, before, after):
+    df = pd.DataFrame(rows, columns=["row_id", "pump_id", "ts", "machine_status"]).dropna(subset=["ts"])
+    out = set()
+    for _, g in df.groupby("pump_id"):
+        g = g.sort_values(["ts", "row_id"]).reset_index(drop=True)
+        for i, r in g.iterrows():
+            if r["machine_status"] == "BROKEN":
+                for j in range(max(0, i - before), min(len(g), i + after + 1)):
+                    out.add((r["row_id"], j - i, g.loc[j, "row_id"]))
+    return out
+
+
+@pytest.mark.parametrize("partitions", [1, 4, 29])
+def test_frames_match_brute_force_across_blocks(spark, partitions):
+    from machine_health.operators.series import frames_around, index_series
+
+    rows = _random_series(500, seed=100 + partitions)
+    df = spark.createDataFrame(rows, "row_id bigint, pump_id bigint, ts timestamp_ntz, machine_status string")
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", str(partitions))
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        series = index_series(df, carry=("machine_status",))
+        frames = frames_around(series, is_exactly("BROKEN"), 4, 2)
+        got = {(r["anchor_row_id"], r["row_offset"], r["row_id"]) for r in frames.collect()}
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    assert got == _brute_force_frames(rows, 4, 2)
