@@ -97,7 +97,12 @@ def _write_csv(path: str, header: list[str], rows: list[list]) -> None:
 
 
 def test_csv_binds_columns_by_name(spark, scratch):
-    pdf = edge_readings(spark).toPandas()
+    # Labels with surrounding spaces must survive the round trip untrimmed.
+    padded = edge_readings(spark).selectExpr(
+        "row_id", "pump_id", "timestamp", "sensor_00", "sensor_01", "sensor_15",
+        "CASE WHEN row_id = 0 THEN ' NORMAL' WHEN row_id = 10 THEN 'NORMAL ' ELSE machine_status END AS machine_status",
+    )
+    pdf = padded.toPandas()
     names = list(pdf.columns)
     header = [""] + names[1:]
     rows = pdf.astype(object).where(pdf.notna(), None).values.tolist()
