@@ -15,6 +15,7 @@ D1, D2, D4 = datetime.date(2018, 4, 1), datetime.date(2018, 4, 2), datetime.date
 
 
 def test_reading_time_accepts_only_the_logger_layout(spark):
+    # Made-up timestamp texts, good and deliberately broken.
     texts = [
         ("2026-03-01 00:00:00", datetime.datetime(2026, 3, 1)),
         ("2026-03-01 00:00:00.250", datetime.datetime(2026, 3, 1, 0, 0, 0, 250000)),
@@ -96,6 +97,7 @@ def test_filters_keep_null_where_asked(spark):
 
 
 def test_site_names_are_normalised(spark):
+    # A second made-up pump registered under the same site in another spelling.
     raw = edge_readings(spark).union(
         edge_readings(spark).where("row_id < 2").withColumn("pump_id", F.lit(2)).withColumn("row_id", F.col("row_id") + 100)
     )
@@ -110,6 +112,7 @@ def test_strict_modes_stop_on_bad_input(spark):
     from machine_health.operators.messages import decode_messages
     from tests.fixtures import message_log
 
+    # Made-up inputs: one unparsable time, then made-up messages with invalid payloads.
     bad = spark.createDataFrame([("2026-03-01 00:00:00",), ("N/A",)], "timestamp string")
     with pytest.raises(Exception, match="unparsable reading time"):
         cleaning.parse_timestamp(bad, on_error="fail").collect()
@@ -127,6 +130,7 @@ def test_select_sensors_keeps_file_order(spark):
 def test_duplicates_treat_nan_null_and_signed_zero_as_equal(spark):
     from machine_health.operators.profiling import duplicate_readings
 
+    # Made-up rows: copies that differ only in NaN, NULL, signed zero or a trailing space.
     rows = [
         (1, 1, "t", float("nan"), None, 0.0, "NORMAL"),
         (2, 1, "t", float("nan"), None, -0.0, "NORMAL"),
@@ -145,6 +149,7 @@ def test_drift_scores_against_the_pumps_own_baseline(spark):
 
     from machine_health.operators.drift import sensor_drift_daily
 
+    # Made-up readings: a normal day alternating 10 and 11, then a day at 20; sensor_01 is flat.
     rows = [(i, 1, f"2026-03-01 00:{i:02d}:00", 10.0 + (i % 2), 5.0, "NORMAL") for i in range(10)]
     rows += [(100 + i, 1, f"2026-03-02 00:{i:02d}:00", 20.0, 5.0, "RECOVERING") for i in range(3)]
     df = spark.createDataFrame(rows, "row_id bigint, pump_id bigint, timestamp string, sensor_00 double, sensor_01 double, machine_status string")

@@ -118,12 +118,14 @@ def test_episodes_and_reliability(spark):
 
 
 def test_gaps_ignore_repeats(spark):
+    # The edge cases plus a made-up repeat of row 4.
     raw = edge_readings(spark).union(edge_readings(spark).where("row_id = 4").withColumn("row_id", F.lit(99)))
     got = [(str(r["gap_start"]), r["gap_seconds"]) for r in failures.reading_gaps(raw).collect()]
     assert got == [("2018-04-02 00:05:00", 172_500.0)]
 
 
 def test_profile_separates_near_from_normal(spark):
+    # Made-up normal readings a day after the edge cases, far from both failures.
     later = spark.createDataFrame(
         [(20 + i, 1, f"2018-04-05 00:{i:02d}:00", 3.0 + (i % 2), 1.0, None, "NORMAL") for i in range(10)],
         edge_readings(spark).schema,
