@@ -21,15 +21,16 @@ class StreamOutputs:
     quarantine_checkpoint: str | None = None
 
 
-def _start(df: DataFrame, path: str, checkpoint: str, fmt: str, trigger: dict, name: str, partition_by=()):
+def _start(df: DataFrame, path: str, checkpoint: str, fmt: str, trigger: dict, name: str | None, partition_by=()):
     writer = (
         df.writeStream.format(fmt)
         .outputMode("append")
         .option("path", path)
         .option("checkpointLocation", checkpoint)
-        .queryName(name)
         .trigger(**trigger)
     )
+    if name is not None:
+        writer = writer.queryName(name)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     return writer.start()
@@ -40,6 +41,7 @@ def start_alert_stream(
     outputs: StreamOutputs,
     fmt: str = "parquet",
     trigger: dict | None = None,
+    name: str | None = None,
 ) -> list[StreamingQuery]:
     """Start the alert query, and the quarantine query when a folder is given.
 
@@ -47,10 +49,12 @@ def start_alert_stream(
     appended to ``outputs.sink``; payloads that are not JSON objects go to
     ``outputs.quarantine`` with their ``msg_id``, raw value and reason.  The
     two queries share the source but keep separate checkpoints, so each sink
-    is exactly-once on its own.
+    is exactly-once on its own.  ``name`` names the queries (``<name>`` and
+    ``<name>_quarantine``) for monitoring; names must be unique among active
+    queries.
     """
     trigger = trigger or {"processingTime": "10 seconds"}
-    queries = [_start(failure_alerts(log_stream), outputs.sink, outputs.checkpoint, fmt, trigger, "failure_alerts")]
+    queries = [_start(failure_alerts(log_stream), outputs.sink, outputs.checkpoint, fmt, trigger, name)]
     if outputs.quarantine is not None:
         queries.append(
             _start(
@@ -59,7 +63,7 @@ def start_alert_stream(
                 outputs.quarantine_checkpoint,
                 fmt,
                 trigger,
-                "message_quarantine",
+                f"{name}_quarantine" if name else None,
             )
         )
     return queries

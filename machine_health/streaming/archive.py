@@ -13,6 +13,7 @@ def start_lake_archive(
     log_stream: DataFrame,
     outputs: StreamOutputs,
     trigger: dict | None = None,
+    name: str | None = None,
 ) -> list[StreamingQuery]:
     """Append decoded readings to a Parquet lake partitioned by ``date``.
 
@@ -28,7 +29,7 @@ def start_lake_archive(
             outputs.checkpoint,
             "parquet",
             trigger,
-            "lake_archive",
+            name,
             partition_by=("date",),
         )
     ]
@@ -40,7 +41,7 @@ def start_lake_archive(
                 outputs.quarantine_checkpoint,
                 "parquet",
                 trigger,
-                "lake_quarantine",
+                f"{name}_quarantine" if name else None,
             )
         )
     return queries

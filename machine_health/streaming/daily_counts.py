@@ -45,6 +45,7 @@ def start_daily_counts(
     checkpoint: str,
     trigger: dict | None = None,
     state_partitions: int | None = 8,
+    name: str | None = None,
 ) -> StreamingQuery:
     """Start the stateful query; each batch replaces the Parquet result at ``result_path``.
 
@@ -63,9 +64,10 @@ def start_daily_counts(
         .writeStream.outputMode("complete")
         .foreachBatch(replace_result)
         .option("checkpointLocation", checkpoint)
-        .queryName("daily_status_counts")
         .trigger(**trigger)
     )
+    if name is not None:
+        writer = writer.queryName(name)
     if state_partitions is None:
         return writer.start()
     conf = log_stream.sparkSession.conf
