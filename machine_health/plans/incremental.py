@@ -7,9 +7,10 @@ statistics are then recomputed for those dates only, from the merged
 partitions, and only those partitions of the statistics table are replaced --
 the result always equals a full refresh.
 
-New partition contents are staged in a fresh folder first: the staged copy
+New cleaned partitions are staged in a fresh folder first: the staged copy
 cuts the lineage, so the final overwrite never reads the partitions it is
-replacing.
+replacing.  The statistics are read from the cleaned table and written to
+their own, so they need no staging.
 """
 
 from __future__ import annotations
@@ -57,7 +58,8 @@ def merge_cleaned_readings(spark: SparkSession, batch_raw: DataFrame, cleaned_pa
     batch = clean_readings(batch_raw)
     if not _table_exists(spark, cleaned_path):
         write_parquet(batch, cleaned_path, partition_by=("date",), balance=True)
-        return [r["date"] for r in batch.select("date").distinct().collect()]
+        written = spark.read.parquet(cleaned_path).select("date").distinct()
+        return [r["date"] for r in written.collect()]
 
     existing = spark.read.parquet(cleaned_path)
     ids = batch.select(ROW_ID).distinct()
@@ -87,8 +89,8 @@ def upsert_daily_stats(spark: SparkSession, batch_raw: DataFrame, cleaned_path:
     row already merged and writes the same statistics again.
     """
     dates = merge_cleaned_readings(spark, batch_raw, cleaned_path)
+    # The statistics are read from the cleaned table and written to their own
+    # table, so no staging copy is needed here.
     fresh = daily_status_stats(_on_dates(spark.read.parquet(cleaned_path), dates))
-    staging = new_run_folder(spark, "stats-merge")
-    write_parquet(fresh, staging, partition_by=("date",), balance=True)
-    overwrite_partitions(spark.read.parquet(staging), stats_path, ("date",))
+    overwrite_partitions(fresh, stats_path, ("date",))
     return spark.read.parquet(stats_path)
