@@ -19,7 +19,7 @@ from machine_health.operators.daily import (
     order_daily,
     stage_daily_stats,
 )
-from machine_health.sources.readings import read_readings, read_readings_csv, write_daily_stats, write_readings
+from machine_health.sources.readings import read_readings, write_daily_stats, write_readings
 from machine_health.sources.tables import replace_table
 
 STATS_TABLE = "daily_status_stats"
@@ -60,7 +60,7 @@ def run_daily_batch(
     Parquet and then replace the catalog table ``outputs.table``.  Returns the
     table ordered by date.
     """
-    raw = read_readings_csv(spark, source, parse_time=False) if source_format == "csv" else read_readings(spark, source)
+    raw = read_readings(spark, source, fmt=source_format)
     write_readings(clean_readings(raw), outputs.cleaned)
     stats = daily_status_stats(spark.read.parquet(outputs.cleaned))
     write_daily_stats(stats, outputs.stats)

@@ -11,9 +11,15 @@ from machine_health.schema import RAW_READINGS_SCHEMA, ROW_ID, SENSORS, TIMESTAM
 from machine_health.sources.tables import write_parquet
 
 
-def read_readings(spark: SparkSession, path: str) -> DataFrame:
-    """Raw readings stored as Parquet, columns as exported (timestamp still text)."""
-    return spark.read.parquet(path)
+def read_readings(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
+    """Raw readings, columns as exported with the timestamp still text.
+
+    ``fmt="parquet"`` reads Parquet exports; ``fmt="csv"`` reads CSV files with
+    a blank index header through :func:`read_readings_csv`, with fixed types.
+    """
+    if fmt == "csv":
+        return read_readings_csv(spark, path, parse_time=False)
+    return spark.read.format(fmt).load(path)
 
 
 def read_readings_csv(

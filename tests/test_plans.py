@@ -116,3 +116,24 @@ def test_csv_binds_columns_by_name(spark, scratch):
     assert_same_rows(got, expected)
     assert pd.isna(got.loc[got.row_id == 6, "sensor_00"]).all()
     assert got["sensor_15"].isna().all()
+
+
+def test_batch_refresh_reads_csv_exports(spark, scratch):
+    from machine_health.plans.batch import run_batch
+    from machine_health.schema import RAW_READINGS_SCHEMA
+
+    # The edge cases widened to the full 55 exported columns (missing channels empty).
+    wide = edge_readings(spark).select(
+        *[
+            (F.col(f.name) if f.name in edge_readings(spark).columns else F.lit(None).cast(f.dataType)).alias(f.name)
+            for f in RAW_READINGS_SCHEMA.fields
+        ]
+    )
+    pdf = wide.toPandas()
+    header = [""] + list(pdf.columns)[1:]
+    _write_csv(f"{scratch}/raw/export.csv", header, pdf.astype(object).where(pdf.notna(), None).values.tolist())
+    from_csv = run_batch(spark, f"{scratch}/raw/*.csv", f"{scratch}/out_csv", table="stats_from_csv", source_format="csv")
+    wide.write.parquet(f"{scratch}/raw_parquet")
+    from_parquet = run_batch(spark, f"{scratch}/raw_parquet", f"{scratch}/out_pq", table="stats_from_pq")
+    assert_same_rows(from_csv.toPandas(), from_parquet.toPandas())
+    assert from_csv.count() == 9
