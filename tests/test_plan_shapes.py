@@ -81,3 +81,9 @@ def test_site_summary_aggregates_before_joining(spark):
     text = plan_text(jobs.site_daily_failure_summary(spark, tables_dir("sf0.001")))
     join_at = min(text.find("Join"), len(text))
     assert "HashAggregate" in text[join_at:], "readings are reduced per pump and day below the join"
+
+
+def test_cleaning_is_one_code_generated_projection(spark):
+    text = plan_text(jobs.clean_readings(spark, tables_dir("sf0.001")))
+    assert "*(1) Project" in text or "WholeStageCodegen" in formatted_plan(jobs.clean_readings(spark, tables_dir("sf0.001")))
+    assert "Exchange" not in text
