@@ -178,6 +178,11 @@ def sensor_drift_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
     return drift.sensor_drift_daily(readings(spark, tables_dir))
 
 
+def sensor_dropouts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Runs of readings in which a sensor channel reports nothing, per pump and sensor."""
+    return failures.sensor_dropouts(readings(spark, tables_dir))
+
+
 def reading_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
     return failures.reading_gaps(readings(spark, tables_dir))
 

@@ -221,6 +221,50 @@ def failure_sensor_traces(raw: DataFrame, before: int = 30, after: int = 5) -> D
     return joined.unpivot(["failure_row_id", "row_offset", ROW_ID], sensors, "sensor", "value")
 
 
+def sensor_dropouts(raw: DataFrame) -> DataFrame:
+    """Runs of consecutive readings in which a sensor channel reports nothing.
+
+    Per pump and sensor, along the pump's series: a run starts at a reading
+    whose value is NULL or NaN and whose predecessor had a value (or is first),
+    and lasts until the next reading with a value.  ``dropout_start`` is the
+    time of its first reading, ``resumed_at`` the time of the reading that
+    ends it (NULL if the channel never comes back), ``readings`` how many
+    readings it spans and ``seconds`` from start to resumption.
+
+    Values are unpivoted to one series per (pump, sensor), numbered with the
+    same range-partitioned, block-bounded machinery as the pump series, so a
+    channel that is always dead on the hot pump is still spread over many
+    tasks.
+    """
+    sensors = sensor_columns(raw.columns)
+    timed = raw.select(ROW_ID, PUMP_ID, parse_reading_time(TIMESTAMP).alias("ts"), *sensors).where(
+        F.col("ts").isNotNull()
+    )
+    long = timed.unpivot([ROW_ID, PUMP_ID, "ts"], sensors, "sensor", "value").select(
+        F.struct(PUMP_ID, "sensor").alias("_channel"),
+        "ts",
+        ROW_ID,
+        (F.col("value").isNull() | F.isnan("value")).alias("_missing"),
+    )
+    series = number_series(
+        long,
+        carry=("_missing",),
+        previous=("_missing",),
+        following={"_back": (~F.col("_missing"), ("ts",))},
+        key="_channel",
+    )
+    starts = series.where(F.col("_missing") & ((F.col("pos") == 0) | ~F.col("prev__missing")))
+    back = F.col("_back")
+    return starts.select(
+        F.col("_channel")[PUMP_ID].alias(PUMP_ID),
+        F.col("_channel")["sensor"].alias("sensor"),
+        F.col("ts").alias("dropout_start"),
+        back["ts"].alias("resumed_at"),
+        (F.coalesce(back["pos"], F.col("series_length")) - F.col("pos")).cast("long").alias("readings"),
+        seconds_between(F.col("ts"), back["ts"]).alias("seconds"),
+    )
+
+
 def reading_gaps(raw: DataFrame, threshold_seconds: float = 60.0) -> DataFrame:
     """Logger outages: consecutive distinct reading times of a pump more than a minute apart."""
     stamps = raw.select(PUMP_ID, parse_reading_time(TIMESTAMP).alias("ts")).where(F.col("ts").isNotNull()).distinct()
@@ -351,3 +395,22 @@ SELECT upper(trim(p.site)) AS site, CAST(date_trunc('month', e.broken_start) AS
     sum(e.downtime_seconds) AS downtime_seconds, avg(e.downtime_seconds) AS mean_downtime_seconds
 FROM e LEFT JOIN pumps p ON e.pump_id = p.pump_id GROUP BY 1, 2
 """
+
+# Runs of missing values per pump and sensor along the series, as DuckDB SQL.
+SENSOR_DROPOUTS_SQL = f"""
+WITH t AS (SELECT row_id, pump_id, {_TS} AS ts, {", ".join(SENSORS)} FROM pump_readings),
+l AS (SELECT row_id, pump_id, ts, sensor, value IS NULL OR isnan(value) AS missing
+      FROM (SELECT * FROM t WHERE ts IS NOT NULL) UNPIVOT INCLUDE NULLS (value FOR sensor IN ({", ".join(SENSORS)}))),
+s AS (SELECT *, row_number() OVER w - 1 AS pos, lag(missing) OVER w AS prev_missing,
+          count(*) OVER (PARTITION BY pump_id, sensor) AS n
+      FROM l WINDOW w AS (PARTITION BY pump_id, sensor ORDER BY ts, row_id)),
+st AS (SELECT * FROM s WHERE missing AND (pos = 0 OR NOT prev_missing)),
+nx AS (SELECT st.pump_id, st.sensor, st.ts, st.pos, st.n,
+          (SELECT min(x.pos) FROM s x WHERE x.pump_id = st.pump_id AND x.sensor = st.sensor
+              AND x.pos > st.pos AND NOT x.missing) AS back_pos
+       FROM st)
+SELECT nx.pump_id, nx.sensor, nx.ts AS dropout_start, b.ts AS resumed_at,
+    (coalesce(nx.back_pos, nx.n) - nx.pos)::BIGINT AS readings,
+    (epoch_us(b.ts) - epoch_us(nx.ts)) / 1e6 AS seconds
+FROM nx LEFT JOIN s b ON b.pump_id = nx.pump_id AND b.sensor = nx.sensor AND b.pos = nx.back_pos
+"""

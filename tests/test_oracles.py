@@ -41,6 +41,7 @@ CASES = [
     (jobs.site_monthly_downtime, failures.SITE_MONTHLY_DOWNTIME_SQL),
     (jobs.alert_latency, messages.ALERT_LATENCY_SQL),
     (jobs.sensor_drift_daily, drift.SENSOR_DRIFT_DAILY_SQL),
+    (jobs.sensor_dropouts, failures.SENSOR_DROPOUTS_SQL),
     (jobs.decode_messages, messages.DECODE_MESSAGES_SQL),
     (jobs.message_quarantine, messages.MESSAGE_QUARANTINE_SQL),
     (jobs.failure_alert_stream, messages.FAILURE_ALERTS_SQL),

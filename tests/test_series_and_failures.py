@@ -177,3 +177,17 @@ def test_frames_match_brute_force_across_blocks(spark, partitions):
         spark.conf.set("spark.sql.shuffle.partitions", before)
         spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
     assert got == _brute_force_frames(rows, 4, 2)
+
+
+def test_dropouts_follow_the_series(spark):
+    got = sorted(
+        (r["sensor"], str(r["dropout_start"]), str(r["resumed_at"]), r["readings"])
+        for r in failures.sensor_dropouts(edge_readings(spark)).collect()
+    )
+    assert got == [
+        ("sensor_00", "2018-04-01 23:59:00", "2018-04-02 00:00:00", 1),
+        ("sensor_00", "2018-04-02 00:02:00", "2018-04-02 00:03:00", 1),
+        ("sensor_01", "2018-04-01 23:57:00", "2018-04-01 23:58:00", 1),
+        ("sensor_01", "2018-04-02 00:04:00", "2018-04-02 00:05:00", 1),
+        ("sensor_15", "2018-04-01 23:56:00", "None", 11),
+    ]
