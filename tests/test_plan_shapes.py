@@ -30,6 +30,10 @@ READING_JOBS = [
     jobs.sensor_failure_profile,
     jobs.failure_sensor_traces,
     jobs.reading_gaps,
+    jobs.sensor_dropouts,
+    jobs.sensor_drift_daily,
+    jobs.site_monthly_downtime,
+    jobs.alert_latency,
     jobs.decode_messages,
     jobs.sensor_quantiles_approx,
 ]
