@@ -32,7 +32,7 @@ from machine_health.workspace import reliable_checkpoint
 
 SHINGLE_WORDS, TOKENS = 5, 64
 #: Nodes of at most so many records are compared by brute force.
-SMALL_NODE = 64
+SMALL_NODE = 256
 #: Levels of a tree; what is large even there is a group of copies, compared in blocks.
 LEVELS = 4
 #: Share of equal tokens from which a pair is examined: three deviations below the threshold.
@@ -136,7 +136,7 @@ def candidate_links(records: DataFrame, similarity: float, recall: float) -> Dat
         large = met.where(F.col("size") > SMALL_NODE)
         if last or large.isEmpty():
             return found
-        nodes = large.select("id", F.explode(_child_nodes(similarity)).alias("group"))
+        nodes = reliable_checkpoint(large.select("id", F.explode(_child_nodes(similarity)).alias("group")))
 
 
 @F.arrow_udf(T.ArrayType(T.LongType()))
