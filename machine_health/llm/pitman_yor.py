@@ -19,7 +19,7 @@ arrays and dealt out by word; none of them is frequent enough to outgrow a task.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -231,6 +231,17 @@ class Bucket:
         self.word_count = np.bincount(self.word, self.count, minlength=len(self.words))
 
 
+def _each_bucket(work: Callable[[pd.DataFrame], pd.DataFrame]) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
+    """Apply ``work`` to each bucket of a partition; a bucket lies in one partition whole."""
+
+    def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        held = [f for f in frames if len(f)]
+        for _, rows in pd.concat(held).groupby("bucket") if held else ():
+            yield work(rows)
+
+    return run
+
+
 def seat(word: np.ndarray, context: np.ndarray, count: np.ndarray, n: int, totals: Totals | None, vocabulary: Vocabulary, seatings: tuple[Seating, Seating]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Tables of each pair, and customers and tables of each of ``n`` words in the parent restaurant.
 
@@ -278,7 +289,7 @@ def score_texts(docs: DataFrame, training: Column) -> DataFrame:
 
     heads = packed.where("bucket = -1").select("words", "counts").mapInPandas(head_pairs, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n")).toPandas().sort_values("pair")
     head_word, head_context, head_count = (heads.pair % HEADS).to_numpy(), (heads.pair // HEADS).to_numpy(), heads.n.to_numpy(float)
-    rare = packed.where("bucket >= 0").groupBy("bucket")
+    rare = packed.where("bucket >= 0")
 
     totals = None
     for _ in range(SWEEPS + 1):
@@ -289,7 +300,7 @@ def score_texts(docs: DataFrame, training: Column) -> DataFrame:
             c, t = (np.bincount(b.context, x, minlength=CONTEXTS) for x in (b.count, tables))
             return pd.DataFrame({"context": np.arange(-1, CONTEXTS), "customers": np.r_[customers.sum(), c], "tables": np.r_[root_tables.sum(), t]})
 
-        found = rare.applyInPandas(sums, "context long, customers double, tables double").groupBy("context").agg(F.sum("customers"), F.sum("tables")).toPandas().to_numpy(float)
+        found = rare.mapInPandas(_each_bucket(sums), "context long, customers double, tables double").groupBy("context").agg(F.sum("customers"), F.sum("tables")).toPandas().to_numpy(float)
         both = np.zeros((CONTEXTS + 1, 2))
         both[found[:, 0].astype(int) + 1] = found[:, 1:]
         tables, customers, root_tables = seat(head_word, head_context, head_count, HEADS, totals, vocabulary, seatings)
@@ -331,7 +342,7 @@ def score_texts(docs: DataFrame, training: Column) -> DataFrame:
     kind = dict(docs.dtypes)["doc_id"]
     part = f"key long, doc_id {kind}, training boolean, tokens long, known long, base double, score double"
     frequent = rows.select("key", "doc_id", "training", "text").mapInArrow(score_heads, part)
-    others = rare.applyInPandas(score_rare, "key long, known long, base double, score double")
+    others = rare.mapInPandas(_each_bucket(score_rare), "key long, known long, base double, score double")
     norm = float(np.log10(vocabulary.tokens + 0.5 * (vocabulary.words + 1)))
     copies = F.count("tokens")
     return (
