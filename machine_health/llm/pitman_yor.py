@@ -294,13 +294,13 @@ def score_texts(docs: DataFrame, training: Column) -> DataFrame:
     totals = None
     for _ in range(SWEEPS + 1):
 
-        def sums(frame: pd.DataFrame) -> pd.DataFrame:
+        def seated(frame: pd.DataFrame) -> pd.DataFrame:
             b = Bucket(frame)
             tables, customers, root_tables = seat(b.word, b.context, b.count, len(b.words), totals, vocabulary, seatings)
             c, t = (np.bincount(b.context, x, minlength=CONTEXTS) for x in (b.count, tables))
             return pd.DataFrame({"context": np.arange(-1, CONTEXTS), "customers": np.r_[customers.sum(), c], "tables": np.r_[root_tables.sum(), t]})
 
-        found = rare.mapInPandas(_each_bucket(sums), "context long, customers double, tables double").groupBy("context").agg(F.sum("customers"), F.sum("tables")).toPandas().to_numpy(float)
+        found = rare.mapInPandas(_each_bucket(seated), "context long, customers double, tables double").groupBy("context").agg(F.sum("customers"), F.sum("tables")).toPandas().to_numpy(float)
         both = np.zeros((CONTEXTS + 1, 2))
         both[found[:, 0].astype(int) + 1] = found[:, 1:]
         tables, customers, root_tables = seat(head_word, head_context, head_count, HEADS, totals, vocabulary, seatings)
@@ -324,7 +324,18 @@ def score_texts(docs: DataFrame, training: Column) -> DataFrame:
         score = _log_probability(b.context, b.count, tables, root, totals)
         count = b.word_count[b.word]
         of = lambda x: np.bincount(b.doc, x[b.pair], minlength=len(b.keys))
-        return pd.DataFrame({"key": b.keys, "known": of((count > 0).astype(float)).astype(np.int64), "base": of(np.log10(count + 0.5)), "score": of(score)})
+        sums = b.keys, of((count > 0).astype(float)), of(np.log10(count + 0.5)), of(score)
+        part = (b.keys.view(np.uint64) >> np.uint64(7)) % np.uint64(buckets)
+        order = np.argsort(part, kind="stable")
+        cuts = np.searchsorted(part[order], np.arange(1, buckets))
+        packed_sums = [[x.tobytes() for x in np.split(values[order], cuts)] for values in sums]
+        return pd.DataFrame({"part": np.arange(buckets)} | dict(zip(("keys", "known", "base", "score"), packed_sums, strict=True)))
+
+    def add_up(frame: pd.DataFrame) -> pd.DataFrame:
+        """Sums over all buckets for the documents of one part."""
+        keys, doc = np.unique(np.frombuffer(b"".join(frame["keys"]), np.int64), return_inverse=True)
+        known, base, score = (np.bincount(doc, np.frombuffer(b"".join(frame[c])), len(keys)) for c in ("known", "base", "score"))
+        return pd.DataFrame({"key": keys, "known": known.round().astype(np.int64), "base": base, "score": score})
 
     def score_heads(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -342,7 +353,8 @@ def score_texts(docs: DataFrame, training: Column) -> DataFrame:
     kind = dict(docs.dtypes)["doc_id"]
     part = f"key long, doc_id {kind}, training boolean, tokens long, known long, base double, score double"
     frequent = rows.select("key", "doc_id", "training", "text").mapInArrow(score_heads, part)
-    others = rare.mapInPandas(_each_bucket(score_rare), "key long, known long, base double, score double")
+    sums = rare.mapInPandas(_each_bucket(score_rare), "part long, keys binary, known binary, base binary, score binary")
+    others = sums.groupBy("part").applyInPandas(add_up, "key long, known long, base double, score double")
     norm = float(np.log10(vocabulary.tokens + 0.5 * (vocabulary.words + 1)))
     copies = F.count("tokens")
     return (
