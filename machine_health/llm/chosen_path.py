@@ -211,7 +211,8 @@ def near_duplicates(docs: DataFrame, similarity: float = 0.8, recall: float = 0.
             "doc_id", "copy_key",
             F.when(F.col("copies").isNull(), F.col("doc_id")).otherwise(F.col("class_id")).alias("class_id"),
             F.coalesce(F.col("links") + F.col("copies") - 1, F.lit(0)).alias("n_links"),
-            F.coalesce((F.col("copy_key") == F.col("kept_key")) & F.col("doc_id").eqNullSafe(F.col("class_id")), F.lit(True)).alias("kept"),
+            F.when(F.col("copies").isNull(), True)
+            .otherwise((F.col("copy_key") == F.col("kept_key")) & F.col("doc_id").eqNullSafe(F.col("class_id"))).alias("kept"),
         )
     )
 
