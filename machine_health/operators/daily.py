@@ -95,7 +95,7 @@ def daily_failure_summary(staged: DataFrame, by: Sequence[str] = ()) -> DataFram
 
 def normalise_site(site: F.Column) -> F.Column:
     """Site codes compared without surrounding white space and case: ``'plant-a '`` is ``PLANT-A``."""
-    return F.upper(F.trim(site))
+    return F.upper(F.regexp_replace(site, r"^\s+|\s+$", ""))
 
 
 def site_daily_failure_summary(readings: DataFrame, pumps: DataFrame) -> DataFrame:

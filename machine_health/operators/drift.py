@@ -47,8 +47,8 @@ def sensor_drift_daily(raw: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("readings"),
         F.avg("value").alias("daily_mean"),
         F.count(normal_value).alias("_n"),
-        F.sum(normal_value).alias("_s"),
-        F.sum(normal_value * normal_value).alias("_q"),
+        F.avg(normal_value).alias("_mean"),
+        F.var_pop(normal_value).alias("_var"),
         F.min(normal_value).alias("_lo"),
         F.max(normal_value).alias("_hi"),
     )
@@ -56,14 +56,17 @@ def sensor_drift_daily(raw: DataFrame) -> DataFrame:
     # over at most one row per day.
     pump_sensor = Window.partitionBy(PUMP_ID, "sensor")
     n = F.sum("_n").over(pump_sensor)
-    total = F.sum("_s").over(pump_sensor)
-    squares = F.sum("_q").over(pump_sensor)
-    mean = F.try_divide(total, n)
+    mean = F.try_divide(F.sum(F.col("_n") * F.col("_mean")).over(pump_sensor), n)
+    days = days.withColumn("_base", mean)
+    # Squared deviations within the days and between them; sums of squares
+    # would lose a small deviation of large values.
+    between = (F.col("_mean") - F.col("_base")) * (F.col("_mean") - F.col("_base"))
+    squares = F.sum(F.col("_n") * (F.col("_var") + between)).over(pump_sensor)
     # A baseline whose normal values are all equal has no deviation, exactly;
     # min and max tell that apart from rounding noise in the sums.
     constant = F.min("_lo").over(pump_sensor) == F.max("_hi").over(pump_sensor)
     variance = F.when(n > 1, F.when(constant, F.lit(0.0)).otherwise(
-        F.greatest((squares - total * total / n) / (n - 1), F.lit(0.0))
+        squares / (n - 1)
     ))
     scored = days.select(
         PUMP_ID,
@@ -71,7 +74,7 @@ def sensor_drift_daily(raw: DataFrame) -> DataFrame:
         "sensor",
         "readings",
         "daily_mean",
-        mean.alias("baseline_mean"),
+        F.col("_base").alias("baseline_mean"),
         F.sqrt(variance).alias("baseline_stddev"),
     )
     return scored.select(

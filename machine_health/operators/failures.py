@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from machine_health.functions.status import is_exactly, not_exactly
 from machine_health.functions.timestamps import READING_TIME_SQL, parse_reading_time, seconds_between
+from machine_health.operators.daily import normalise_site
 from machine_health.operators.series import frames_around, index_series, number_series
 from machine_health.schema import BROKEN, NORMAL, PUMP_ID, RECOVERING, ROW_ID, SENSORS, STATUS, TIMESTAMP, sensor_columns
 
@@ -117,7 +118,7 @@ def site_monthly_downtime(raw: DataFrame, pumps: DataFrame) -> DataFrame:
     episodes = failure_episodes(raw).select(
         PUMP_ID, F.trunc(F.to_date("broken_start"), "month").alias("month"), "downtime_seconds"
     )
-    sites = pumps.select(PUMP_ID, F.upper(F.trim("site")).alias("site"))
+    sites = pumps.select(PUMP_ID, normalise_site(F.col("site")).alias("site"))
     joined = episodes.join(sites, PUMP_ID, "left")
     return joined.groupBy("site", "month").agg(
         F.count(F.lit(1)).alias("failures"),

@@ -21,7 +21,9 @@ from machine_health.functions.timestamps import READING_TIME_SQL, parse_reading_
 from machine_health.schema import ALERT_PREFIX, BROKEN, PUMP_ID, ROW_ID, SENSORS, STATUS, TIMESTAMP
 
 _CORRUPT = "_corrupt_record"
-_PARSE_OPTIONS = {"columnNameOfCorruptRecord": _CORRUPT, "allowNonNumericNumbers": "true"}
+_PARSE_OPTIONS = {
+    "columnNameOfCorruptRecord": _CORRUPT, "allowNonNumericNumbers": "true", "allowSingleQuotes": "false"
+}
 
 # The fields of a reading payload, with the types the lake stores them as.
 PAYLOAD_SCHEMA = T.StructType(
@@ -51,8 +53,14 @@ def encode_messages(raw: DataFrame) -> DataFrame:
 def is_json_object(value: Column | str = "value") -> Column:
     """True when the text is a JSON object (bare NaN/Infinity allowed); false for NULL or empty."""
     col = F.col(value) if isinstance(value, str) else value
-    check = F.from_json(col, T.StructType([T.StructField(_CORRUPT, T.StringType())]), _PARSE_OPTIONS)
-    return F.coalesce(check.isNotNull() & check[_CORRUPT].isNull(), F.lit(False))
+    anything = T.StructType([T.StructField("_", T.StringType())])
+    # The parser stops at the end of the first value.  In a list, text behind it
+    # shows up as more items; as a member, it breaks the object around it.
+    items = F.from_json(F.concat(F.lit("["), col, F.lit("]")), T.ArrayType(anything), _PARSE_OPTIONS)
+    member = T.StructType([T.StructField("v", anything), T.StructField(_CORRUPT, T.StringType())])
+    whole = F.from_json(F.concat(F.lit('{"v": '), col, F.lit("}")), member, _PARSE_OPTIONS)
+    one = (F.size(items) == 1) & items[0].isNotNull()
+    return F.coalesce(one & whole["v"].isNotNull() & whole[_CORRUPT].isNull(), F.lit(False))
 
 
 def parse_payload(value: Column | str = "value", schema: T.StructType = PAYLOAD_SCHEMA) -> Column:
@@ -63,7 +71,7 @@ def parse_payload(value: Column | str = "value", schema: T.StructType = PAYLOAD_
 
 def _lenient(col: Column) -> Column:
     """The text with bare NaN/Infinity values replaced by null, for a strict JSON parser."""
-    return F.regexp_replace(col, r"([:,\[]\s*)-?(NaN|Infinity)(\s*[,}\]])", "$1null$3")
+    return F.regexp_replace(col, r"([:,\[]\s*)-?(NaN|Infinity)(?=\s*[,}\]])", "$1null")
 
 
 def quarantine_reason(value: Column | str = "value") -> Column:
@@ -75,10 +83,13 @@ def quarantine_reason(value: Column | str = "value") -> Column:
     ``malformed``.
     """
     col = F.col(value) if isinstance(value, str) else value
+    # Both forms, as text behind the value can close only one of them.
+    in_list = F.try_parse_json(F.concat(F.lit("["), _lenient(col), F.lit("]")))
+    in_object = F.try_parse_json(F.concat(F.lit('{"v": '), _lenient(col), F.lit("}")))
     return (
         F.when(is_json_object(col), F.lit(None).cast("string"))
         .when(col.isNull() | col.rlike(r"^\s*$"), F.lit("empty"))
-        .when(F.try_parse_json(_lenient(col)).isNotNull(), F.lit("not_object"))
+        .when(~col.rlike(r"^\s*\{") & in_list.isNotNull() & in_object.isNotNull(), F.lit("not_object"))
         .otherwise(F.lit("malformed"))
     )
 

@@ -8,8 +8,6 @@ per line).
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,14 +19,15 @@ def read_message_log(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def _split_file(path: str) -> tuple[str, str | None]:
+def _split_file(spark: SparkSession, path: str) -> tuple[str, str | None]:
     """A file-stream source needs a folder; a single file becomes folder + name filter.
 
-    A local folder whose name ends in ``.parquet`` (as Spark writes tables) is
-    streamed as it is.
+    The path's own file system tells which it is, since table folders that
+    Spark writes may also end in ``.parquet``.
     """
-    local = path[len("file:"):] if path.startswith("file:") else path
-    if "://" not in path and os.path.isdir(local):
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    files = place.getFileSystem(spark._jsc.hadoopConfiguration())
+    if files.exists(place) and files.getFileStatus(place).isDirectory():
         return path, None
     if path.endswith(".parquet") and "/" in path:
         folder, name = path.rsplit("/", 1)
@@ -66,7 +65,7 @@ def read_message_stream(
             F.col("timestamp").cast("timestamp_ntz").alias("received_at"),
             F.col("value").cast("string").alias("value"),
         )
-    folder, name = _split_file(path)
+    folder, name = _split_file(spark, path)
     reader = spark.readStream.format(fmt).schema(MESSAGE_LOG_SCHEMA).options(**options)
     if name is not None:
         reader = reader.option("pathGlobFilter", name)
