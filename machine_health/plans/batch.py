@@ -13,12 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from machine_health.operators.cleaning import clean_readings
-from machine_health.operators.daily import (
-    daily_failure_summary,
-    daily_status_stats,
-    order_daily,
-    stage_daily_stats,
-)
+from machine_health.operators.daily import daily_status_stats, order_daily
 from machine_health.sources.readings import read_readings, write_daily_stats, write_readings
 from machine_health.sources.tables import replace_table
 
@@ -26,6 +21,20 @@ STATS_TABLE = "daily_status_stats"
 STAGING_VIEW = "stg_daily_status_stats"
 SUMMARY_VIEW = "daily_failure_summary"
 
+# Statistics of readings with a date.
+STAGING_SELECT = """
+SELECT date, machine_status, count, anomaly_count, anomaly_rate, broken_count
+FROM {table} WHERE date IS NOT NULL
+"""
+
+# Readings, breaks and recoveries per date, with the share of breaks in percent.
+SUMMARY_SELECT = """
+SELECT date, sum(count) AS total_count, sum(broken_count) AS total_broken,
+    sum(CASE WHEN machine_status = 'RECOVERING' THEN count ELSE 0 END) AS recovering_count,
+    round(sum(broken_count) * 100D / sum(count), 4) AS broken_rate
+FROM {staging} GROUP BY date
+"""
+
 
 @dataclass(frozen=True)
 class BatchOutputs:
@@ -61,8 +70,10 @@ def run_daily_batch(
     table ordered by date.
     """
     raw = read_readings(spark, source, fmt=source_format)
-    write_readings(clean_readings(raw), outputs.cleaned)
-    stats = daily_status_stats(spark.read.parquet(outputs.cleaned))
+    cleaned = clean_readings(raw)
+    write_readings(cleaned, outputs.cleaned)
+    # With a known schema, folder names without any date cannot change the type of ``date``.
+    stats = daily_status_stats(spark.read.schema(cleaned.schema).parquet(outputs.cleaned))
     write_daily_stats(stats, outputs.stats)
     table = replace_table(spark, outputs.stats, outputs.table, location=outputs.table_location)
     return order_daily(table)
@@ -86,11 +97,10 @@ def register_summary_views(
 ) -> DataFrame:
     """Expose the staging relation and the daily failure summary as named SQL views.
 
-    Both views read the catalog table, so they always reflect its latest
-    refresh; Catalyst inlines them into one plan when queried.  Returns the
-    summary view ordered by date.
+    The views belong to the catalog, so every session can query them, and they
+    look the table up at each query, so they show its latest refresh.  Returns
+    the summary view ordered by date.
     """
-    staged = stage_daily_stats(spark.table(table))
-    staged.createOrReplaceTempView(staging_view)
-    daily_failure_summary(spark.table(staging_view)).createOrReplaceTempView(summary_view)
+    spark.sql(f"CREATE OR REPLACE VIEW {staging_view} AS {STAGING_SELECT.format(table=table)}")
+    spark.sql(f"CREATE OR REPLACE VIEW {summary_view} AS {SUMMARY_SELECT.format(staging=staging_view)}")
     return order_daily(spark.table(summary_view))

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from machine_health.functions.timestamps import READING_TIME_SQL, parse_reading_time
-from machine_health.schema import RAW_READINGS_SCHEMA, ROW_ID, SENSORS, TIMESTAMP
+from machine_health.schema import PUMP_ID, RAW_READINGS_SCHEMA, ROW_ID, SENSORS, TIMESTAMP
 from machine_health.sources.tables import write_parquet
 
 
@@ -27,65 +30,64 @@ def read_readings_csv(
     path: str,
     schema: T.StructType = RAW_READINGS_SCHEMA,
     parse_time: bool = True,
+    pump_id: int = 1,
 ) -> DataFrame:
     """Read raw readings from CSV files whose header names the columns.
 
-    The first header name is blank: it is the unnamed row index, bound to
-    ``row_id``.  Nothing is inferred.  Spark's CSV reader splits every line
-    into text cells by position; each file's own header line then decides
-    which cell holds which column, so files that order their columns
-    differently give the same rows.  Cells are cast by column *name* to
-    ``schema``: empty cells are NULL, ``NaN`` stays NaN, and status text is
-    kept untrimmed.  The header is recognised by content -- the line whose
-    cells include every expected column name -- and matched to its file's
-    lines with a join on the file name, one header row per file.
+    The unnamed header column is the row index, bound to ``row_id``; a file
+    without one raises an error that names it.  Files are grouped by their
+    header, and each group is one read with the fixed types of ``schema``, so
+    the order of columns does not matter.  Columns a file lacks are NULL,
+    except that exports of a single pump, without a pump column, get the given
+    ``pump_id``; columns outside ``schema`` are ignored.  Empty cells are NULL,
+    ``NaN`` stays NaN, and status text is kept untrimmed.
     """
-    names = [f.name for f in schema.fields]
-    data_names = [n for n in names if n != ROW_ID]
-    cell_schema = T.StructType([T.StructField(f"c{i}", T.StringType()) for i in range(len(names))])
-
-    lines = (
-        spark.read.schema(cell_schema)
-        .option("header", False)
-        .option("nullValue", "")
-        .option("mode", "PERMISSIVE")
-        .csv(path)
-        .select(F.input_file_name().alias("_file"), F.array(*[F.col(f"c{i}") for i in range(len(names))]).alias("_cells"))
-    )
-    # A cheap containment test picks the candidate lines; only those pay for the full check.
-    expected = F.array(*[F.lit(n) for n in data_names])
-    candidate = F.coalesce(F.array_contains("_cells", F.lit(data_names[-1])), F.lit(False))
-    is_header = candidate & (F.size(F.array_intersect(F.col("_cells"), expected)) == F.lit(len(data_names)))
-    # One row per file: the position of every expected column in that file's header.
-    header_names = F.transform("_cells", lambda c: F.coalesce(c, F.lit("")))
-    headers = lines.where(is_header).select(
-        "_file",
-        *[
-            F.array_position(header_names, F.lit("" if n == ROW_ID else n)).cast("int").alias(f"_at_{i}")
-            for i, n in enumerate(names)
-        ],
-    )
-    rows = lines.where(~is_header).join(headers, "_file")
-
-    def cell(name: str):
-        at = F.col(f"_at_{names.index(name)}")
-        return F.when(at > 0, F.element_at("_cells", at))
-
-    out = []
-    for field in schema.fields:
-        raw = cell(field.name)
-        if field.name == TIMESTAMP and parse_time:
-            out.append(parse_reading_time(raw).alias(field.name))
-        elif isinstance(field.dataType, T.StringType):
-            out.append(F.nullif(raw, F.lit("")).alias(field.name))
+    files = [unquote(f) for f in spark.read.text(path).inputFiles()]
+    # Only the first line of each file is read here.
+    with ThreadPoolExecutor(max_workers=16) as pool:
+        headers = pool.map(lambda f: tuple(spark.read.option("header", True).csv(f).columns), files)
+    layouts: dict[tuple[str, ...], list[str]] = {}
+    for file, header in zip(files, headers):
+        if header:
+            layouts.setdefault(header, []).append(file)
+    readings = spark.createDataFrame([], schema)
+    for header, members in layouts.items():
+        readings = readings.unionByName(_read_layout(spark, members, header, schema, pump_id))
+    if parse_time:
+        readings = readings.withColumn(TIMESTAMP, parse_reading_time(TIMESTAMP))
+    return readings
+
+
+def _read_layout(
+    spark: SparkSession, files: list[str], header: tuple[str, ...], schema: T.StructType, pump_id: int
+) -> DataFrame:
+    """The readings of CSV files that share one header."""
+    # Spark names an unnamed column after its position.
+    index = next((i for i, name in enumerate(header) if name in (f"_c{i}", ROW_ID)), None)
+    if index is None:
+        raise ValueError(f"no unnamed index column in the header of {files[0]}")
+    types = {f.name: f.dataType for f in schema.fields}
+    cells = T.StructType()
+    for i, name in enumerate(header):
+        if i == index:
+            cells.add(ROW_ID, types[ROW_ID])
+        elif name in types and name != ROW_ID:
+            cells.add(name, types[name])
         else:
-            out.append(raw.try_cast(field.dataType).alias(field.name))
-    return rows.select(*out)
+            cells.add(f"_ignored_{i}", T.StringType())
+    rows = spark.read.schema(cells).option("header", True).csv(files)
+
+    def column(field: T.StructField):
+        if field.name not in cells.names:
+            return F.lit(pump_id if field.name == PUMP_ID else None).cast(field.dataType)
+        return F.nullif(field.name, F.lit("")) if isinstance(field.dataType, T.StringType) else F.col(field.name)
+
+    return rows.select(*[column(f).alias(f.name) for f in schema.fields])
 
 
 def write_readings(cleaned: DataFrame, path: str) -> None:
     """Replace the cleaned readings at ``path``, partitioned by ``date`` (NULL dates kept)."""
-    write_parquet(cleaned, path, partition_by=("date",))
+    write_parquet(cleaned, path, partition_by=("date",), balance=True)
 
 
 def write_daily_stats(stats: DataFrame, path: str) -> None:

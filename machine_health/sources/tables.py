@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 
 def _balanced(df: DataFrame, partition_by: tuple[str, ...], balance: bool) -> DataFrame:
@@ -37,6 +38,14 @@ def overwrite_partitions(df: DataFrame, path: str, partition_by: tuple[str, ...]
     )
 
 
+def empty_partitions(spark: SparkSession, schema: T.StructType, path: str, partitions: list[dict]) -> None:
+    """Leave the given partitions of ``path``, each a value per partition column in order, without rows."""
+    for values in partitions:
+        folder = "/".join(f"{c}={'__HIVE_DEFAULT_PARTITION__' if v is None else v}" for c, v in values.items())
+        columns = T.StructType([f for f in schema.fields if f.name not in values])
+        spark.createDataFrame([], columns).write.mode("overwrite").parquet(f"{path}/{folder}")
+
+
 def replace_table(spark: SparkSession, source_path: str, name: str, location: str | None = None) -> DataFrame:
     """Replace catalog table ``name`` with the Parquet files at ``source_path``.
 

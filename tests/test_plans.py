@@ -6,6 +6,7 @@ import csv
 import os
 
 import pandas as pd
+import pytest
 from pyspark.sql import functions as F
 
 from machine_health.operators.cleaning import clean_readings
@@ -137,3 +138,68 @@ def test_batch_refresh_reads_csv_exports(spark, scratch):
     from_parquet = run_batch(spark, f"{scratch}/raw_parquet", f"{scratch}/out_pq", table="stats_from_pq")
     assert_same_rows(from_csv.toPandas(), from_parquet.toPandas())
     assert from_csv.count() == 9
+
+
+def test_csv_files_with_other_columns_keep_every_row(spark, scratch):
+    schema = "row_id bigint, pump_id bigint, timestamp string, sensor_00 double, sensor_01 double, machine_status string"
+    _write_csv(f"{scratch}/csv/extra.csv", ["", "pump_id", "timestamp", "note", "sensor_00", "sensor_01", "machine_status"],
+               [[1, 7, "2018-04-01 00:00:00", "x", 1.5, 2.5, "NORMAL"]])
+    _write_csv(f"{scratch}/csv/one pump.csv", ["", "timestamp", "sensor_00", "sensor_01", "machine_status"],
+               [[2, "2018-04-01 00:01:00", NAN, None, " BROKEN"], [3, "junk", 1.0, "bad", None]])
+    _write_csv(f"{scratch}/csv/missing.csv", ["timestamp", "", "pump_id", "sensor_01", "machine_status"],
+               [["2018-04-01 00:02:00", 4, 8, 3.5, "NORMAL"]])
+    wanted = spark.createDataFrame([], schema).schema
+    got = read_readings_csv(spark, f"{scratch}/csv", schema=wanted, parse_time=False, pump_id=5).orderBy("row_id").collect()
+    assert [tuple(r) for r in got if r.row_id != 2] == [
+        (1, 7, "2018-04-01 00:00:00", 1.5, 2.5, "NORMAL"),
+        (3, 5, "junk", 1.0, None, None),
+        (4, 8, "2018-04-01 00:02:00", None, 3.5, "NORMAL"),
+    ]
+    assert got[1].pump_id == 5 and got[1].sensor_00 != got[1].sensor_00 and got[1].machine_status == " BROKEN"
+
+
+def test_csv_file_without_an_index_column_is_named(spark, scratch):
+    _write_csv(f"{scratch}/csv/noindex.csv", ["pump_id", "timestamp", "machine_status"], [[1, "2018-04-01 00:00:00", "NORMAL"]])
+    with pytest.raises(ValueError, match="noindex.csv"):
+        read_readings_csv(spark, f"{scratch}/csv")
+
+
+def test_views_follow_the_table(spark, scratch):
+    raw = edge_readings(spark)
+    raw.where("row_id < 4").write.parquet(f"{scratch}/first")
+    raw.write.parquet(f"{scratch}/second")
+    raw.where("row_id = 11").write.parquet(f"{scratch}/undated")
+    raw.where("row_id < 0").write.parquet(f"{scratch}/empty")
+    outputs = BatchOutputs(f"{scratch}/out", table="stats_followed")
+    run_daily_batch(spark, f"{scratch}/first", outputs)
+    register_summary_views(spark, "stats_followed", "stg_followed", "summary_followed")
+
+    def totals():
+        return [tuple(r) for r in spark.newSession().sql(
+            "SELECT string(date), total_count, total_broken, recovering_count, broken_rate FROM summary_followed ORDER BY date"
+        ).collect()]
+
+    assert totals() == [("2018-04-01", 4, 1, 1, 25.0)]
+    both = [("2018-04-01", 4, 1, 1, 25.0), ("2018-04-02", 6, 1, 2, 16.6667), ("2018-04-04", 1, 0, 0, 0.0)]
+    run_daily_batch(spark, f"{scratch}/second", outputs)
+    assert totals() == both
+    for source in ("undated", "empty"):
+        table = run_daily_batch(spark, f"{scratch}/{source}", outputs)
+        assert dict(table.dtypes)["date"] == "date" and totals() == []
+    run_daily_batch(spark, f"{scratch}/second", BatchOutputs(f"{scratch}/elsewhere", table="stats_followed"))
+    assert totals() == both
+
+
+def test_merge_moves_the_only_reading_of_a_day(spark, scratch):
+    raw = edge_readings(spark)
+    cleaned, stats = f"{scratch}/cleaned", f"{scratch}/stats"
+    incremental.build_daily_stats(spark, raw, cleaned, stats)
+    before = _files(stats)
+    moved = raw.where("row_id = 10").withColumn("timestamp", F.lit("2018-04-05 00:00:00"))
+    after = incremental.upsert_daily_stats(spark, moved, cleaned, stats)
+    corrected = raw.where("row_id <> 10").unionByName(moved)
+    full = daily_status_stats(corrected)
+    assert_same_rows(after.select(*full.columns).toPandas(), full.toPandas())
+    assert spark.read.parquet(cleaned).where("row_id = 10").count() == 1
+    untouched = [f for f in before if not f.startswith("date=2018-04-04")]
+    assert untouched and all(_files(stats).get(f) == before[f] for f in untouched)
