@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from machine_health.operators import cleaning, daily, drift, failures, models, profiling
+from machine_health.operators import cleaning, daily, drift, failures, health, models, profiling
 from machine_health.operators import messages as msg_ops
 from machine_health.plans import exploration
 from machine_health.plans.batch import BatchOutputs, register_summary_views, run_daily_batch
@@ -187,6 +187,11 @@ def reading_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
     return failures.reading_gaps(readings(spark, tables_dir))
 
 
+def pump_health_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Status, missing minutes, logger gaps and sensor dropouts per pump and day."""
+    return health.pump_health_daily(readings(spark, tables_dir))
+
+
 # Messages and streaming ----------------------------------------------------------
 
 
@@ -208,6 +213,11 @@ def message_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(folder)
 
 
+def message_retry_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of messages that a producer sent again within seconds."""
+    return msg_ops.message_retry_groups(messages(spark, tables_dir))
+
+
 def message_publish(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every reading encoded as one JSON message and published to a text folder."""
     encoded = msg_ops.encode_messages(readings(spark, tables_dir))

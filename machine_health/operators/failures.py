@@ -11,6 +11,8 @@ gaps, and stop at the ends of the series.
 
 from __future__ import annotations
 
+import functools
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -222,6 +224,53 @@ def failure_sensor_traces(raw: DataFrame, before: int = 30, after: int = 5) -> D
     return joined.unpivot(["failure_row_id", "row_offset", ROW_ID], sensors, "sensor", "value")
 
 
+def _missing_mask(sensors: list[str]) -> F.Column:
+    """One bit per channel, set where it reports nothing (NULL or NaN)."""
+    bits = [F.when(F.col(s).isNull() | F.isnan(s), F.lit(1 << i)).otherwise(F.lit(0)).cast("long") for i, s in enumerate(sensors)]
+    return functools.reduce(lambda a, b: a.bitwiseOR(b), bits)
+
+
+def dropout_runs(raw: DataFrame, sensors: list[str], daily: bool = False) -> DataFrame:
+    """Runs of readings in which a channel reports nothing, along each pump's series or, if ``daily``, each day's.
+
+    Returns ``series`` (a struct of ``pump_id`` and, if ``daily``, ``date``),
+    ``sensor``, ``dropout_start``, ``resumed_at`` and ``readings``.  The
+    readings are numbered once, with the missing channels as bits of one
+    number; only bits that change from one reading to the next become rows,
+    the starts and ends of runs.  Both steps use the block-bounded numbering of
+    the pump series, so neither a hot pump nor a flapping channel lands in one
+    task.
+    """
+    ts = parse_reading_time(TIMESTAMP)
+    series = F.struct(PUMP_ID, F.to_date(ts).alias("date")) if daily else F.struct(PUMP_ID)
+    timed = raw.select(series.alias("series"), ts.alias("ts"), ROW_ID, _missing_mask(sensors).alias("_mask"))
+    numbered = number_series(timed, carry=("_mask",), previous=("_mask",), key="series")
+    changed = F.col("_mask").bitwiseXOR(F.coalesce("prev__mask", F.lit(0).cast("long")))
+    channels = F.array(*[
+        F.when(changed.bitwiseAND(F.lit(1 << i)) != 0, F.struct(
+            F.lit(name).alias("sensor"), (F.col("_mask").bitwiseAND(F.lit(1 << i)) != 0).alias("missing")
+        ))
+        for i, name in enumerate(sensors)
+    ])
+    changes = numbered.where(changed != 0).select(
+        "series", "ts", ROW_ID, F.col("pos").alias("_at"), F.col("series_length").alias("_length"),
+        F.explode(F.array_compact(channels)).alias("_change"),
+    ).select(
+        F.struct("series", "_change.sensor").alias("_channel"), "ts", ROW_ID, "_at", "_length",
+        F.col("_change.missing").alias("_missing"),
+    )
+    runs = number_series(
+        changes, carry=("_at", "_length", "_missing"), following={"_back": (~F.col("_missing"), ("ts", "_at"))}, key="_channel"
+    ).where("_missing")
+    return runs.select(
+        "_channel.series",
+        "_channel.sensor",
+        F.col("ts").alias("dropout_start"),
+        F.col("_back.ts").alias("resumed_at"),
+        (F.coalesce("_back._at", "_length") - F.col("_at")).cast("long").alias("readings"),
+    )
+
+
 def sensor_dropouts(raw: DataFrame) -> DataFrame:
     """Runs of consecutive readings in which a sensor channel reports nothing.
 
@@ -231,38 +280,14 @@ def sensor_dropouts(raw: DataFrame) -> DataFrame:
     time of its first reading, ``resumed_at`` the time of the reading that
     ends it (NULL if the channel never comes back), ``readings`` how many
     readings it spans and ``seconds`` from start to resumption.
-
-    Values are unpivoted to one series per (pump, sensor), numbered with the
-    same range-partitioned, block-bounded machinery as the pump series, so a
-    channel that is always dead on the hot pump is still spread over many
-    tasks.
     """
-    sensors = sensor_columns(raw.columns)
-    timed = raw.select(ROW_ID, PUMP_ID, parse_reading_time(TIMESTAMP).alias("ts"), *sensors).where(
-        F.col("ts").isNotNull()
-    )
-    long = timed.unpivot([ROW_ID, PUMP_ID, "ts"], sensors, "sensor", "value").select(
-        F.struct(PUMP_ID, "sensor").alias("_channel"),
-        "ts",
-        ROW_ID,
-        (F.col("value").isNull() | F.isnan("value")).alias("_missing"),
-    )
-    series = number_series(
-        long,
-        carry=("_missing",),
-        previous=("_missing",),
-        following={"_back": (~F.col("_missing"), ("ts",))},
-        key="_channel",
-    )
-    starts = series.where(F.col("_missing") & ((F.col("pos") == 0) | ~F.col("prev__missing")))
-    back = F.col("_back")
-    return starts.select(
-        F.col("_channel")[PUMP_ID].alias(PUMP_ID),
-        F.col("_channel")["sensor"].alias("sensor"),
-        F.col("ts").alias("dropout_start"),
-        back["ts"].alias("resumed_at"),
-        (F.coalesce(back["pos"], F.col("series_length")) - F.col("pos")).cast("long").alias("readings"),
-        seconds_between(F.col("ts"), back["ts"]).alias("seconds"),
+    return dropout_runs(raw, sensor_columns(raw.columns)).select(
+        F.col(f"series.{PUMP_ID}"),
+        "sensor",
+        "dropout_start",
+        "resumed_at",
+        "readings",
+        seconds_between("dropout_start", "resumed_at").alias("seconds"),
     )
 
 

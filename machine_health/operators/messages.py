@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from machine_health.functions.status import is_exactly
-from machine_health.functions.timestamps import READING_TIME_SQL, parse_reading_time
+from machine_health.functions.timestamps import READING_TIME_SQL, parse_reading_time, seconds_between
 from machine_health.schema import ALERT_PREFIX, BROKEN, PUMP_ID, ROW_ID, SENSORS, STATUS, TIMESTAMP
 
 _CORRUPT = "_corrupt_record"
@@ -171,6 +171,39 @@ def message_status_stats(log: DataFrame) -> DataFrame:
     )
 
 
+def message_retry_groups(log: DataFrame, within_seconds: int = 10) -> DataFrame:
+    """Producer retries: the same payload again within seconds under a new ``msg_id``.
+
+    Valid messages with equal text form a group as long as each follows the
+    one before by at most ``within_seconds``.  One row per group of two or
+    more: ``msg_ids`` in order of arrival, the first of them, their number, the
+    seconds from first to last, and how many alerts were repeats.  Messages are
+    grouped by a SHA-256 digest, so payloads are not shuffled.
+    """
+    head = parse_payload("value", _HEADER_SCHEMA)
+    sent = log.where(is_json_object("value")).select(
+        F.sha2("value", 256).alias("payload"),
+        "received_at",
+        "msg_id",
+        head[PUMP_ID].alias(PUMP_ID),
+        F.coalesce(is_exactly(BROKEN, head[STATUS]), F.lit(False)).alias("_alerts"),
+    )
+    groups = sent.groupBy("payload", F.session_window("received_at", f"{within_seconds} seconds")).agg(
+        F.array_sort(F.collect_list(F.struct("received_at", "msg_id"))).alias("_sent"),
+        F.first(PUMP_ID).alias(PUMP_ID),
+        F.first("_alerts").alias("_alerts"),
+    )
+    copies = F.size("_sent").cast("long")
+    return groups.where(copies > 1).select(
+        F.col("_sent")[0]["msg_id"].alias("first_msg_id"),
+        F.col("_sent.msg_id").alias("msg_ids"),
+        copies.alias("copies"),
+        PUMP_ID,
+        seconds_between(F.col("_sent")[0]["received_at"], F.element_at("_sent", -1)["received_at"]).alias("delay_seconds"),
+        F.when(F.col("_alerts"), copies - 1).otherwise(F.lit(0)).cast("long").alias("repeated_alerts"),
+    )
+
+
 # Bare NaN and Infinity tokens replaced by null so that a strict JSON parser accepts the payload.
 _LENIENT_SQL = r"""regexp_replace(value, '([:,\[]\s*)-?(NaN|Infinity)(\s*[,}\]])', '\1null\3', 'g')"""
 
@@ -271,3 +304,17 @@ SELECT p.msg_id,
 FROM p JOIN pump_messages m USING (msg_id)
 WHERE json_extract_string(v, '$.machine_status') = 'BROKEN'
 """
+
+# Groups of messages with equal payloads, each at most ten seconds after the one before, as DuckDB SQL.
+MESSAGE_RETRY_GROUPS_SQL = f"""{_VALID_OBJECTS_SQL},
+o AS (SELECT m.msg_id, m.received_at, m.value, p.v,
+        coalesce(m.received_at - lag(m.received_at) OVER w > INTERVAL 10 SECONDS, true) AS opens
+    FROM p JOIN pump_messages m USING (msg_id) WINDOW w AS (PARTITION BY m.value ORDER BY m.received_at, m.msg_id)),
+g AS (SELECT *, sum(opens::INT) OVER (PARTITION BY value ORDER BY received_at, msg_id) AS part FROM o)
+SELECT first(msg_id ORDER BY received_at, msg_id) AS first_msg_id, list(msg_id ORDER BY received_at, msg_id) AS msg_ids,
+    count(*)::BIGINT AS copies,
+    first(CASE WHEN json_type(v, '$.pump_id') IN ('BIGINT', 'UBIGINT') THEN TRY_CAST(json_extract(v, '$.pump_id') AS BIGINT) END) AS pump_id,
+    (epoch_us(max(received_at)) - epoch_us(min(received_at))) / 1e6 AS delay_seconds,
+    CASE WHEN first(json_extract_string(v, '$.machine_status')) = 'BROKEN' THEN count(*) - 1 ELSE 0 END::BIGINT AS repeated_alerts
+FROM g GROUP BY value, part HAVING count(*) > 1
+"""

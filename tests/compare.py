@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime
 
+import numpy as np
 import pandas as pd
 
 
@@ -17,6 +18,8 @@ def _normalise(pdf: pd.DataFrame) -> pd.DataFrame:
             pdf[c] = pd.to_datetime(s).astype("datetime64[us]")
         elif s.dtype.kind in "iub" or str(s.dtype) in ("Int64", "boolean"):
             pdf[c] = s.astype("float64")
+        elif s.dtype == object and any(isinstance(v, (list, np.ndarray)) for v in s.dropna()[:5]):
+            pdf[c] = s.map(tuple, na_action="ignore")
     return pdf
 
 
