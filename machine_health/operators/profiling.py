@@ -7,7 +7,7 @@ results are computed as one wide row and turned into one row per column with
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -85,11 +85,11 @@ def status_counts(raw: DataFrame) -> DataFrame:
 def status_share(raw: DataFrame) -> DataFrame:
     """Percentage of rows per exact status over rows that have a status.
 
-    The denominator is a window over the per-status aggregate, which holds one
-    row per distinct label, not over the readings.
+    The total is a scalar subquery, so labels are never gathered in one task.
     """
-    counts = raw.where(F.col(STATUS).isNotNull()).groupBy(STATUS).agg(F.count(F.lit(1)).alias("count"))
-    total = F.sum("count").over(Window.partitionBy())
+    labelled = raw.where(F.col(STATUS).isNotNull())
+    counts = labelled.groupBy(STATUS).agg(F.count(F.lit(1)).alias("count"))
+    total = labelled.agg(F.count(F.lit(1))).scalar()
     return counts.select(STATUS, (F.col("count") * F.lit(100.0) / total).alias("pct")).orderBy(F.desc("pct"), STATUS)
 
 
@@ -164,20 +164,19 @@ def _hash_input(df: DataFrame, name: str) -> F.Column:
 def duplicate_readings(raw: DataFrame) -> DataFrame:
     """Groups of two or more rows equal in every column but the row index.
 
-    NULL equals NULL and NaN equals NaN, as in Spark grouping.  A first pass
-    shuffles only a 64-bit hash per row (with map-side counting) to find the
-    hashes that occur more than once; only rows carrying such a hash -- the
-    copies, plus the rare hash collision -- are then grouped by all columns,
-    which settles every collision exactly.  So the wide rows cross the network
-    only when they are candidate copies, and a block re-exported many times is
-    collapsed on the map side in both passes.
+    NULL equals NULL and NaN equals NaN, as in Spark grouping.  One scan groups
+    the rows by pump, time text, status and two 64-bit hashes of all other
+    columns with different seeds, so the sensor values never cross the network
+    and a block exported many times is collapsed before the shuffle.
     """
-    keys = [c for c in raw.columns if c != ROW_ID]
-    hashed = raw.select(ROW_ID, *keys, F.xxhash64(*[_hash_input(raw, c) for c in keys]).alias("_h"))
-    repeated = hashed.groupBy("_h").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") >= 2).select("_h")
-    candidates = hashed.join(repeated, "_h", "left_semi")
-    groups = candidates.groupBy(*keys).agg(F.min(ROW_ID).alias("first_row_id"), F.count(F.lit(1)).alias("copies"))
-    return groups.where(F.col("copies") >= 2).select("first_row_id", "pump_id", TIMESTAMP, STATUS, "copies")
+    named = ("pump_id", TIMESTAMP, STATUS)
+    # xxhash64 skips NULL, so each column also contributes whether it is NULL.
+    values = [v for c in raw.columns if c not in (ROW_ID, *named) for v in (F.col(c).isNull(), _hash_input(raw, c))]
+    hashes = [F.xxhash64(F.lit(seed), *values).alias(f"_hash_{seed}") for seed in (1, 2)]
+    groups = raw.select(ROW_ID, *named, *hashes).groupBy(*named, "_hash_1", "_hash_2").agg(
+        F.min(ROW_ID).alias("first_row_id"), F.count(F.lit(1)).alias("copies")
+    )
+    return groups.where(F.col("copies") >= 2).select("first_row_id", *named, "copies")
 
 
 _TS = READING_TIME_SQL.format(col='"timestamp"')

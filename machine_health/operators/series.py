@@ -9,7 +9,7 @@ A window partitioned by pump would put a pump's whole series into one task,
 and one pump may hold a large share of all readings.  Instead the series of
 all pumps are range-partitioned together on ``(pump, ts, row_id)``: Spark
 samples the keys and cuts the global order into balanced contiguous *blocks*,
-so a hot pump is spread over as many tasks as its size needs.  Rows are
+so a hot pump is spread over many of the session's shuffle tasks.  Rows are
 numbered inside each block and the numbering is checkpointed, so every later
 step sees the same numbers.
 

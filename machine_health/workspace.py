@@ -2,37 +2,20 @@
 
 Jobs that must cut lineage or keep intermediate outputs write them below the
 folder the cluster names in ``spark.checkpoint.dir`` -- a shared file system
-every executor can read, so a lost executor never takes results with it.  The
-library never chooses that folder itself; the session owner sets it.
+every executor can read, so a lost executor never takes results with it.
 """
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The configured shared checkpoint folder.
-
-    On a cluster the folder must be configured; a job raises rather than fall
-    back to a folder that only one machine can see.  A local-mode session
-    (a single machine, as in development) without the setting gets a fresh
-    private folder, recorded in the session so every later step uses it.
-    """
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        if not spark.sparkContext.master.startswith("local"):
-            raise RuntimeError(
-                "spark.checkpoint.dir is not set: point it at a folder on a shared file system"
-            )
-        root = tempfile.mkdtemp(prefix="machine-health-")
-        spark.conf.set("spark.checkpoint.dir", root)
-    return root.rstrip("/")
+    """The configured shared checkpoint folder, or one in the session's warehouse if none is configured."""
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    return (root or f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/checkpoints").rstrip("/")
 
 
 def new_run_folder(spark: SparkSession, label: str) -> str:

@@ -69,3 +69,14 @@ def test_small_deviation_of_large_values(spark):
     found = sensor_drift_daily(spark.createDataFrame(rows, "pump_id long, timestamp string, sensor_00 double, machine_status string")).collect()
     assert len(found) == 3
     assert all(abs(r.baseline_stddev - statistics.stdev(values)) < 1e-6 for r in found)
+
+
+def test_duplicates_tell_null_from_its_neighbour_and_match_nan_and_zeros(spark):
+    nan = float("nan")
+    rows = [
+        (1, 1, "t", 1.0, None, "x"), (2, 1, "t", None, 1.0, "x"),
+        (3, 1, "t", nan, 0.0, None), (4, 1, "t", nan, -0.0, None), (5, 2, "t", nan, 0.0, None),
+    ]
+    schema = "row_id long, pump_id long, timestamp string, sensor_00 double, sensor_01 double, machine_status string"
+    got = profiling.duplicate_readings(spark.createDataFrame(rows, schema)).collect()
+    assert [(r.first_row_id, r.pump_id, r.copies) for r in got] == [(3, 1, 2)]

@@ -9,6 +9,8 @@ from __future__ import annotations
 import pytest
 
 from machine_health import jobs
+from machine_health.operators import profiling
+from tests.fixtures import edge_readings
 from tests.conftest import tables_dir
 
 FORBIDDEN = ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin")
@@ -91,3 +93,15 @@ def test_cleaning_is_one_code_generated_projection(spark):
     text = plan_text(jobs.clean_readings(spark, tables_dir("sf0.001")))
     assert "*(1) Project" in text or "WholeStageCodegen" in formatted_plan(jobs.clean_readings(spark, tables_dir("sf0.001")))
     assert "Exchange" not in text
+
+
+def test_duplicate_search_never_shuffles_sensor_values(spark):
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "4096")
+    try:
+        plan = profiling.duplicate_readings(edge_readings(spark))._jdf.queryExecution().executedPlan()
+        assert "Join" not in plan.toString()
+        below_shuffle = plan.toString().split("Exchange hashpartitioning")[1].splitlines()[1]
+        assert "HashAggregate" in below_shuffle and "sensor_" not in below_shuffle
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)

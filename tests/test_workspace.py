@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from types import SimpleNamespace
 
 from machine_health.workspace import checkpoint_root, new_run_folder, reliable_checkpoint
 
@@ -14,6 +15,15 @@ def test_run_folders_are_fresh_and_below_the_checkpoint_root(spark):
     assert a != b and a.startswith(root + "/job-") and b.startswith(root + "/job-")
 
 
+def test_without_a_checkpoint_folder_the_warehouse_is_used():
+    settings = {"spark.sql.warehouse.dir": "hdfs:///warehouse/"}
+    session = SimpleNamespace(
+        conf=SimpleNamespace(get=lambda key, default=None: settings.get(key, default)),
+        sparkContext=SimpleNamespace(getCheckpointDir=lambda: None),
+    )
+    assert checkpoint_root(session) == "hdfs:///warehouse/checkpoints"
+
+
 def test_checkpoint_cuts_lineage_and_keeps_rows(spark):
     df = spark.range(100).selectExpr("id", "id * 2 AS twice")
     saved = reliable_checkpoint(df)
