@@ -122,6 +122,14 @@ def _sketches_agree(least: float):
     return agree
 
 
+def _sketch_rows_agree(least: float):
+    def prepare(rows: pd.DataFrame):
+        x = np.frombuffer(b"".join(rows.sketch), np.uint32).reshape(-1, TOKENS)
+        return lambda a, b: np.count_nonzero(x[a] == x[b], axis=1) >= least * TOKENS
+
+    return prepare
+
+
 def candidate_links(records: DataFrame, similarity: float, recall: float) -> DataFrame:
     """Links ``(id, root)`` between records whose sketches agree and that met in a tree."""
     nodes = records.select("id", F.explode(_first_nodes(trees_for(similarity, recall))).alias("group"))
@@ -131,7 +139,8 @@ def candidate_links(records: DataFrame, similarity: float, recall: float) -> Dat
         met = reliable_checkpoint(nodes.join(sizes, "group").join(records, "id"))
         last = level == LEVELS - 1
         small = met if last else met.where(F.col("size") <= SMALL_NODE)
-        links = links_in_groups(small.drop("size"), _sketches_agree(similarity - SKETCH_MARGIN)).select("id", "root").distinct()
+        least = similarity - SKETCH_MARGIN
+        links = links_in_groups(small.drop("size"), _sketches_agree(least), _sketch_rows_agree(least)).select("id", "root").distinct()
         found = links if found is None else found.union(links)
         large = met.where(F.col("size") > SMALL_NODE)
         if last or large.isEmpty():

@@ -19,15 +19,18 @@ from machine_health.workspace import reliable_checkpoint
 
 #: Most records on one side of a comparison.
 BLOCK = 1024
+#: Groups of at most so many records are compared many at a time.
+FEW = 64
 
 #: Tells which records of two frames are similar, as a matrix of truth values.
 Similar = Callable[[pd.DataFrame, pd.DataFrame], np.ndarray]
+#: Prepares a frame; the result tells, for two arrays of row numbers, which pairs are similar.
+SimilarRows = Callable[[pd.DataFrame], Callable[[np.ndarray, np.ndarray], np.ndarray]]
 
 
-def _roots(linked: np.ndarray) -> np.ndarray:
-    """For each record of a symmetric link matrix, the first record it is connected with."""
-    root = np.arange(len(linked))
-    a, b = np.nonzero(linked)
+def _roots(a: np.ndarray, b: np.ndarray, n: int) -> np.ndarray:
+    """For each of ``n`` records, the first it is connected with by the links a-b, given in both directions."""
+    root = np.arange(n)
     while True:
         after = root.copy()
         np.minimum.at(after, a, root[b])
@@ -51,10 +54,28 @@ def _compare(rows: pd.DataFrame, similar: Similar) -> pd.DataFrame:
         matrix[:n, n:], matrix[n:, :n] = linked, linked.T
         ids, copies = np.r_[left.id, right.id], np.r_[left.copies, right.copies]
     some = matrix.any(1)
-    return pd.DataFrame({"id": ids[some], "root": ids[_roots(matrix)[some]], "links": (matrix @ copies.astype(float))[some].astype("int64")})
-
-
-def links_in_groups(members: DataFrame, similar: Similar) -> DataFrame:
+    return pd.DataFrame({"id": ids[some], "root": ids[_roots(*np.nonzero(matrix), len(ids))[some]], "links": (matrix @ copies.astype(float))[some].astype("int64")})
+
+
+def _compare_few(rows: pd.DataFrame, similar_rows: SimilarRows) -> pd.DataFrame:
+    """Links within many small groups: each row against the next of its group, then the one after, and so on."""
+    rows = rows.sort_values(["group", "id"])
+    group, ids, copies = (rows[c].to_numpy() for c in ("group", "id", "copies"))
+    alike, found = similar_rows(rows), [np.zeros((2, 0), np.int64)]
+    for step in range(1, FEW):
+        a = np.flatnonzero(group[step:] == group[:-step])
+        if not len(a):
+            break
+        a = a[alike(a, a + step)]
+        found.append(np.stack([a, a + step]))
+    a, b = np.concatenate(found, axis=1)
+    a, b = np.r_[a, b], np.r_[b, a]
+    some = np.bincount(a, minlength=len(ids)) > 0
+    links = np.bincount(a, copies[b], len(ids))
+    return pd.DataFrame({"id": ids[some], "root": ids[_roots(a, b, len(ids))[some]], "links": links[some].astype("int64")})
+
+
+def links_in_groups(members: DataFrame, similar: Similar, similar_rows: SimilarRows | None = None) -> DataFrame:
     """Compare all records that share a group.
 
     ``members`` has ``group`` and ``id`` (long), ``copies`` (how many rows the
@@ -62,6 +83,9 @@ def links_in_groups(members: DataFrame, similar: Similar) -> DataFrame:
     groups.  Returns rows ``(id, root, links)``: a record the id is connected
     with, such that all roots together connect what is linked, and the copies of
     the records it is linked with directly, in parts to be summed.
+
+    With ``similar_rows``, which must agree with ``similar``, small groups are
+    compared many at a time; this pays where there are very many of them.
     """
     sizes = members.groupBy("group").count().where(F.col("count") > 1)
     total = F.ceil(F.col("count") / BLOCK).cast("int")
@@ -78,7 +102,11 @@ def links_in_groups(members: DataFrame, similar: Similar) -> DataFrame:
     ).drop("own", "other", "blocks")
 
     def compare(frame: pd.DataFrame) -> pd.DataFrame:
-        parts = [_compare(rows, similar) for _, rows in frame.groupby("group", sort=False)]
+        parts = []
+        if similar_rows and frame.single.iloc[0]:
+            few = frame.groupby("group")["id"].transform("size") <= FEW
+            parts, frame = [_compare_few(frame[few], similar_rows)], frame[~few]
+        parts += [_compare(rows, similar) for _, rows in frame.groupby("group", sort=False)]
         return pd.concat(parts, ignore_index=True)
 
     return rows.groupBy("single", "bundle", "low", "high").applyInPandas(compare, "id long, root long, links long")
