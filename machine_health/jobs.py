@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from machine_health.operators import cleaning, daily, drift, failures, health, models, profiling
+from machine_health.operators import cleaning, daily, drift, failures, health, models, profiling, validation
 from machine_health.operators import messages as msg_ops
 from machine_health.plans import exploration
 from machine_health.plans.batch import BatchOutputs, register_summary_views, run_daily_batch
@@ -19,7 +19,8 @@ from machine_health.sources.messages import publish_messages, read_message_log,
 from machine_health.sources.readings import read_readings
 from machine_health.streaming.alerts import StreamOutputs, run_until_caught_up, start_alert_stream
 from machine_health.streaming.archive import start_lake_archive
-from machine_health.streaming.daily_counts import start_daily_counts, stream_status_stats
+from machine_health.streaming.boards import read_board, start_board
+from machine_health.streaming.daily_counts import read_daily_counts, start_daily_counts
 from machine_health.workspace import new_run_folder
 
 
@@ -127,6 +128,13 @@ def duplicate_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
     return profiling.duplicate_readings(readings(spark, tables_dir))
 
 
+def readings_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Split readings into an accepted table and a quarantine; return what was set aside, and why."""
+    root = new_run_folder(spark, "readings-validation")
+    validation.split_readings(readings(spark, tables_dir), f"{root}/accepted", f"{root}/quarantine")
+    return spark.read.parquet(f"{root}/quarantine").select("row_id", "pump_id", "timestamp", "machine_status", "reasons")
+
+
 def sensor_quantiles_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
     return profiling.sensor_quantiles_approx(readings(spark, tables_dir))
 
@@ -258,7 +266,16 @@ def stream_daily_status_counts(spark: SparkSession, tables_dir: str) -> DataFram
     log = read_message_stream(spark, table_path(tables_dir, "pump_messages"))
     query = start_daily_counts(log, f"{root}/result", f"{root}/checkpoint", trigger={"availableNow": True})
     run_until_caught_up([query])
-    return spark.read.schema(stream_status_stats(log).schema).parquet(f"{root}/result")
+    return read_daily_counts(spark, f"{root}/result")
+
+
+def live_pump_status(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Keep a board of each pump's latest status from the message stream; return it with silent pumps."""
+    root = new_run_folder(spark, "live-pump-status")
+    statuses = msg_ops.latest_statuses(read_message_stream(spark, table_path(tables_dir, "pump_messages")))
+    run_until_caught_up([start_board(statuses, f"{root}/board", f"{root}/checkpoint", trigger={"availableNow": True})])
+    board = read_board(spark, f"{root}/board", statuses.schema, ("pump_id",))
+    return msg_ops.with_registered_pumps(board, pumps(spark, tables_dir))
 
 
 # Batch refresh and summary models ------------------------------------------------

@@ -171,6 +171,34 @@ def message_status_stats(log: DataFrame) -> DataFrame:
     )
 
 
+def latest_statuses(log: DataFrame) -> DataFrame:
+    """Per pump: its latest reading time and status, its messages and when the last arrived.
+
+    Valid messages with a pump and a reading time count.  The latest is the one
+    with the highest reading time, then ``msg_id``, whenever it arrived.
+    """
+    head = parse_payload("value", _HEADER_SCHEMA)
+    sent = log.where(is_json_object("value")).select(
+        head[PUMP_ID].alias(PUMP_ID), parse_reading_time(head[TIMESTAMP]).alias("reading_time"),
+        "msg_id", head[STATUS].alias(STATUS), "received_at",
+    )
+    groups = sent.where(F.col(PUMP_ID).isNotNull() & F.col("reading_time").isNotNull()).groupBy(PUMP_ID).agg(
+        F.max(F.struct("reading_time", "msg_id", STATUS)).alias("_latest"),
+        F.max("received_at").alias("last_received_at"),
+        F.count(F.lit(1)).alias("messages"),
+    )
+    latest = F.col("_latest")
+    return groups.select(PUMP_ID, latest[STATUS].alias(STATUS), latest["reading_time"].alias("reading_time"), "last_received_at", "messages")
+
+
+def with_registered_pumps(statuses: DataFrame, pumps: DataFrame) -> DataFrame:
+    """Latest statuses with the asset tag, and a row of no messages for every silent pump."""
+    registry = pumps.groupBy(PUMP_ID).agg(F.min("asset_tag").alias("asset_tag"))
+    return statuses.join(registry, PUMP_ID, "full").select(
+        PUMP_ID, "asset_tag", STATUS, "reading_time", "last_received_at", F.coalesce("messages", F.lit(0)).alias("messages")
+    )
+
+
 def message_retry_groups(log: DataFrame, within_seconds: int = 10) -> DataFrame:
     """Producer retries: the same payload again within seconds under a new ``msg_id``.
 
@@ -318,3 +346,16 @@ SELECT first(msg_id ORDER BY received_at, msg_id) AS first_msg_id, list(msg_id O
     CASE WHEN first(json_extract_string(v, '$.machine_status')) = 'BROKEN' THEN count(*) - 1 ELSE 0 END::BIGINT AS repeated_alerts
 FROM g GROUP BY value, part HAVING count(*) > 1
 """
+
+# Latest status of every pump that is registered or has sent a dated message, as DuckDB SQL.
+LIVE_PUMP_STATUS_SQL = f"""{_VALID_OBJECTS_SQL},
+c AS (SELECT CASE WHEN json_type(v, '$.pump_id') IN ('BIGINT', 'UBIGINT') THEN TRY_CAST(json_extract(v, '$.pump_id') AS BIGINT) END AS pump_id,
+        p.ts, p.msg_id, json_extract_string(v, '$.machine_status') AS machine_status, m.received_at
+    FROM p JOIN pump_messages m USING (msg_id)),
+g AS (SELECT pump_id, first(machine_status ORDER BY ts DESC, msg_id DESC) AS machine_status, max(ts) AS reading_time,
+        max(received_at) AS last_received_at, count(*)::BIGINT AS messages
+    FROM c WHERE pump_id IS NOT NULL AND ts IS NOT NULL GROUP BY pump_id),
+r AS (SELECT pump_id, min(asset_tag) AS asset_tag FROM pumps GROUP BY pump_id)
+SELECT pump_id, asset_tag, machine_status, reading_time, last_received_at, coalesce(messages, 0)::BIGINT AS messages
+FROM g FULL JOIN r USING (pump_id)
+"""

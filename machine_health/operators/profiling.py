@@ -161,6 +161,13 @@ def _hash_input(df: DataFrame, name: str) -> F.Column:
     return c
 
 
+def content_hashes(raw: DataFrame, skip: tuple[str, ...]) -> list[F.Column]:
+    """Two 64-bit hashes, with different seeds, of all columns but those in ``skip``."""
+    # xxhash64 skips NULL, so each column also contributes whether it is NULL.
+    values = [v for c in raw.columns if c not in skip for v in (F.col(c).isNull(), _hash_input(raw, c))]
+    return [F.xxhash64(F.lit(seed), *values) for seed in (1, 2)]
+
+
 def duplicate_readings(raw: DataFrame) -> DataFrame:
     """Groups of two or more rows equal in every column but the row index.
 
@@ -170,9 +177,7 @@ def duplicate_readings(raw: DataFrame) -> DataFrame:
     and a block exported many times is collapsed before the shuffle.
     """
     named = ("pump_id", TIMESTAMP, STATUS)
-    # xxhash64 skips NULL, so each column also contributes whether it is NULL.
-    values = [v for c in raw.columns if c not in (ROW_ID, *named) for v in (F.col(c).isNull(), _hash_input(raw, c))]
-    hashes = [F.xxhash64(F.lit(seed), *values).alias(f"_hash_{seed}") for seed in (1, 2)]
+    hashes = [h.alias(f"_hash_{k}") for k, h in enumerate(content_hashes(raw, (ROW_ID, *named)), 1)]
     groups = raw.select(ROW_ID, *named, *hashes).groupBy(*named, "_hash_1", "_hash_2").agg(
         F.min(ROW_ID).alias("first_row_id"), F.count(F.lit(1)).alias("copies")
     )

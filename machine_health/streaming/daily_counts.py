@@ -6,19 +6,21 @@ losing messages.  There is no watermark: a late message counts in its
 reading's date however late it arrives.  The state has one row per (date,
 status) -- days times labels, not messages.
 
-Each micro-batch emits the complete, current statistics, and the sink
-replaces the result table with them, which makes a replayed batch harmless.
+Each micro-batch writes only the statistics it changed, to a board that readers
+can query at any time.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from machine_health.functions.status import is_exactly, not_exactly
 from machine_health.operators.messages import message_status_stats
 from machine_health.schema import BROKEN, NORMAL, STATUS
+from machine_health.streaming.boards import read_board, start_board
 
 
 def stream_status_stats(log_stream: DataFrame) -> DataFrame:
@@ -40,40 +42,13 @@ def stream_status_stats(log_stream: DataFrame) -> DataFrame:
 
 
 def start_daily_counts(
-    log_stream: DataFrame,
-    result_path: str,
-    checkpoint: str,
-    trigger: dict | None = None,
-    state_partitions: int | None = 8,
-    name: str | None = None,
+    log_stream: DataFrame, board_path: str, checkpoint: str, trigger: dict | None = None, name: str | None = None
 ) -> StreamingQuery:
-    """Start the stateful query; each batch replaces the Parquet result at ``result_path``.
+    """Start the stateful query; each batch adds the statistics that it changed to the board."""
+    return start_board(stream_status_stats(log_stream), board_path, checkpoint, trigger, name)
 
-    The state holds one row per (date, status), however many messages arrive,
-    so it is kept in ``state_partitions`` partitions rather than the session's
-    shuffle width.  A stateful query fixes that number in its checkpoint at the
-    first start; later restarts keep it.  ``None`` uses the session setting.
-    """
-    trigger = trigger or {"processingTime": "1 minute"}
 
-    def replace_result(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(result_path)
-
-    writer = (
-        stream_status_stats(log_stream)
-        .writeStream.outputMode("complete")
-        .foreachBatch(replace_result)
-        .option("checkpointLocation", checkpoint)
-        .trigger(**trigger)
-    )
-    if name is not None:
-        writer = writer.queryName(name)
-    if state_partitions is None:
-        return writer.start()
-    conf = log_stream.sparkSession.conf
-    previous = conf.get("spark.sql.shuffle.partitions")
-    conf.set("spark.sql.shuffle.partitions", str(state_partitions))
-    try:
-        return writer.start()
-    finally:
-        conf.set("spark.sql.shuffle.partitions", previous)
+def read_daily_counts(spark: SparkSession, board_path: str) -> DataFrame:
+    """The current statistics, one row per (date, status)."""
+    schema = "date date, machine_status string, count long, anomaly_count long, anomaly_rate double, broken_count long"
+    return read_board(spark, board_path, StructType.fromDDL(schema), ("date", STATUS))

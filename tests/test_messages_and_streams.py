@@ -12,7 +12,7 @@ from machine_health.schema import ALERT_PREFIX, SENSORS
 from machine_health.sources.messages import read_message_stream
 from machine_health.streaming.alerts import StreamOutputs, run_until_caught_up, start_alert_stream
 from machine_health.streaming.archive import start_lake_archive
-from machine_health.streaming.daily_counts import start_daily_counts
+from machine_health.streaming.daily_counts import read_daily_counts, start_daily_counts
 from tests.conftest import tables_dir
 from tests.fixtures import message_log
 
@@ -107,6 +107,6 @@ def test_stream_counts_survive_restart(spark, scratch):
     log.where("msg_id >= 5").write.mode("append").parquet(folder)
     run_until_caught_up([start_daily_counts(read_message_stream(spark, folder), result, ck, trigger={"availableNow": True})])
     run_until_caught_up([start_daily_counts(read_message_stream(spark, folder), result, ck, trigger={"availableNow": True})])
-    got = {(str(r["date"]), r["machine_status"]): r["count"] for r in spark.read.parquet(result).collect()}
+    got = {(str(r["date"]), r["machine_status"]): r["count"] for r in read_daily_counts(spark, result).collect()}
     assert sum(got.values()) == 11
     assert got[("2018-04-01", "BROKEN")] == 2 and got[("2018-03-01", "BROKEN")] == 1

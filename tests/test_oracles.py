@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from machine_health import jobs
-from machine_health.operators import cleaning, daily, drift, failures, messages, profiling
+from machine_health.operators import cleaning, daily, drift, failures, messages, profiling, validation
 from machine_health.sources import readings
 from tests.compare import assert_same_rows
 from tests.conftest import duck
@@ -47,6 +47,8 @@ CASES = [
     (jobs.failure_alert_stream, messages.FAILURE_ALERTS_SQL),
     (jobs.stream_lake_archive, messages.LAKE_READINGS_SQL),
     (jobs.stream_daily_status_counts, messages.STREAM_DAILY_STATUS_COUNTS_SQL),
+    (jobs.live_pump_status, messages.LIVE_PUMP_STATUS_SQL),
+    (jobs.readings_validation, validation.READINGS_VALIDATION_SQL),
     (jobs.daily_batch_refresh, daily.DAILY_STATUS_STATS_SQL),
     (jobs.summary_models_refresh, daily.DAILY_FAILURE_SUMMARY_SQL),
 ]
