@@ -20,9 +20,12 @@ from pyspark.sql import functions as F
 
 from machine_health.llm.words import Words, mix, split_words, text_chunks
 
-#: Masks over twelve words; a one marks a word that is read.
-MASKS = ("110110110101", "111010010111", "101101101011", "111100001111")
+#: Masks over ten words; a one marks a word that is read.  Whichever two of twelve
+#: neighbouring words are changed, some mask has a place among them where it reads neither.
+MASKS = ("1101101011", "1001111101", "1110011011", "1111110001", "1101010111")
 SPAN = len(MASKS[0])
+#: Words of the shortest items that are looked for.
+ITEM_WORDS = 12
 #: Of ``WINDOW`` neighbouring words, ``MATCHES`` must agree.
 WINDOW, MATCHES = 13, 11
 #: Words compared on either side of a seed.
@@ -73,6 +76,8 @@ def benchmark_seeds(benchmark: DataFrame) -> DataFrame:
                 length = np.bincount(words.row, minlength=len(offsets))
                 for mask in range(len(MASKS)):
                     place, seed = _seed_hashes(words, mask)
+                    long_enough = length[words.row[place]] >= ITEM_WORDS
+                    place, seed = place[long_enough], seed[long_enough]
                     out = _rows(batch.column(0), first, words, place, seed, 2, ["item_id", "seed", "item_place", "item_words"])
                     yield out.append_column("item_length", pa.array(length[words.row[place]]))
 
