@@ -31,8 +31,10 @@ WINDOW, MATCHES = 13, 11
 #: Words compared on either side of a seed.
 MARGIN = 8
 AROUND = SPAN + 2 * MARGIN
-#: Bits of the filter that spares documents' seeds the join; its size is fixed.
-FILTER_BITS = 1 << 24
+#: Bits for each benchmark seed, and bits set by it, in the filter that spares documents' seeds the join.
+SEED_BITS, PROBES = 16, 6
+#: Least and most bits of the filter; beyond the most, more seeds go to the join in vain.
+LEAST_BITS, MOST_BITS = 1 << 20, 1 << 30
 
 
 def _seed_hashes(words: Words, mask: int) -> tuple[np.ndarray, np.ndarray]:
@@ -86,15 +88,27 @@ def benchmark_seeds(benchmark: DataFrame) -> DataFrame:
 
 
 def _seed_filter(seeds: DataFrame) -> np.ndarray:
-    """A bit for every value of ``seed mod FILTER_BITS`` that occurs: at most 2 MB."""
-    slot = F.pmod("seed", F.lit(FILTER_BITS)) + 1
-    rows = seeds.groupBy(F.bitmap_bucket_number(slot).alias("part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(slot)).alias("bits"))
-    bits = np.zeros(FILTER_BITS // 8, np.uint8)
+    """A Bloom filter of the seeds, as bytes; their number is a power of two that follows the number of seeds."""
+    size = min(MOST_BITS, max(LEAST_BITS, 1 << (SEED_BITS * seeds.count()).bit_length()))
+    low, high = F.col("seed").bitwiseAND(F.lit(0xFFFFFFFF)), F.shiftrightunsigned("seed", 32)
+    slots = seeds.select(F.explode(F.array(*[(low + high * k).bitwiseAND(F.lit(size - 1)) + 1 for k in range(PROBES)])).alias("slot"))
+    rows = slots.groupBy(F.bitmap_bucket_number("slot").alias("part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position("slot")).alias("bits"))
+    bits = np.zeros(size // 8, np.uint8)
     for part, some in rows.collect():
         bits[(part - 1) * 4096 : part * 4096] = np.frombuffer(some, np.uint8)
     return bits
 
 
+def _in_filter(bits: np.ndarray, seed: np.ndarray) -> np.ndarray:
+    """Places of the seeds that the filter may hold."""
+    at = np.arange(len(seed))
+    for k in range(PROBES):
+        some = seed[at]
+        slot = ((some & np.uint64(0xFFFFFFFF)) + (some >> np.uint64(32)) * np.uint64(k)) & np.uint64(8 * len(bits) - 1)
+        at = at[(bits[slot >> np.uint64(3)] >> (slot & np.uint64(7)).astype(np.uint8)) & 1 == 1]
+    return at
+
+
 def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Documents that hold words of a benchmark item, one row for each such pair.
 
@@ -116,12 +130,7 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
                 words = split_words(data, offsets, punctuation=False)
                 for mask in range(len(MASKS)):
                     place, seed = _seed_hashes(words, mask)
-                    slot = seed & np.uint64(FILTER_BITS - 1)
-                    hit = np.flatnonzero((known[slot >> np.uint64(3)] >> (slot & np.uint64(7)).astype(np.uint8)) & 1)
-                    if len(hit):
-                        # In a run of hits, each comparison also covers the places next to it.
-                        first_of_run = np.r_[True, np.diff(place[hit]) > 1]
-                        hit = hit[first_of_run | (place[hit] % (MARGIN // 2) == 0)]
+                    hit = _in_filter(known, seed)
                     for part in range(0, len(hit), 20_000):
                         at = hit[part : part + 20_000]
                         yield _rows(keys, first, words, place[at], seed[at], 1, names)
