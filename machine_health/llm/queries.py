@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from machine_health.llm import (
-    cap_filters, chosen_path, decontaminate, language, packing, pitman_yor, quality, repeated_text, secret_scan, toxicity,
+    byte_pairs, cap_filters, chosen_path, decontaminate, language, packing, pitman_yor, quality, repeated_text, secret_scan, toxicity,
 )
 
 
@@ -94,6 +94,22 @@ def packed_pieces(spark: SparkSession, tables_dir: str) -> DataFrame:
     return pieces.select("doc_id", "start", "length", F.crc32("token_ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
 
 
+def byte_pair_ranks() -> str:
+    """The byte-level vocabulary for many languages in the folder that ``TOKENIZER_DIR`` names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
+
+
+def encoded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Number and digest of every document's token ids, and a digest of the bytes they decode to."""
+    ids = byte_pairs.encode_text(F.col("text"), byte_pair_ranks())
+    encoded = _table(spark, tables_dir, "documents").select("doc_id", ids.alias("ids"))
+    written = F.concat_ws(",", F.col("ids").cast("array<string>"))
+    return encoded.select(
+        "doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(written, 256).alias("ids_sha256"),
+        F.sha2(byte_pairs.decode_ids(F.col("ids"), byte_pair_ranks()), 256).alias("decoded_sha256"),
+    )
+
+
 def near_duplicate_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Links and component of every embedding among near-duplicates."""
     return cap_filters.link_embeddings(_table(spark, tables_dir, "embeddings"))
