@@ -33,6 +33,10 @@ EVIDENCE_TRIGRAMS = 60.0
 DECLARED_WEIGHT, SUFFIX_WEIGHT = 2.0, 1.0
 #: Records a parent prior counts as, in its domain or host.
 PRIOR_RECORDS = 20.0
+#: Hosts whose priors are sent to every task; with more, the records are shuffled by host.
+BROADCAST_HOSTS = 100_000
+#: Parts that the records of a host are dealt into when they are shuffled.
+HOST_PARTS = 64
 
 
 @dataclass(frozen=True)
@@ -59,15 +63,19 @@ def _trigram_slots(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, n
     return ((h ^ (h >> np.uint32(15))) % np.uint32(TRIGRAMS)).astype(np.int64), row
 
 
-def fit_languages(docs: DataFrame, max_rows: int = 20_000) -> LanguageModel:
+def fit_languages(docs: DataFrame, max_rows: int = 5_000) -> LanguageModel:
     """Learn trigram frequencies from documents with a ``lang`` label.
 
-    About ``max_rows`` labelled documents are used: those whose id hash lies in
-    the share that leaves as many.
+    About ``max_rows`` labelled documents are used of each language, all of a
+    rare one: those whose id hash lies in the share that leaves as many.
     """
     known = docs.where(F.col("lang").isNotNull() & (F.trim("lang") != "") & F.col("text").isNotNull())
-    share = min(1.0, max_rows / max(1, known.count()))
-    sample = known.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) < int(share * (1 << 30)))
+    place = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30))
+    chosen = F.lit(False)
+    # A model has a column for each language, so there are few.
+    for name, n in known.groupBy(F.trim("lang")).count().collect():
+        chosen |= (F.trim("lang") == name) & (place < min(1 << 30, (max_rows << 30) // n))
+    sample = known.where(chosen)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total: dict[str, np.ndarray] = {}
@@ -134,7 +142,7 @@ def _named(value: Column, languages: tuple[str, ...], weight: float) -> Column:
 
 def declared_language(markup: str) -> Column:
     """The ``lang`` attribute of the first ``html`` element, or null."""
-    found = F.regexp_extract(F.col(markup), r"(?i)<html[^>]{0,500}?\slang\s*=\s*[\"']?([A-Za-z-]+)", 1)
+    found = F.regexp_extract(F.col(markup), r"(?i)<html\b[^>]*?\slang\s*=\s*[\"']?([A-Za-z-]+)", 1)
     return F.nullif(found, F.lit(""))
 
 
@@ -179,7 +187,7 @@ def identify_language(
         F.struct("*").alias("record"),
         host.alias("host"),
         F.regexp_extract(host, r"([^.]+\.[^.]+)$|^([^.]*)$", 0).alias("domain"),
-        F.coalesce(text, F.lit("")).alias("text"),
+        text.alias("text"),
         _named(F.coalesce(declared if declared is not None else nothing, F.lit("")), names, DECLARED_WEIGHT).alias("d"),
         _named(F.coalesce(suffix if suffix is not None else nothing, F.lit("")), names, SUFFIX_WEIGHT).alias("s"),
     ).withColumn("e", text_evidence(model))
@@ -204,18 +212,23 @@ def identify_language(
         .withColumn("g", smoothed(F.col("g"), F.col("a")))
         .select("host", smoothed(F.col("h"), F.col("g")).alias("prior"))
     )
+    # From here on a text is carried only inside its record.
+    judged = work.select("record", "host", fused.alias("fused"), F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False)).alias("letters"))
+    if by_host.count() <= BROADCAST_HOSTS:
+        judged = judged.join(F.broadcast(priors), "host", "left")
+    else:
+        # A busy host is spread over tasks, and its prior repeated for each of them.
+        part = F.monotonically_increasing_id() % HOST_PARTS
+        parts = F.explode(F.sequence(F.lit(0).cast("long"), F.lit(HOST_PARTS - 1).cast("long")))
+        judged = judged.withColumn("part", part).join(priors.withColumn("part", parts), ["host", "part"], "left")
     log_prior = F.transform(F.coalesce("prior", flat), lambda p: F.log(p))
-    both = F.transform(F.arrays_zip(fused.alias("f"), log_prior.alias("q")), lambda x: x["f"] + x["q"])
+    both = F.transform(F.arrays_zip("fused", log_prior.alias("q")), lambda x: x["fused"] + x["q"])
     likely = F.array_max("posterior")
-    judged = _with_posterior(work.join(priors, "host", "left"), both)
-    return (
-        judged.withColumn("letters", F.col("text").rlike(r"\p{L}"))
-        .select(
-            "record.*",
-            F.element_at(F.array(*map(F.lit, names)), F.array_position("posterior", likely).cast("int")).alias(results[0]),
-            likely.alias(results[1]),
-            (F.col("letters") & (likely >= min_probability)).alias(results[2]),
-        )
+    return _with_posterior(judged, both).select(
+        "record.*",
+        F.element_at(F.array(*map(F.lit, names)), F.array_position("posterior", likely).cast("int")).alias(results[0]),
+        likely.alias(results[1]),
+        (F.col("letters") & (likely >= min_probability)).alias(results[2]),
     )
 
 
