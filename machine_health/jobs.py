@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from machine_health.operators import cleaning, daily, drift, failures, health, models, profiling, validation
 from machine_health.operators import messages as msg_ops
-from machine_health.plans import exploration
+from machine_health.plans import exploration, lake
 from machine_health.plans.batch import BatchOutputs, register_summary_views, run_daily_batch
 from machine_health.sources.messages import publish_messages, read_message_log, read_message_stream
 from machine_health.sources.readings import read_readings
@@ -293,6 +293,12 @@ def summary_models_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     return register_summary_views(spark)
 
 
+def lake_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Exported readings and streamed messages merged into one table, a row per pump and reading time."""
+    streamed = msg_ops.decode_readings(messages(spark, tables_dir))
+    return lake.merge_sources(readings(spark, tables_dir), streamed, f"{new_run_folder(spark, 'lake-backfill')}/readings")
+
+
 # Models ----------------------------------------------------------------------------
 
 

@@ -22,7 +22,7 @@ from machine_health.schema import ALERT_PREFIX, BROKEN, PUMP_ID, ROW_ID, SENSORS
 
 _CORRUPT = "_corrupt_record"
 _PARSE_OPTIONS = {
-    "columnNameOfCorruptRecord": _CORRUPT, "allowNonNumericNumbers": "true", "allowSingleQuotes": "false"
+    "columnNameOfCorruptRecord": _CORRUPT, "allowNonNumericNumbers": "false", "allowSingleQuotes": "false"
 }
 
 # The fields of a reading payload, with the types the lake stores them as.
@@ -56,9 +56,9 @@ def is_json_object(value: Column | str = "value") -> Column:
     anything = T.StructType([T.StructField("_", T.StringType())])
     # The parser stops at the end of the first value.  In a list, text behind it
     # shows up as more items; as a member, it breaks the object around it.
-    items = F.from_json(F.concat(F.lit("["), col, F.lit("]")), T.ArrayType(anything), _PARSE_OPTIONS)
+    items = F.from_json(_strict(F.concat(F.lit("["), col, F.lit("]"))), T.ArrayType(anything), _PARSE_OPTIONS)
     member = T.StructType([T.StructField("v", anything), T.StructField(_CORRUPT, T.StringType())])
-    whole = F.from_json(F.concat(F.lit('{"v": '), col, F.lit("}")), member, _PARSE_OPTIONS)
+    whole = F.from_json(_strict(F.concat(F.lit('{"v": '), col, F.lit("}"))), member, _PARSE_OPTIONS)
     one = (F.size(items) == 1) & items[0].isNotNull()
     return F.coalesce(one & whole["v"].isNotNull() & whole[_CORRUPT].isNull(), F.lit(False))
 
@@ -69,9 +69,9 @@ def parse_payload(value: Column | str = "value", schema: T.StructType = PAYLOAD_
     return F.from_json(col, schema, {"allowNonNumericNumbers": "true"})
 
 
-def _lenient(col: Column) -> Column:
-    """The text with bare NaN/Infinity values replaced by null, for a strict JSON parser."""
-    return F.regexp_replace(col, r"([:,\[]\s*)-?(NaN|Infinity)(?=\s*[,}\]])", "$1null")
+def _strict(col: Column) -> Column:
+    """JSON inside an object or a list, with NaN, Infinity and -Infinity replaced by null; no other such token is a number."""
+    return F.regexp_replace(col, r"([:,\[]\s*)(NaN|-?Infinity)(?=\s*[,}\]])", "$1null")
 
 
 def quarantine_reason(value: Column | str = "value") -> Column:
@@ -84,8 +84,8 @@ def quarantine_reason(value: Column | str = "value") -> Column:
     """
     col = F.col(value) if isinstance(value, str) else value
     # Both forms, as text behind the value can close only one of them.
-    in_list = F.try_parse_json(F.concat(F.lit("["), _lenient(col), F.lit("]")))
-    in_object = F.try_parse_json(F.concat(F.lit('{"v": '), _lenient(col), F.lit("}")))
+    in_list = F.try_parse_json(_strict(F.concat(F.lit("["), col, F.lit("]"))))
+    in_object = F.try_parse_json(_strict(F.concat(F.lit('{"v": '), col, F.lit("}"))))
     return (
         F.when(is_json_object(col), F.lit(None).cast("string"))
         .when(col.isNull() | col.rlike(r"^\s*$"), F.lit("empty"))
@@ -233,7 +233,8 @@ def message_retry_groups(log: DataFrame, within_seconds: int = 10) -> DataFrame:
 
 
 # Bare NaN and Infinity tokens replaced by null so that a strict JSON parser accepts the payload.
-_LENIENT_SQL = r"""regexp_replace(value, '([:,\[]\s*)-?(NaN|Infinity)(\s*[,}\]])', '\1null\3', 'g')"""
+_LENIENT_SQL = r"""CASE WHEN regexp_full_match(value, '\s*(NaN|-?Infinity)\s*') THEN 'null'
+    ELSE regexp_replace(value, '([:,\[]\s*)(NaN|-?Infinity)(\s*[,}\]])', '\1null\3', 'g') END"""
 
 # Decoded pump, timestamp text and status per message, as DuckDB SQL.
 DECODE_MESSAGES_SQL = f"""

@@ -23,23 +23,13 @@ from pyspark.sql import functions as F
 from machine_health.operators.cleaning import clean_readings
 from machine_health.operators.daily import daily_status_stats
 from machine_health.schema import ROW_ID, STATUS
-from machine_health.sources.tables import empty_partitions, overwrite_partitions, write_parquet
+from machine_health.sources.tables import empty_partitions, overwrite_partitions, table_exists, write_parquet
 from machine_health.workspace import new_run_folder
 
 # The statistics are partitioned by these: ``status_key`` stands for the exact status text.
 STATS_PARTITIONS = ("date", "status_key")
 
 
-def _table_exists(spark: SparkSession, path: str) -> bool:
-    try:
-        spark.read.parquet(path).schema
-    except Exception as err:
-        if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
-            return False
-        raise
-    return True
-
-
 def _read_dated(spark: SparkSession, path: str) -> DataFrame:
     """A table partitioned by date; the type holds even if no partition names a date."""
     return spark.read.parquet(path).withColumn("date", F.col("date").cast("date"))
@@ -62,7 +52,7 @@ def _dates(df: DataFrame) -> list[datetime.date | None]:
 def _touched_rows(spark: SparkSession, batch: DataFrame, cleaned_path: str) -> DataFrame:
     """Date and status of the batch's rows and of the rows they replace."""
     columns = ("date", STATUS)
-    if not _table_exists(spark, cleaned_path):
+    if not table_exists(spark, cleaned_path):
         return batch.select(*columns)
     replaced = _read_dated(spark, cleaned_path).join(batch.select(ROW_ID).distinct(), ROW_ID, "left_semi")
     return batch.select(*columns).union(replaced.select(*columns))
@@ -78,7 +68,7 @@ def merge_cleaned_readings(spark: SparkSession, batch_raw: DataFrame, cleaned_pa
     once; a date whose rows have all moved away is left empty.
     """
     batch = clean_readings(batch_raw)
-    if not _table_exists(spark, cleaned_path):
+    if not table_exists(spark, cleaned_path):
         write_parquet(batch, cleaned_path, partition_by=("date",), balance=True)
         return _dates(batch)
 

@@ -38,6 +38,17 @@ def overwrite_partitions(df: DataFrame, path: str, partition_by: tuple[str, ...]
     )
 
 
+def table_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a Parquet table with a schema lies at ``path``."""
+    try:
+        spark.read.parquet(path).schema
+    except Exception as err:
+        if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
+            return False
+        raise
+    return True
+
+
 def empty_partitions(spark: SparkSession, schema: T.StructType, path: str, partitions: list[dict]) -> None:
     """Leave the given partitions of ``path``, each a value per partition column in order, without rows."""
     for values in partitions:

@@ -48,6 +48,16 @@ def test_quarantine_reasons(spark):
     }
 
 
+def test_only_three_bare_tokens_are_numbers(spark):
+    payloads = {
+        " NaN ": "not_object", "-Infinity": "not_object", '{"a": +Infinity}': "malformed", '{"a": -NaN}': "malformed",
+        '{"a": INF}': "malformed", '{"a": -Infinity, "b": [NaN,NaN]}': None, '{"a": ", NaN,"}': None,
+    }
+    rows = spark.createDataFrame([(v,) for v in payloads], "value string")
+    got = rows.select("value", messages.quarantine_reason("value"), messages.is_json_object("value")).collect()
+    assert [tuple(r) for r in got] == [(v, reason, reason is None) for v, reason in payloads.items()]
+
+
 def test_encode_then_decode_gives_the_row_back(spark):
     raw = spark.read.parquet(os.path.join(tables_dir("odd"), "pump_readings.parquet"))
     encoded = messages.encode_messages(raw)

@@ -6,6 +6,7 @@ import pytest
 
 from machine_health import jobs
 from machine_health.operators import cleaning, daily, drift, failures, messages, profiling, validation
+from machine_health.plans import lake
 from machine_health.sources import readings
 from tests.compare import assert_same_rows
 from tests.conftest import duck
@@ -49,6 +50,7 @@ CASES = [
     (jobs.stream_daily_status_counts, messages.STREAM_DAILY_STATUS_COUNTS_SQL),
     (jobs.live_pump_status, messages.LIVE_PUMP_STATUS_SQL),
     (jobs.readings_validation, validation.READINGS_VALIDATION_SQL),
+    (jobs.lake_backfill, lake.MERGED_SOURCES_SQL),
     (jobs.daily_batch_refresh, daily.DAILY_STATUS_STATS_SQL),
     (jobs.summary_models_refresh, daily.DAILY_FAILURE_SUMMARY_SQL),
 ]
