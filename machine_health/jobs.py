@@ -18,7 +18,7 @@ from machine_health.plans.batch import BatchOutputs, register_summary_views, run
 from machine_health.sources.messages import publish_messages, read_message_log, read_message_stream
 from machine_health.sources.readings import read_readings
 from machine_health.streaming.alerts import StreamOutputs, run_until_caught_up, start_alert_stream
-from machine_health.streaming.archive import start_lake_archive
+from machine_health.streaming.archive import compact_archive, read_archive, start_lake_archive
 from machine_health.streaming.boards import read_board, start_board
 from machine_health.streaming.daily_counts import read_daily_counts, start_daily_counts
 from machine_health.workspace import new_run_folder
@@ -252,12 +252,13 @@ def failure_alert_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def stream_lake_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Stream the message log into the date-partitioned lake; return the lake's rows."""
+    """Stream the message log into the date-partitioned lake, compact it, and return its rows."""
     outputs = _stream_outputs(spark, "lake-archive")
     log = read_message_stream(spark, table_path(tables_dir, "pump_messages"))
     run_until_caught_up(start_lake_archive(log, outputs, trigger={"availableNow": True}))
-    schema = msg_ops.decode_readings(log).schema
-    return spark.read.schema(schema).parquet(outputs.sink)
+    compacted = f"{outputs.sink}_compacted"
+    compact_archive(spark, outputs.sink, compacted)
+    return read_archive(spark, outputs.sink, compacted)
 
 
 def stream_daily_status_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -273,7 +274,8 @@ def live_pump_status(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Keep a board of each pump's latest status from the message stream; return it with silent pumps."""
     root = new_run_folder(spark, "live-pump-status")
     statuses = msg_ops.latest_statuses(read_message_stream(spark, table_path(tables_dir, "pump_messages")))
-    run_until_caught_up([start_board(statuses, f"{root}/board", f"{root}/checkpoint", trigger={"availableNow": True})])
+    board = start_board(statuses, f"{root}/board", ("pump_id",), f"{root}/checkpoint", trigger={"availableNow": True})
+    run_until_caught_up([board])
     board = read_board(spark, f"{root}/board", statuses.schema, ("pump_id",))
     return msg_ops.with_registered_pumps(board, pumps(spark, tables_dir))
 

@@ -45,7 +45,7 @@ def start_daily_counts(
     log_stream: DataFrame, board_path: str, checkpoint: str, trigger: dict | None = None, name: str | None = None
 ) -> StreamingQuery:
     """Start the stateful query; each batch adds the statistics that it changed to the board."""
-    return start_board(stream_status_stats(log_stream), board_path, checkpoint, trigger, name)
+    return start_board(stream_status_stats(log_stream), board_path, ("date", STATUS), checkpoint, trigger, name)
 
 
 def read_daily_counts(spark: SparkSession, board_path: str) -> DataFrame:

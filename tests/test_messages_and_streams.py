@@ -11,7 +11,8 @@ from machine_health.operators import messages
 from machine_health.schema import ALERT_PREFIX, SENSORS
 from machine_health.sources.messages import read_message_stream
 from machine_health.streaming.alerts import StreamOutputs, run_until_caught_up, start_alert_stream
-from machine_health.streaming.archive import start_lake_archive
+from machine_health.streaming.archive import compact_archive, read_archive, start_lake_archive
+from machine_health.streaming.boards import read_board, start_board
 from machine_health.streaming.daily_counts import read_daily_counts, start_daily_counts
 from tests.conftest import tables_dir
 from tests.fixtures import message_log
@@ -120,3 +121,43 @@ def test_stream_counts_survive_restart(spark, scratch):
     got = {(str(r["date"]), r["machine_status"]): r["count"] for r in read_daily_counts(spark, result).collect()}
     assert sum(got.values()) == 11
     assert got[("2018-04-01", "BROKEN")] == 2 and got[("2018-03-01", "BROKEN")] == 1
+
+
+def _one_batch_per_message(spark, folder, first, last):
+    """The message log as a stream that takes in one message at a time."""
+    for i in range(first, last):
+        message_log(spark).where(F.col("msg_id") == i).coalesce(1).write.mode("append").parquet(folder)
+    return read_message_stream(spark, folder, max_files_per_trigger=1)
+
+
+def test_archive_is_compacted_while_the_stream_goes_on(spark, scratch):
+    outputs = StreamOutputs(sink=f"{scratch}/lake", checkpoint=f"{scratch}/ck/lake")
+    for first, last, valid in ((0, 6, 6), (6, 11, 11)):
+        log = _one_batch_per_message(spark, f"{scratch}/log", first, last)
+        run_until_caught_up(start_lake_archive(log, outputs, trigger={"availableNow": True}))
+        # Before and after compaction, and after one with nothing to do.
+        for _ in range(3):
+            rows = read_archive(spark, outputs.sink, f"{scratch}/compacted")
+            assert sorted(r.msg_id for r in rows.select("msg_id").collect()) == list(range(valid))
+            compact_archive(spark, outputs.sink, f"{scratch}/compacted")
+    small, few = len(spark.read.parquet(outputs.sink).inputFiles()), len(rows.inputFiles())
+    assert small == 11 and few <= 6
+    # A copy that was never recorded does not count.
+    rows.limit(2).withColumn("copy", F.lit("stopped")).write.mode("append").partitionBy("copy", "date").parquet(f"{scratch}/compacted/rows")
+    assert read_archive(spark, outputs.sink, f"{scratch}/compacted").count() == 11
+
+
+def test_board_is_read_from_its_newest_snapshot(spark, scratch):
+    board, schema = f"{scratch}/board", None
+    for first, last in ((0, 5), (5, 11)):
+        log = _one_batch_per_message(spark, f"{scratch}/log", first, last)
+        counts = messages.message_status_stats(log).groupBy("machine_status").count()
+        run_until_caught_up([start_board(counts, board, ("machine_status",), f"{scratch}/ck", {"availableNow": True}, period_batches=4)])
+        schema = counts.schema
+        expected = messages.message_status_stats(message_log(spark).where(F.col("msg_id") < last)).groupBy("machine_status").count()
+        got = read_board(spark, board, schema, ("machine_status",))
+        assert sorted(map(str, got.collect())) == sorted(map(str, expected.collect()))
+    # Eleven batches: the reader needs those of the third period only.
+    opened = got.inputFiles()
+    assert opened and all("period=2" in f for f in opened)
+    assert read_board(spark, f"{scratch}/none", schema, ("machine_status",)).count() == 0
