@@ -17,6 +17,7 @@ import os
 import re
 from collections import deque
 from collections.abc import Iterator
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -35,6 +36,8 @@ INSIDE_STEP = 64
 PLANNED_TOKENS = 1 << 20
 #: Words that a Python process remembers, as written and without case and punctuation.
 REMEMBERED_WORDS, REMEMBERED_CORES = 500_000, 1_000_000
+#: Words without case and punctuation that it keeps between tasks: the first it met, which are the common ones.
+KEPT_CORES = 300_000
 
 PIECES_SCHEMA = (
     "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, token_ids binary"
@@ -73,6 +76,12 @@ class WordTokenizer:
             cores.update((p, np.array(e.ids, "<u4").tobytes()) for p, e in zip(some, self.encode(some, add_special_tokens=False), strict=True))
         self.words.update((w, cores[a] + cores[b]) for w, (a, b) in parts.items())
 
+    def forget_words(self) -> None:
+        """Free the memory of what is quickly learnt again; other stages may run in this process next."""
+        self.words = {"": b""}
+        if len(self.cores) > KEPT_CORES:
+            self.cores = dict(islice(self.cores.items(), KEPT_CORES))
+
     def tokens(self, text: str) -> bytes:
         """Ids as little-endian unsigned 32-bit numbers."""
         words = text.replace("\n", " ").split(" ")
@@ -216,5 +225,6 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, text: str = "text") ->
                 if packer.end - packer.begin >= PLANNED_TOKENS:
                     yield from batch_of(packer.pack())
         yield from batch_of(packer.pack(last=True))
+        tokenizer.forget_words()
 
     return docs.select(F.col("doc_id").cast("long"), F.col(text)).mapInArrow(pack, PIECES_SCHEMA)
