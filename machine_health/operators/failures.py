@@ -21,6 +21,8 @@ from machine_health.functions.timestamps import READING_TIME_SQL, parse_reading_
 from machine_health.operators.daily import normalise_site
 from machine_health.operators.series import frames_around, index_series, number_series
 from machine_health.schema import BROKEN, NORMAL, PUMP_ID, RECOVERING, ROW_ID, SENSORS, STATUS, TIMESTAMP, sensor_columns
+from machine_health.workspace import written
+
 
 def _timed(raw: DataFrame) -> DataFrame:
     """The thin columns of the readings, with the parsed time as ``ts``."""
@@ -189,7 +191,7 @@ def sensor_failure_profile(raw: DataFrame, before: int = 30, after: int = 5) ->
     id, and the values are aggregated in long form, one group per sensor,
     with map-side partial aggregation.  Row ids must be unique.
     """
-    near_ids = _near_failure_ids(raw, before, after).withColumn("_near", F.lit(True))
+    near_ids = written(_near_failure_ids(raw, before, after), "near-failures").withColumn("_near", F.lit(True))
     sensors = sensor_columns(raw.columns)
     wide = raw.select(ROW_ID, parse_reading_time(TIMESTAMP).alias("ts"), STATUS, *sensors).join(
         near_ids, ROW_ID, "left"
@@ -217,7 +219,7 @@ def failure_sensor_traces(raw: DataFrame, before: int = 30, after: int = 5) -> D
     series and joined to the wide readings by row id (which must be unique);
     ``unpivot`` then turns each frame member into one row per sensor.
     """
-    frames = _frames(raw, before, after).select("failure_row_id", "row_offset", ROW_ID)
+    frames = written(_frames(raw, before, after).select("failure_row_id", "row_offset", ROW_ID), "failure-frames")
     sensors = sensor_columns(raw.columns)
     values = raw.select(ROW_ID, *sensors)
     joined = frames.join(values, ROW_ID)

@@ -15,7 +15,7 @@ from machine_health.functions.timestamps import READING_TIME_SQL, parse_reading_
 from machine_health.operators.messages import LAKE_READINGS_SQL
 from machine_health.schema import PUMP_ID, ROW_ID, SENSORS, STATUS, TIMESTAMP
 from machine_health.sources.tables import write_parquet
-from machine_health.workspace import new_run_folder
+from machine_health.workspace import written
 
 
 def choose_records(exported: DataFrame, streamed: DataFrame) -> DataFrame:
@@ -47,10 +47,7 @@ def merge_sources(raw: DataFrame, streamed: DataFrame, path: str) -> DataFrame:
     """
     spark = raw.sparkSession
     exported = raw.withColumn(TIMESTAMP, parse_reading_time(TIMESTAMP))
-    # Written first: the planner then knows how many records each join has to find.
-    choice = new_run_folder(spark, "chosen-records")
-    choose_records(exported, streamed).write.parquet(choice)
-    chosen = spark.read.parquet(choice)
+    chosen = written(choose_records(exported, streamed), "chosen-records")
     columns = [PUMP_ID, TIMESTAMP, *SENSORS, STATUS, "source"]
     merged = exported.join(chosen.where(F.col(ROW_ID).isNotNull()).drop("msg_id"), ROW_ID).select(*columns).union(
         streamed.join(chosen.where(F.col("msg_id").isNotNull()).drop(ROW_ID), "msg_id").select(*columns)

@@ -23,6 +23,17 @@ def new_run_folder(spark: SparkSession, label: str) -> str:
     return f"{checkpoint_root(spark)}/{label}-{uuid.uuid4().hex}"
 
 
+def written(df: DataFrame, label: str) -> DataFrame:
+    """``df`` written to a new run folder and read back.
+
+    Used for narrow tables that pick rows of a wide one: the planner then knows
+    their size, and sends a small one to all tasks instead of shuffling the wide rows.
+    """
+    folder = new_run_folder(df.sparkSession, label)
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
+
+
 def reliable_checkpoint(df: DataFrame) -> DataFrame:
     """Materialise ``df`` in the shared checkpoint folder and cut its lineage.
 
