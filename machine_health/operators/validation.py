@@ -10,6 +10,7 @@ from machine_health.functions.timestamps import READING_TIME_SQL, parse_reading_
 from machine_health.operators.profiling import content_hashes
 from machine_health.schema import BROKEN, NORMAL, RECOVERING, ROW_ID, SENSORS, STATUS, TIMESTAMP
 from machine_health.sources.tables import write_parquet
+from machine_health.workspace import written
 
 
 def check_readings(raw: DataFrame) -> DataFrame:
@@ -31,7 +32,9 @@ def check_readings(raw: DataFrame) -> DataFrame:
         F.when(~F.coalesce(known, F.lit(False)), "status"),
         F.when(F.col(ROW_ID) > F.col("_first"), "repeat"),
     )
-    checked = hashed.join(groups.where("_copies > 1"), list(hashes), "left")
+    # Written once, as both tables of a split need them.
+    repeated = written(groups.where("_copies > 1"), "repeated-readings")
+    checked = hashed.join(repeated, list(hashes), "left")
     return checked.select(*raw.columns, F.array_compact(reasons).alias("reasons"))
 
 
