@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from machine_health.operators import cleaning, daily, drift, failures, health, models, profiling, validation
+from machine_health.operators import cleaning, correlation, daily, drift, failures, health, models, profiling, survival, validation
 from machine_health.operators import messages as msg_ops
 from machine_health.plans import exploration, lake
 from machine_health.plans.batch import BatchOutputs, register_summary_views, run_daily_batch
@@ -21,7 +21,7 @@ from machine_health.streaming.alerts import StreamOutputs, run_until_caught_up,
 from machine_health.streaming.archive import compact_archive, read_archive, start_lake_archive
 from machine_health.streaming.boards import read_board, start_board
 from machine_health.streaming.daily_counts import read_daily_counts, start_daily_counts
-from machine_health.workspace import new_run_folder
+from machine_health.workspace import new_run_folder, written
 
 
 def table_path(tables_dir: str, name: str) -> str:
@@ -200,6 +200,16 @@ def pump_health_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
     return health.pump_health_daily(readings(spark, tables_dir))
 
 
+def pump_survival(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Chance of each pump model to run longer than a given time without failure."""
+    return survival.pump_survival(readings(spark, tables_dir), pumps(spark, tables_dir))
+
+
+def sensor_correlations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Correlation of every pair of sensors in normal operation, levels of pumps taken out."""
+    return correlation.sensor_correlations(readings(spark, tables_dir))
+
+
 # Messages and streaming ----------------------------------------------------------
 
 
@@ -228,7 +238,7 @@ def message_retry_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def message_publish(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every reading encoded as one JSON message and published to a text folder."""
-    encoded = msg_ops.encode_messages(readings(spark, tables_dir))
+    encoded = written(msg_ops.encode_messages(readings(spark, tables_dir)), "encoded-messages")
     publish_messages(encoded, new_run_folder(spark, "published-messages"), fmt="text")
     return encoded
 

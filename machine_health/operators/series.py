@@ -217,3 +217,25 @@ def frames_around(
         "_anchor",
     ).select(key, f"anchor_{anchor_id}", "row_offset", (F.col("_anchor") + F.col("row_offset")).alias("gidx"))
     return targets.join(series, [key, "gidx"])
+
+
+def running_totals(rows: DataFrame, value: str, order: str, key: str) -> DataFrame:
+    """Add ``before``, the sum of ``value`` over a key's rows ordered before this one, and ``total``, over all of them.
+
+    NULL is a key like any other; rows without an ``order`` value are left out.
+    Each task sums a block of rows, and the sums of the blocks are carried over.
+    """
+    blocks = _blocks(rows, key, (order,), rows.columns)
+    earlier = (Window.unboundedPreceding, -1)
+    of_key = Window.partitionBy("_key")
+    sums = blocks.groupBy(F.col(key).alias("_key"), F.col("_block").alias("_place")).agg(F.sum(value).alias("_sum"))
+    sums = sums.select(
+        "_key",
+        "_place",
+        F.coalesce(F.sum("_sum").over(of_key.orderBy("_place").rowsBetween(*earlier)), F.lit(0)).alias("_carried"),
+        F.sum("_sum").over(of_key).alias("total"),
+    )
+    in_block = Window.partitionBy(key, "_block").orderBy("_seq").rowsBetween(*earlier)
+    local = blocks.withColumn("_local", F.coalesce(F.sum(value).over(in_block), F.lit(0)))
+    same_block = (F.col("_block") == F.col("_place")) & F.col(key).eqNullSafe(F.col("_key"))
+    return local.join(sums, same_block).select(*rows.columns, (F.col("_carried") + F.col("_local")).alias("before"), "total")

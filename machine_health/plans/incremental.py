@@ -7,6 +7,12 @@ statistics are then recomputed for the (date, status) groups that the batch
 touches, and only the partitions of those groups are replaced -- the result
 always equals a full refresh.
 
+``<cleaned_path>_blocks`` lists which blocks of ``ROW_ID_BLOCK`` row ids each date
+has held.  A merge looks for the rows it replaces only in dates that share a
+block with the batch, so its cost follows the batch and not the table.  Blocks
+are listed before their rows are written and never taken back: after a stopped
+merge, the list names at most too many dates.
+
 New cleaned partitions are staged in a fresh folder first: the staged copy
 cuts the lineage, so the final overwrite never reads the partitions it is
 replacing.  The statistics are read from the cleaned table and written to
@@ -24,7 +30,10 @@ from machine_health.operators.cleaning import clean_readings
 from machine_health.operators.daily import daily_status_stats
 from machine_health.schema import ROW_ID, STATUS
 from machine_health.sources.tables import empty_partitions, overwrite_partitions, table_exists, write_parquet
-from machine_health.workspace import new_run_folder
+from machine_health.workspace import new_run_folder, written
+
+# Row ids are line numbers of the exports, so neighbours mostly fall on the same date.
+ROW_ID_BLOCK = 4096
 
 # The statistics are partitioned by these: ``status_key`` stands for the exact status text.
 STATS_PARTITIONS = ("date", "status_key")
@@ -49,12 +58,25 @@ def _dates(df: DataFrame) -> list[datetime.date | None]:
     return [r["date"] for r in df.select("date").distinct().collect()]
 
 
+def _row_id_blocks(rows: DataFrame) -> DataFrame:
+    return rows.select("date", F.floor(F.col(ROW_ID) / ROW_ID_BLOCK).alias("block")).distinct()
+
+
+def _same_block_dates(spark: SparkSession, batch: DataFrame, cleaned_path: str) -> list[datetime.date | None]:
+    """Dates of the cleaned table that can hold row ids of the batch."""
+    blocks = f"{cleaned_path}_blocks"
+    if not table_exists(spark, blocks):
+        _row_id_blocks(_read_dated(spark, cleaned_path)).write.parquet(blocks)
+    return _dates(spark.read.parquet(blocks).join(_row_id_blocks(batch).select("block"), "block", "left_semi"))
+
+
 def _touched_rows(spark: SparkSession, batch: DataFrame, cleaned_path: str) -> DataFrame:
-    """Date and status of the batch's rows and of the rows they replace."""
+    """Date and status of the batch's cleaned rows and of the rows they replace."""
     columns = ("date", STATUS)
     if not table_exists(spark, cleaned_path):
         return batch.select(*columns)
-    replaced = _read_dated(spark, cleaned_path).join(batch.select(ROW_ID).distinct(), ROW_ID, "left_semi")
+    candidates = _on_dates(_read_dated(spark, cleaned_path), _same_block_dates(spark, batch, cleaned_path))
+    replaced = candidates.join(batch.select(ROW_ID), ROW_ID, "left_semi")
     return batch.select(*columns).union(replaced.select(*columns))
 
 
@@ -67,13 +89,18 @@ def merge_cleaned_readings(spark: SparkSession, batch_raw: DataFrame, cleaned_pa
     batch plus the batch's rows for that date, so every ``row_id`` appears
     once; a date whose rows have all moved away is left empty.
     """
-    batch = clean_readings(batch_raw)
-    if not table_exists(spark, cleaned_path):
-        write_parquet(batch, cleaned_path, partition_by=("date",), balance=True)
-        return _dates(batch)
+    batch = written(clean_readings(batch_raw), "cleaned-batch")
+    return _merge(spark, batch, _dates(_touched_rows(spark, batch, cleaned_path)), cleaned_path)
+
 
-    dates = _dates(_touched_rows(spark, batch, cleaned_path))
-    kept = _on_dates(_read_dated(spark, cleaned_path), dates).join(batch.select(ROW_ID).distinct(), ROW_ID, "left_anti")
+def _merge(spark: SparkSession, batch: DataFrame, dates: list[datetime.date | None], cleaned_path: str) -> list:
+    """Put a cleaned batch into the cleaned table, whose rows it replaces lie on ``dates``."""
+    exists = table_exists(spark, cleaned_path)
+    _row_id_blocks(batch).write.mode("append").parquet(f"{cleaned_path}_blocks")
+    if not exists:
+        write_parquet(batch, cleaned_path, partition_by=("date",), balance=True)
+        return dates
+    kept = _on_dates(_read_dated(spark, cleaned_path), dates).join(batch.select(ROW_ID), ROW_ID, "left_anti")
     merged = kept.unionByName(batch)
     staging = new_run_folder(spark, "cleaned-merge")
     write_parquet(merged, staging, partition_by=("date",), balance=True)
@@ -111,10 +138,10 @@ def upsert_daily_stats(spark: SparkSession, batch_raw: DataFrame, cleaned_path:
     every row already merged and writes the same statistics again.
     """
     pending = f"{stats_path}_pending"
-    touched = _touched_rows(spark, clean_readings(batch_raw), cleaned_path)
-    groups = touched.select("date", _status_key().alias("status_key")).distinct()
-    groups.write.mode("append").parquet(pending)
-    merge_cleaned_readings(spark, batch_raw, cleaned_path)
+    batch = written(clean_readings(batch_raw), "cleaned-batch")
+    touched = written(_touched_rows(spark, batch, cleaned_path).distinct(), "touched-groups")
+    touched.select("date", _status_key().alias("status_key")).write.mode("append").parquet(pending)
+    _merge(spark, batch, _dates(touched), cleaned_path)
 
     groups = spark.read.parquet(pending).distinct()
     stats = _partitioned_stats(_on_dates(_read_dated(spark, cleaned_path), _dates(groups)))

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
-from concurrent.futures import ThreadPoolExecutor
+import csv
+from collections.abc import Iterator
 from urllib.parse import unquote
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -42,28 +44,47 @@ def read_readings_csv(
     ``pump_id``; columns outside ``schema`` are ignored.  Empty cells are NULL,
     ``NaN`` stays NaN, and status text is kept untrimmed.
     """
-    files = [unquote(f) for f in spark.read.text(path).inputFiles()]
-    # Only the first line of each file is read here.
-    with ThreadPoolExecutor(max_workers=16) as pool:
-        headers = pool.map(lambda f: tuple(spark.read.option("header", True).csv(f).columns), files)
-    layouts: dict[tuple[str, ...], list[str]] = {}
-    for file, header in zip(files, headers):
-        if header:
-            layouts.setdefault(header, []).append(file)
     readings = spark.createDataFrame([], schema)
-    for header, members in layouts.items():
-        readings = readings.unionByName(_read_layout(spark, members, header, schema, pump_id))
+    for header, files in _files_by_header(spark, path).items():
+        readings = readings.unionByName(_read_layout(spark, files, header, schema, pump_id))
     if parse_time:
         readings = readings.withColumn(TIMESTAMP, parse_reading_time(TIMESTAMP))
     return readings
 
 
+def _first_line(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The first line of a file that isn't blank; the rest of the file is left unread."""
+    for batch in batches:
+        for i, line in enumerate(batch.column("value").to_pylist()):
+            if line.strip():
+                yield batch.slice(i, 1)
+                return
+
+
+def _files_by_header(spark: SparkSession, path: str) -> dict[tuple[str, ...], list[str]]:
+    """Files with the same header, under its column names; empty files are left out.
+
+    One job reads all headers, with a task for each file that stops after the
+    first line.  Its own session keeps these scan settings from other reads.
+    """
+    session = spark.newSession()
+    whole_file = str(1 << 50)
+    session.conf.set("spark.sql.files.maxPartitionBytes", whole_file)
+    session.conf.set("spark.sql.files.openCostInBytes", whole_file)
+    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "16")
+    lines = session.read.text(path).select("value", F.col("_metadata.file_path").alias("file"))
+    files: dict[tuple[str, ...], list[str]] = {}
+    for line, file in lines.mapInArrow(_first_line, "value string, file string").collect():
+        header = next(csv.reader([line.removeprefix("\ufeff")]))
+        files.setdefault(tuple(header), []).append(unquote(file))
+    return files
+
+
 def _read_layout(
     spark: SparkSession, files: list[str], header: tuple[str, ...], schema: T.StructType, pump_id: int
 ) -> DataFrame:
     """The readings of CSV files that share one header."""
-    # Spark names an unnamed column after its position.
-    index = next((i for i, name in enumerate(header) if name in (f"_c{i}", ROW_ID)), None)
+    index = next((i for i, name in enumerate(header) if name.strip() in ("", ROW_ID)), None)
     if index is None:
         raise ValueError(f"no unnamed index column in the header of {files[0]}")
     types = {f.name: f.dataType for f in schema.fields}
@@ -71,7 +92,7 @@ def _read_layout(
     for i, name in enumerate(header):
         if i == index:
             cells.add(ROW_ID, types[ROW_ID])
-        elif name in types and name != ROW_ID:
+        elif name in types and name != ROW_ID and name not in cells.names:
             cells.add(name, types[name])
         else:
             cells.add(f"_ignored_{i}", T.StringType())

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from machine_health import jobs
-from machine_health.operators import cleaning, daily, drift, failures, messages, profiling, validation
+from machine_health.operators import cleaning, correlation, daily, drift, failures, messages, profiling, survival, validation
 from machine_health.plans import lake
 from machine_health.sources import readings
 from tests.compare import assert_same_rows
@@ -43,6 +43,8 @@ CASES = [
     (jobs.alert_latency, messages.ALERT_LATENCY_SQL),
     (jobs.sensor_drift_daily, drift.SENSOR_DRIFT_DAILY_SQL),
     (jobs.sensor_dropouts, failures.SENSOR_DROPOUTS_SQL),
+    (jobs.pump_survival, survival.PUMP_SURVIVAL_SQL),
+    (jobs.sensor_correlations, correlation.SENSOR_CORRELATIONS_SQL),
     (jobs.decode_messages, messages.DECODE_MESSAGES_SQL),
     (jobs.message_quarantine, messages.MESSAGE_QUARANTINE_SQL),
     (jobs.failure_alert_stream, messages.FAILURE_ALERTS_SQL),

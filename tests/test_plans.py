@@ -61,8 +61,9 @@ def test_merges_equal_full_refresh_and_are_idempotent(spark, scratch):
     cleaned, stats = f"{scratch}/cleaned", f"{scratch}/stats"
     incremental.build_daily_stats(spark, first, cleaned, stats)
     incremental.upsert_daily_stats(spark, second, cleaned, stats)
-    after_once = _files(stats)
+    once = spark.read.parquet(stats).toPandas()
     incremental.upsert_daily_stats(spark, second, cleaned, stats)
+    assert_same_rows(spark.read.parquet(stats).toPandas(), once)
     full = daily_status_stats(raw)
     cols = full.columns
     assert_same_rows(spark.read.parquet(stats).select(*cols).toPandas(), full.toPandas())
@@ -70,7 +71,6 @@ def test_merges_equal_full_refresh_and_are_idempotent(spark, scratch):
     got_clean = spark.read.parquet(cleaned).select(*expected_clean.columns)
     assert got_clean.count() == raw.count()
     assert_same_rows(got_clean.toPandas(), expected_clean.toPandas())
-    assert set(_files(stats)) != set() and len(after_once) > 0
 
 
 def test_merge_rewrites_only_touched_dates(spark, scratch):
@@ -158,6 +158,36 @@ def test_csv_files_with_other_columns_keep_every_row(spark, scratch):
     assert got[1].pump_id == 5 and got[1].sensor_00 != got[1].sensor_00 and got[1].machine_status == " BROKEN"
 
 
+def test_csv_headers_are_read_by_one_job(spark, scratch):
+    schema = spark.createDataFrame([], "row_id bigint, timestamp string, sensor_00 double").schema
+    jobs = []
+    for files in (40, 60):
+        for i in range(files):
+            _write_csv(f"{scratch}/{files}/{i}.csv", ["", "timestamp", "sensor_00"], [[i, "x", 0.5]] * 30)
+        open(f"{scratch}/{files}/empty.csv", "w").close()
+        spark.sparkContext.setJobGroup(f"headers-{files}", "headers")
+        readings = read_readings_csv(spark, f"{scratch}/{files}", schema=schema, parse_time=False)
+        jobs.append(len(spark.sparkContext.statusTracker().getJobIdsForGroup(f"headers-{files}")))
+        assert readings.count() == 30 * files
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert jobs[0] == jobs[1]
+
+
+def test_merge_reads_only_dates_that_can_hold_its_rows(spark, scratch):
+    cleaned = f"{scratch}/cleaned"
+    rows = [(day * 100_000 + i, 1, f"2018-04-{day:02d} 00:{i:02d}:00", 1.0, "NORMAL") for day in range(1, 10) for i in range(5)]
+    rows.append((100_007, 1, "2018-04-08 12:00:00", 1.0, "NORMAL"))  # a late row, far from its neighbours
+    raw = spark.createDataFrame(rows, "row_id bigint, pump_id bigint, timestamp string, sensor_00 double, machine_status string")
+    incremental.merge_cleaned_readings(spark, raw, cleaned)
+    batch = clean_readings(raw.where("row_id = 100001").withColumn("timestamp", F.lit("2018-04-20 00:00:00")))
+    assert {d.day for d in incremental._same_block_dates(spark, batch, cleaned)} == {1, 8}
+    moved = incremental.merge_cleaned_readings(spark, raw.where("row_id = 100001").withColumn("timestamp", F.lit("2018-04-20 00:00:00")), cleaned)
+    assert {d.day for d in moved} == {1, 20}
+    again = incremental.merge_cleaned_readings(spark, raw.where("row_id = 100001"), cleaned)
+    assert {d.day for d in again} == {1, 20}
+    assert spark.read.parquet(cleaned).count() == len(rows)
+
+
 def test_csv_file_without_an_index_column_is_named(spark, scratch):
     _write_csv(f"{scratch}/csv/noindex.csv", ["pump_id", "timestamp", "machine_status"], [[1, "2018-04-01 00:00:00", "NORMAL"]])
     with pytest.raises(ValueError, match="noindex.csv"):
