@@ -10,7 +10,7 @@ which Spark aggregates before it shuffles them.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
@@ -24,16 +24,6 @@ from machine_health.workspace import reliable_checkpoint
 _PAIR_SUMS = "sensor_a string, sensor_b string, n long, ab double, aa double, bb double, a_varies boolean, b_varies boolean"
 
 
-def _pair_sums(sensors: Sequence[str], n, products, squares, varies) -> pd.DataFrame:
-    """Upper triangles of matrices as rows; entry (i, j) of ``squares`` and ``varies`` is about i where j is present."""
-    a, b = np.triu_indices(len(sensors), 1)
-    names = np.array(sensors, object)
-    return pd.DataFrame({
-        "sensor_a": names[a], "sensor_b": names[b], "n": n[a, b].astype(np.int64), "ab": products[a, b],
-        "aa": squares[a, b], "bb": squares[b, a], "a_varies": varies[a, b], "b_varies": varies[b, a],
-    })
-
-
 def sensor_correlations(raw: DataFrame) -> DataFrame:
     """Pearson correlation of every pair of live sensors over the ``NORMAL`` readings.
 
@@ -43,6 +33,16 @@ def sensor_correlations(raw: DataFrame) -> DataFrame:
     """
     sensors = sorted(set(sensor_columns(raw.columns)) - set(DEAD_SENSORS))
     size = (len(sensors), len(sensors))
+
+    def pair_sums(n, products, squares, varies) -> pd.DataFrame:
+        """Upper triangles of matrices as rows; entry (i, j) of ``squares`` and ``varies`` is about i where j is present."""
+        a, b = np.triu_indices(len(sensors), 1)
+        names = np.array(sensors, object)
+        return pd.DataFrame({
+            "sensor_a": names[a], "sensor_b": names[b], "n": n[a, b].astype(np.int64), "ab": products[a, b],
+            "aa": squares[a, b], "bb": squares[b, a], "a_varies": varies[a, b], "b_varies": varies[b, a],
+        })
+
     # NaN is above infinity in Spark's order, so one test finds both.
     finite = [F.when(F.abs(s) < F.lit(float("inf")), F.col(s)).alias(s) for s in sensors]
     normal = raw.where(is_exactly(NORMAL)).select(PUMP_ID, *finite)
@@ -65,7 +65,7 @@ def sensor_correlations(raw: DataFrame) -> DataFrame:
             values = np.where(there, values - centre, 0.0)
             ab += values.T @ values
             aa += (values**2).T @ there.astype(float)
-        yield _pair_sums(sensors, np.zeros(size), ab, aa, np.zeros(size, bool))
+        yield pair_sums(np.zeros(size), ab, aa, np.zeros(size, bool))
 
     def pump_means(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         """Readings of each pair, and what the means of the pumps take off its sums; a pump's rows come together."""
@@ -95,10 +95,10 @@ def sensor_correlations(raw: DataFrame) -> DataFrame:
                     sums[2][:, j] = np.minimum(sums[2][:, j], np.where(both, of["min"], np.inf).min(0))
                     sums[3][:, j] = np.maximum(sums[3][:, j], np.where(both, of["max"], -np.inf).max(0))
         close()
-        yield _pair_sums(sensors, *totals)
+        yield pair_sums(*totals)
 
     by_pump = by_presence.repartition(PUMP_ID).sortWithinPartitions(PUMP_ID)
-    nothing = _pair_sums(sensors, np.zeros(size), np.zeros(size), np.zeros(size), np.zeros(size, bool))
+    nothing = pair_sums(np.zeros(size), np.zeros(size), np.zeros(size), np.zeros(size, bool))
     parts = (
         normal.select(*sensors).mapInPandas(products, _PAIR_SUMS)
         .union(by_pump.mapInPandas(pump_means, _PAIR_SUMS))

@@ -52,21 +52,21 @@ def read_readings_csv(
     return readings
 
 
-def _first_line(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The first line of a file that isn't blank; the rest of the file is left unread."""
-    for batch in batches:
-        for i, line in enumerate(batch.column("value").to_pylist()):
-            if line.strip():
-                yield batch.slice(i, 1)
-                return
-
-
 def _files_by_header(spark: SparkSession, path: str) -> dict[tuple[str, ...], list[str]]:
     """Files with the same header, under its column names; empty files are left out.
 
     One job reads all headers, with a task for each file that stops after the
     first line.  Its own session keeps these scan settings from other reads.
     """
+
+    # Defined here, so that executors need no copy of this library.
+    def first_line(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for i, line in enumerate(batch.column("value").to_pylist()):
+                if line.strip():
+                    yield batch.slice(i, 1)
+                    return
+
     session = spark.newSession()
     whole_file = str(1 << 50)
     session.conf.set("spark.sql.files.maxPartitionBytes", whole_file)
@@ -74,7 +74,7 @@ def _files_by_header(spark: SparkSession, path: str) -> dict[tuple[str, ...], li
     session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "16")
     lines = session.read.text(path).select("value", F.col("_metadata.file_path").alias("file"))
     files: dict[tuple[str, ...], list[str]] = {}
-    for line, file in lines.mapInArrow(_first_line, "value string, file string").collect():
+    for line, file in lines.mapInArrow(first_line, "value string, file string").collect():
         header = next(csv.reader([line.removeprefix("\ufeff")]))
         files.setdefault(tuple(header), []).append(unquote(file))
     return files
