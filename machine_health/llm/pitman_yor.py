@@ -8,9 +8,12 @@ one unknown word.  The first customer of each table also sits in the parent.
 A word's probability is what its restaurant predicts from customers and tables,
 topped up by the parent.
 
-How many tables the customers of a word take depends only on their number and
-on the chance of opening one.  Seatings are therefore sampled by Gibbs for a
-grid of such cases, and the averaged tables are used for all words.
+Who sits where is not known, so seatings are sampled by Gibbs.  A sweep seats
+the customers of every pair of context and word anew, given how all others sit,
+then those of the parent.  Prediction needs only the number of tables of each
+pair, so that is what is drawn.  All customers of a word are in one task; the
+totals of the restaurants are summed over all tasks between rounds of sweeps.
+A word's probability is the mean of what several seatings predict.
 
 Frequent words are at most ``HEADS``, so their counts go to every task and are
 scored where the text is read.  Tokens of other words are packed into compact
@@ -36,8 +39,10 @@ HEADS, ENDINGS = 1024, 255
 #: Discount and strength of the context restaurants and of their parent.
 DISCOUNT, STRENGTH = 0.7, 2.0
 ROOT_DISCOUNT, ROOT_STRENGTH = 0.5, 1.0
-#: Times that tables are seated anew with the totals of the time before.
-SWEEPS = 2
+#: Rounds of sweeps, each with the totals of the round before.
+ROUNDS = 3
+#: Sweeps before a seating is used, and seatings whose predictions are averaged.
+BURN_IN, SAMPLES = 4, 6
 #: Tokens dealt to a bucket, and gathered by a task before they are packed.
 BUCKET_TOKENS, PACKED_TOKENS = 4_000_000, 3_000_000
 
@@ -47,57 +52,54 @@ _NAMES = [c.split()[0] for c in _PACKED.split(", ")]
 
 
 class Seating:
-    """Average tables that customers of one word take, sampled by Gibbs."""
-
-    CUSTOMERS = np.array([1, 2, 3, 4, 6, 8, 12, 16, 32, 64, 128, 256])
-    LOG_OPENING = np.arange(-14.0, 9.0)
-
-    def __init__(self, discount: float, chains: int = 12, sweeps: int = 12, burn_in: int = 4):
-        """Each sweep takes every customer from the table and seats it again.
+    """Draws how many tables the customers of a word take, given how all others sit.
+
+    Customers sit at ``t`` tables with a chance in proportion to the weights of
+    opening them times the ways to fill them, a generalised Stirling number.
+    For up to ``EXACT`` customers these numbers are tabled.  Of the tables of
+    ``n`` more customers, each was open among the first ``EXACT`` with chance
+    ``(EXACT / n) ** discount``, and the later ones are Poisson distributed.
+    That holds closely while tables are far fewer than customers.
+    """
 
-        It opens a table in proportion to the opening weight, and joins another
-        customer's table in proportion to that table's customers less the discount.
+    EXACT = 128
+    #: Chances worked out at once, which bounds memory.
+    CELLS = 1 << 19
+    #: With a greater weight nearly all sit alone; the bound keeps products finite.
+    MOST_OPENING = 1e4
+
+    def __init__(self, discount: float):
+        self.discount = discount
+        ways = np.zeros((self.EXACT + 1, self.EXACT + 2))
+        ways[1, 1] = 1
+        tables = np.arange(1, self.EXACT + 2)
+        for n in range(1, self.EXACT):
+            # Only ratios within a row count, so rows are scaled to stay finite.
+            ways[n + 1, 1:] = (ways[n, :-1] + np.maximum(n - discount * tables, 0) * ways[n, 1:]) / n
+        #: How much more ways there are to fill one table more.
+        self.ratio = ways[:, 1:] / np.where(ways[:, :-1] > 0, ways[:, :-1], 1)
+
+    def __call__(self, rng: np.random.Generator, customers: np.ndarray, before: np.ndarray, opening: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> np.ndarray:
+        """Tables for each number of customers.
+
+        ``opening`` gives the weight of one more table for places in
+        ``customers`` that have some tables; ``before`` are those of the last draw.
         """
-        rng = np.random.default_rng(17)
-        customers, opening, _ = (x.ravel() for x in np.meshgrid(self.CUSTOMERS, np.exp(self.LOG_OPENING), np.arange(chains), indexing="ij"))
-        most = int(customers.max())
-        table = np.zeros((len(customers), most), np.int64)
-        size = np.zeros((len(customers), most), np.int64)
-        size[:, 0] = customers
-        total = np.zeros(len(customers))
-        for sweep in range(sweeps):
-            for i in range(most):
-                lane = np.flatnonzero(customers > max(i, 1))
-                size[lane, table[lane, i]] -= 1
-                while len(lane):
-                    others = customers[lane] - 1
-                    opens = rng.random(len(lane)) * (others + opening[lane]) >= others
-                    new = lane[opens]
-                    table[new, i] = np.argmin(size[new], axis=1)
-                    size[new, table[new, i]] = 1
-                    lane, others = lane[~opens], others[~opens]
-                    j = (rng.random(len(lane)) * others).astype(np.int64)
-                    joined = table[lane, j + (j >= i)]
-                    sits = rng.random(len(lane)) * size[lane, joined] < size[lane, joined] - discount
-                    table[lane[sits], i] = joined[sits]
-                    size[lane[sits], joined[sits]] += 1
-                    lane = lane[~sits]
-            if sweep >= burn_in:
-                total += (size > 0).sum(1)
-        self.tables = (total / (sweeps - burn_in)).reshape(len(self.CUSTOMERS), len(self.LOG_OPENING), chains).mean(2)
-        self.tables[0] = 1
-
-    def __call__(self, customers: np.ndarray, opening: np.ndarray) -> np.ndarray:
-        """Tables for numbers of customers, interpolated in both logarithms; none for none."""
-        c = np.interp(np.log(np.maximum(customers, 1)), np.log(self.CUSTOMERS), np.arange(len(self.CUSTOMERS)))
-        a = np.clip(np.log(np.maximum(opening, 1e-9)) - self.LOG_OPENING[0], 0, len(self.LOG_OPENING) - 1.001)
-        i, j = np.minimum(c.astype(int), len(self.CUSTOMERS) - 2), a.astype(int)
-        c, a = c - i, a - j
-        t = self.tables
-        out = (1 - c) * ((1 - a) * t[i, j] + a * t[i, j + 1]) + c * ((1 - a) * t[i + 1, j] + a * t[i + 1, j + 1])
-        # Beyond the grid, tables open at the rate opening / customers.
-        out += opening * np.log(np.maximum(customers / self.CUSTOMERS[-1], 1))
-        return np.where(customers > 0, np.clip(out, 1, np.maximum(customers, 1)), 0)
+        tables = np.minimum(customers, 1).astype(float)
+        known = np.minimum(customers, self.EXACT).astype(np.int16)
+        several = np.flatnonzero(known > 1)
+        several = several[np.argsort(known[several], kind="stable")]
+        for alike in np.split(several, np.flatnonzero(np.diff(known[several])) + 1):
+            n = int(known[alike[0]]) if len(alike) else 0
+            for at in np.array_split(alike, 1 + len(alike) * n // self.CELLS) if n else ():
+                early = (self.EXACT / np.maximum(customers[at], self.EXACT)) ** self.discount
+                chance = np.ones((len(at), n))
+                chance[:, 1:] = np.minimum(opening(at[:, None], np.arange(1, n)) * early[:, None], self.MOST_OPENING) * self.ratio[n, 1:n]
+                chance = np.cumsum(np.cumprod(chance, 1), 1)
+                tables[at] += (chance < rng.random((len(at), 1)) * chance[:, -1:]).sum(1)
+                if n == self.EXACT:
+                    tables[at] += rng.poisson(opening(at, before[at]) * (1 - early) / self.discount)
+        return np.minimum(tables, customers)
 
 
 @dataclass(frozen=True)
@@ -229,6 +231,10 @@ class Bucket:
         self.word, self.context = pairs // CONTEXTS, pairs % CONTEXTS
         self.count = np.bincount(self.pair, learned, minlength=len(pairs))
         self.word_count = np.bincount(self.word, self.count, minlength=len(self.words))
+        self.number = int(rows["bucket"].iloc[0])
+
+    def restaurants(self, vocabulary: Vocabulary) -> Restaurants:
+        return Restaurants(self.word, self.context, self.count, len(self.words), vocabulary, seed=self.number)
 
 
 def _each_bucket(work: Callable[[pd.DataFrame], pd.DataFrame]) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
@@ -242,26 +248,62 @@ def _each_bucket(work: Callable[[pd.DataFrame], pd.DataFrame]) -> Callable[[Iter
     return run
 
 
-def seat(word: np.ndarray, context: np.ndarray, count: np.ndarray, n: int, totals: Totals | None, vocabulary: Vocabulary, seatings: tuple[Seating, Seating]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Tables of each pair, and customers and tables of each of ``n`` words in the parent restaurant.
+@dataclass
+class Seats:
+    """Tables of each pair of context and word, and customers and tables of each word in the parent restaurant."""
 
-    Without totals every word that a context has seen takes one table.
-    """
-    tables = np.minimum(count, 1)
-    customers = np.bincount(word, tables, minlength=n)
-    if totals is None:
-        return tables, customers, np.minimum(customers, 1)
-    opening = STRENGTH + DISCOUNT * totals.tables[context]
-    for _ in range(2):
-        root_tables = seatings[1](customers, (ROOT_STRENGTH + ROOT_DISCOUNT * totals.root_tables) / np.full(n, vocabulary.words + 1.0))
-        tables = seatings[0](count, opening * totals.root(customers, root_tables, vocabulary.words)[word])
-        customers = np.bincount(word, tables, minlength=n)
-    return tables, customers, root_tables
-
-
-def _log_probability(context: np.ndarray, count: np.ndarray, tables: np.ndarray, root: np.ndarray, totals: Totals) -> np.ndarray:
+    tables: np.ndarray
+    customers: np.ndarray
+    root_tables: np.ndarray
+
+
+class Restaurants:
+    """The training customers of some words, all contexts included."""
+
+    def __init__(self, word: np.ndarray, context: np.ndarray, count: np.ndarray, words: int, vocabulary: Vocabulary, seed: int):
+        self.word, self.context, self.count = word, context, count
+        self.words, self.vocabulary = words, vocabulary
+        self.rng = np.random.default_rng(seed)
+        self.seating, self.root_seating = Seating(DISCOUNT), Seating(ROOT_DISCOUNT)
+        tables = np.minimum(count, 1)
+        customers = np.bincount(word, tables, minlength=words)
+        #: At first every word that a context has seen takes one table.
+        self.seats = Seats(tables, customers, np.minimum(customers, 1))
+
+    def sweep(self, totals: Totals) -> None:
+        """Seat all customers anew, given the totals of the restaurants."""
+        old = self.seats
+        others = old.customers[self.word] - old.tables
+        weight = STRENGTH + DISCOUNT * totals.tables[self.context]
+
+        def opening(at: np.ndarray, own: np.ndarray) -> np.ndarray:
+            customers = others[at] + own
+            return weight[at] * totals.root(customers, np.minimum(old.root_tables[self.word[at]], customers), self.vocabulary.words)
+
+        tables = self.seating(self.rng, self.count, old.tables, opening)
+        customers = np.bincount(self.word, tables, minlength=self.words)
+        uniform = (ROOT_STRENGTH + ROOT_DISCOUNT * totals.root_tables) / (self.vocabulary.words + 1)
+        root_tables = self.root_seating(self.rng, customers, old.root_tables, lambda at, own: np.full(np.broadcast_shapes(at.shape, own.shape), uniform))
+        self.seats = Seats(tables, customers, root_tables)
+
+    def settle(self, totals: Totals | None) -> Seats:
+        """The seats after a round of sweeps; the first ones without totals."""
+        for _ in range(BURN_IN if totals else 0):
+            self.sweep(totals)
+        return self.seats
+
+    def samples(self, totals: Totals) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Probabilities of words in the parent and of pairs in their contexts, for each of several seatings."""
+        self.settle(totals)
+        for _ in range(SAMPLES):
+            self.sweep(totals)
+            root = totals.root(self.seats.customers, self.seats.root_tables, self.vocabulary.words)
+            yield root, _probability(self.context, self.count, self.seats.tables, root[self.word], totals)
+
+
+def _probability(context: np.ndarray, count: np.ndarray, tables: np.ndarray, root: np.ndarray, totals: Totals) -> np.ndarray:
     own = np.maximum(count - DISCOUNT * tables, 0)
-    return np.log10((own + (STRENGTH + DISCOUNT * totals.tables[context]) * root) / (STRENGTH + totals.customers[context]))
+    return (own + (STRENGTH + DISCOUNT * totals.tables[context]) * root) / (STRENGTH + totals.customers[context])
 
 
 def score_texts(docs: DataFrame, training: Column) -> DataFrame:
@@ -280,7 +322,6 @@ def score_texts(docs: DataFrame, training: Column) -> DataFrame:
     buckets = 1 + vocabulary.tokens // BUCKET_TOKENS
     packed = rows.select("key", "training", "text").mapInArrow(_pack(vocabulary, buckets), _PACKED)
     packed = reliable_checkpoint(packed.repartition(buckets + 1, "bucket"))
-    seatings = Seating(DISCOUNT), Seating(ROOT_DISCOUNT)
 
     def head_pairs(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
@@ -289,39 +330,36 @@ def score_texts(docs: DataFrame, training: Column) -> DataFrame:
 
     heads = packed.where("bucket = -1").select("words", "counts").mapInPandas(head_pairs, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n")).toPandas().sort_values("pair")
     head_word, head_context, head_count = (heads.pair % HEADS).to_numpy(), (heads.pair // HEADS).to_numpy(), heads.n.to_numpy(float)
+    frequent_words = Restaurants(head_word, head_context, head_count, HEADS, vocabulary, seed=HEADS)
     rare = packed.where("bucket >= 0")
 
     totals = None
-    for _ in range(SWEEPS + 1):
+    for _ in range(ROUNDS):
 
         def seated(frame: pd.DataFrame) -> pd.DataFrame:
             b = Bucket(frame)
-            tables, customers, root_tables = seat(b.word, b.context, b.count, len(b.words), totals, vocabulary, seatings)
-            c, t = (np.bincount(b.context, x, minlength=CONTEXTS) for x in (b.count, tables))
-            return pd.DataFrame({"context": np.arange(-1, CONTEXTS), "customers": np.r_[customers.sum(), c], "tables": np.r_[root_tables.sum(), t]})
+            seats = b.restaurants(vocabulary).settle(totals)
+            c, t = (np.bincount(b.context, x, minlength=CONTEXTS) for x in (b.count, seats.tables))
+            return pd.DataFrame({"context": np.arange(-1, CONTEXTS), "customers": np.r_[seats.customers.sum(), c], "tables": np.r_[seats.root_tables.sum(), t]})
 
         found = rare.mapInPandas(_each_bucket(seated), "context long, customers double, tables double").groupBy("context").agg(F.sum("customers"), F.sum("tables")).toPandas().to_numpy(float)
         both = np.zeros((CONTEXTS + 1, 2))
         both[found[:, 0].astype(int) + 1] = found[:, 1:]
-        tables, customers, root_tables = seat(head_word, head_context, head_count, HEADS, totals, vocabulary, seatings)
+        seats = frequent_words.settle(totals)
         totals = Totals(
-            both[1:, 0] + np.bincount(head_context, head_count, minlength=CONTEXTS), both[1:, 1] + np.bincount(head_context, tables, minlength=CONTEXTS),
-            both[0, 0] + customers.sum(), both[0, 1] + root_tables.sum(),
+            both[1:, 0] + np.bincount(head_context, head_count, minlength=CONTEXTS), both[1:, 1] + np.bincount(head_context, seats.tables, minlength=CONTEXTS),
+            both[0, 0] + seats.customers.sum(), both[0, 1] + seats.root_tables.sum(),
         )
 
-    tables, customers, root_tables = seat(head_word, head_context, head_count, HEADS, totals, vocabulary, seatings)
-    root = totals.root(customers, root_tables, vocabulary.words)
-    everywhere = np.arange(CONTEXTS)[:, None]
-    head_scores = _log_probability(everywhere, 0, 0, root[None, :], totals)
-    head_scores[head_context, head_word] = _log_probability(head_context, head_count, tables, root[head_word], totals)
-    head_scores = head_scores.astype(np.float32)
+    root, seen = (sum(x) / SAMPLES for x in zip(*frequent_words.samples(totals), strict=True))
+    head_scores = _probability(np.arange(CONTEXTS)[:, None], 0, 0, root[None, :], totals)
+    head_scores[head_context, head_word] = seen
+    head_scores = np.log10(head_scores).astype(np.float32)
     head_base = np.log10(np.bincount(head_word, head_count, minlength=HEADS) + 0.5)
 
     def score_rare(frame: pd.DataFrame) -> pd.DataFrame:
         b = Bucket(frame)
-        tables, customers, root_tables = seat(b.word, b.context, b.count, len(b.words), totals, vocabulary, seatings)
-        root = totals.root(customers, root_tables, vocabulary.words)[b.word]
-        score = _log_probability(b.context, b.count, tables, root, totals)
+        score = np.log10(sum(pairs for _, pairs in b.restaurants(vocabulary).samples(totals)) / SAMPLES)
         count = b.word_count[b.word]
         of = lambda x: np.bincount(b.doc, x[b.pair], minlength=len(b.keys))
         sums = b.keys, of((count > 0).astype(float)), of(np.log10(count + 0.5)), of(score)
