@@ -63,9 +63,16 @@ class WordTokenizer:
         self.sentence_ends = tokenizer.encode(". ! ?", add_special_tokens=False).ids
         self.words: dict[str, bytes] = {"": b""}
         self.cores: dict[str, bytes] = {"": b""}
+        #: Words kept between tasks, end to end, with their ids and the length of each one's.
+        self.kept: tuple[str, bytes, np.ndarray] | None = None
 
     def _learn(self, words: set[str]) -> None:
         """Tokenise new words; plain letters and the symbols behind them are looked up separately."""
+        if self.kept:
+            names, ids, lengths = self.kept
+            ends = np.cumsum(lengths).tolist()
+            self.cores = {w: ids[a:b] for w, a, b in zip(names.split(" "), [0, *ends], ends, strict=False)}
+            self.kept = None
         if len(self.cores) > REMEMBERED_CORES:
             self.cores = {"": b""}
         cores = self.cores
@@ -77,10 +84,15 @@ class WordTokenizer:
         self.words.update((w, cores[a] + cores[b]) for w, (a, b) in parts.items())
 
     def forget_words(self) -> None:
-        """Free the memory of what is quickly learnt again; other stages may run in this process next."""
-        self.words = {"": b""}
-        if len(self.cores) > KEPT_CORES:
-            self.cores = dict(islice(self.cores.items(), KEPT_CORES))
+        """Free the memory of what is quickly learnt again; other stages may run in this process next.
+
+        Small objects scattered over the freed memory would keep it from being
+        returned, so the words that stay are written end to end.
+        """
+        if not self.kept:
+            ids = list(islice(self.cores.values(), KEPT_CORES))
+            self.kept = " ".join(islice(self.cores, KEPT_CORES)), b"".join(ids), np.fromiter(map(len, ids), np.int64, len(ids))
+        self.words, self.cores = {"": b""}, {"": b""}
 
     def tokens(self, text: str) -> bytes:
         """Ids as little-endian unsigned 32-bit numbers."""
