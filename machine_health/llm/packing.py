@@ -35,15 +35,16 @@ INSIDE_STEP = 64
 #: Tokens planned at once.
 PLANNED_TOKENS = 1 << 20
 #: Words that a Python process remembers, as written and without case and punctuation.
-REMEMBERED_WORDS, REMEMBERED_CORES = 500_000, 1_000_000
-#: Words without case and punctuation that it keeps between tasks: the first it met, which are the common ones.
-KEPT_CORES = 300_000
+REMEMBERED_WORDS, REMEMBERED_CORES = 250_000, 250_000
+#: Those that stay when there are more: the first it met, which are the common ones.
+KEPT_WORDS, KEPT_CORES = 100_000, 150_000
 
 PIECES_SCHEMA = (
     "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, token_ids binary"
 )
 
-_CORE = re.compile(r"([A-Za-z]+)([.,;:!?*%&$#|()-]*)")
+#: Letters whose lower case does not depend on their neighbours, and symbols behind them.
+_CORE = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,;:!?*%&$#|()-]*)")
 
 
 class WordTokenizer:
@@ -74,14 +75,14 @@ class WordTokenizer:
             self.cores = {w: ids[a:b] for w, a, b in zip(names.split(" "), [0, *ends], ends, strict=False)}
             self.kept = None
         if len(self.cores) > REMEMBERED_CORES:
-            self.cores = {"": b""}
+            self.cores = dict(islice(self.cores.items(), KEPT_CORES))
         cores = self.cores
-        parts = {w: (m[1].lower(), m[2]) if (m := _CORE.fullmatch(w)) else (w, "") for w in words}
-        new = [p for p in {p for x in parts.values() for p in x} if p not in cores]
+        parts = [(w, m[1].lower(), m[2]) if (m := _CORE.fullmatch(w)) else (w, w, "") for w in words]
+        new = list({p for x in parts for p in x[1:] if p not in cores})
         for first in range(0, len(new), 10_000):
             some = new[first : first + 10_000]
             cores.update((p, np.array(e.ids, "<u4").tobytes()) for p, e in zip(some, self.encode(some, add_special_tokens=False), strict=True))
-        self.words.update((w, cores[a] + cores[b]) for w, (a, b) in parts.items())
+        self.words.update((w, cores[a] + cores[b]) for w, a, b in parts)
 
     def forget_words(self) -> None:
         """Free the memory of what is quickly learnt again; other stages may run in this process next.
@@ -100,8 +101,8 @@ class WordTokenizer:
         ids = list(map(self.words.get, words))
         if None in ids:
             if len(self.words) > REMEMBERED_WORDS:
-                self.words = {"": b""}
-                ids = [None] * len(words)
+                self.words = dict(islice(self.words.items(), KEPT_WORDS))
+                ids = list(map(self.words.get, words))
             self._learn({w for w, x in zip(words, ids, strict=True) if x is None})
             ids = list(map(self.words.__getitem__, words))
         return b"".join(ids)
@@ -238,5 +239,6 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, text: str = "text") ->
                     yield from batch_of(packer.pack())
         yield from batch_of(packer.pack(last=True))
         tokenizer.forget_words()
+        pa.default_memory_pool().release_unused()
 
     return docs.select(F.col("doc_id").cast("long"), F.col(text)).mapInArrow(pack, PIECES_SCHEMA)
