@@ -138,17 +138,15 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     schema = "doc struct<doc_id:long,text_hash:long>, seed long, place long, words array<long>"
     hits = docs.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_hash"), "text").mapInArrow(scan, schema)
 
-    @F.arrow_udf("long")
-    def agreeing(a: pa.Array, b: pa.Array) -> pa.Array:
-        """Most words that agree in place within a window."""
-        same = np.equal(*[x.flatten().to_numpy().reshape(-1, AROUND) for x in (a, b)])
-        sums = np.cumsum(np.pad(same, ((0, 0), (1, 0))), axis=1)
-        return pa.array((sums[:, WINDOW:] - sums[:, :-WINDOW]).max(1, initial=0).astype(np.int64))
+    # Spark compares the words itself: another Python function here would give each task a second Python process.
+    same = F.zip_with("words", "item_words", lambda a, b: (a == b).cast("long"))
+    windows = F.transform(F.sequence(F.lit(1), F.lit(AROUND - WINDOW + 1)), lambda first: F.slice(same, first, WINDOW))
+    agreeing = F.array_max(F.transform(windows, lambda x: F.aggregate(x, F.lit(0).cast("long"), lambda n, one: n + one)))
 
     enough = F.least(F.lit(MATCHES), F.ceil(F.col("item_length") * 0.8))
     return (
         hits.join(seeds, "seed")
-        .withColumn("matched", agreeing("words", "item_words"))
+        .withColumn("matched", agreeing)
         .where(F.col("matched") >= enough)
         .groupBy("doc.doc_id", "doc.text_hash", "item_id")
         .agg(F.max("matched").alias("matched_words"), F.min("place").alias("first_word"), (F.max("place") + SPAN - 1).alias("last_word"))
