@@ -21,6 +21,7 @@ from itertools import islice
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -34,78 +35,117 @@ SENTENCE_PENALTY, INSIDE_PENALTY = 4, 16
 INSIDE_STEP = 64
 #: Tokens planned at once.
 PLANNED_TOKENS = 1 << 20
-#: Words that a Python process remembers, as written and without case and punctuation.
-REMEMBERED_WORDS, REMEMBERED_CORES = 250_000, 250_000
+#: Text whose words are looked up at once.
+LOOKED_UP_BYTES = 1 << 22
+#: Words that a Python process remembers, as written, and parts of words without case.
+REMEMBERED_WORDS, REMEMBERED_CORES = 100_000, 200_000
 #: Those that stay when there are more: the first it met, which are the common ones.
-KEPT_WORDS, KEPT_CORES = 100_000, 150_000
+KEPT_WORDS, KEPT_CORES = 50_000, 100_000
 
 PIECES_SCHEMA = (
     "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, token_ids binary"
 )
 
-#: Letters whose lower case does not depend on their neighbours, and symbols behind them.
-_CORE = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,;:!?*%&$#|()-]*)")
+_LETTERS, _DIGITS, _SPACES = "A-Za-zªµºÀ-ÖØ-öø-ÿ", "0-9²³¹¼½¾", r"\t-\r \x85\xa0"
+#: Where the tokenizer cuts words of Latin-1 characters, before it merges the letters of each part.
+_PARTS = re.compile(rf"'(?:[stmd]|re|ve|ll)|[{_LETTERS}]+|[{_DIGITS}]|[^{_SPACES}{_LETTERS}{_DIGITS}]+| ")
+#: Stands for the space between two words among their ids; no id is as high.
+_SPACE = b"\xff\xff\xff\xff"
 
 
 class WordTokenizer:
     """Token ids of texts, looked up word by word.
 
     The tokenizer splits at white space before anything else, so the ids of a
-    text are those of its words one after another.  A Python process remembers
-    the words it has met, which are far fewer than those it reads.
+    text are those of its words one after another.  It ignores case and cuts
+    words into contractions, runs of letters, single digits and runs of symbols,
+    whose last token says that it is the last.  A Python process remembers the
+    words and parts it has met, which are far fewer than those it reads.
     """
 
     def __init__(self, path: str):
-        from tokenizers import Tokenizer
+        from tokenizers import Tokenizer, pre_tokenizers
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         tokenizer = Tokenizer.from_file(path)
         self.encode = tokenizer.encode_batch_fast
         self.sentence_ends = tokenizer.encode(". ! ?", add_special_tokens=False).ids
+        special = [re.escape(t.content) for t in tokenizer.get_added_tokens_decoder().values()]
+        #: Finds what only the whole tokenizer can cut: special tokens and characters beyond Latin-1.
+        self.is_odd = re.compile("|".join([r"[^\x00-\xff]", *special])).search
+        #: The same merges for parts that are already cut and in lower case.
+        merges = Tokenizer(tokenizer.model)
+        merges.pre_tokenizer = pre_tokenizers.Sequence([pre_tokenizers.WhitespaceSplit(), pre_tokenizers.ByteLevel(False, use_regex=False)])
+        self.merge = merges.encode_batch_fast
+        self.ends_part = np.zeros(tokenizer.get_vocab_size(), bool)
+        self.ends_part[[i for token, i in tokenizer.get_vocab().items() if token.endswith("</w>")]] = True
         self.words: dict[str, bytes] = {"": b""}
-        self.cores: dict[str, bytes] = {"": b""}
-        #: Words kept between tasks, end to end, with their ids and the length of each one's.
+        self.cores: dict[str, bytes] = {" ": _SPACE}
+        #: Parts kept between tasks, end to end, with their ids and the length of each one's.
         self.kept: tuple[str, bytes, np.ndarray] | None = None
 
-    def _learn(self, words: set[str]) -> None:
-        """Tokenise new words; plain letters and the symbols behind them are looked up separately."""
+    def _learn(self, words: list[str]) -> None:
+        """Find the ids of new words from those of their parts."""
+        if self.is_odd(" ".join(words)):
+            odd = [w for w in words if self.is_odd(w)]
+            for first in range(0, len(odd), 1000):
+                some = odd[first : first + 1000]
+                self.words.update((w, np.array(e.ids, "<u4").tobytes()) for w, e in zip(some, self.encode(some, add_special_tokens=False), strict=True))
+            words = [w for w in words if not self.is_odd(w)]
         if self.kept:
             names, ids, lengths = self.kept
             ends = np.cumsum(lengths).tolist()
-            self.cores = {w: ids[a:b] for w, a, b in zip(names.split(" "), [0, *ends], ends, strict=False)}
+            self.cores.update((w, ids[a:b]) for w, a, b in zip(names.split(" "), [0, *ends], ends, strict=False))
             self.kept = None
         if len(self.cores) > REMEMBERED_CORES:
             self.cores = dict(islice(self.cores.items(), KEPT_CORES))
-        cores = self.cores
-        parts = [(w, m[1].lower(), m[2]) if (m := _CORE.fullmatch(w)) else (w, w, "") for w in words]
-        new = list({p for x in parts for p in x[1:] if p not in cores})
-        for first in range(0, len(new), 10_000):
-            some = new[first : first + 10_000]
-            cores.update((p, np.array(e.ids, "<u4").tobytes()) for p, e in zip(some, self.encode(some, add_special_tokens=False), strict=True))
-        self.words.update((w, cores[a] + cores[b]) for w, a, b in parts)
+        parts = _PARTS.findall(" ".join(words).lower())
+        new = list(set(parts).difference(self.cores))
+        for first in range(0, len(new), 1000):
+            some = new[first : first + 1000]
+            ids = np.array(self.merge([" ".join(some)], add_special_tokens=False)[0].ids, "<u4")
+            ends, ids = (4 * np.flatnonzero(self.ends_part[ids]) + 4).tolist(), ids.tobytes()
+            self.cores.update((p, ids[a:b]) for p, a, b in zip(some, [0, *ends[:-1]], ends, strict=True))
+        if words:
+            self.words.update(zip(words, b"".join(map(self.cores.__getitem__, parts)).split(_SPACE), strict=True))
 
     def forget_words(self) -> None:
         """Free the memory of what is quickly learnt again; other stages may run in this process next.
 
         Small objects scattered over the freed memory would keep it from being
-        returned, so the words that stay are written end to end.
+        returned, so the parts that stay are written end to end.
         """
         if not self.kept:
-            ids = list(islice(self.cores.values(), KEPT_CORES))
-            self.kept = " ".join(islice(self.cores, KEPT_CORES)), b"".join(ids), np.fromiter(map(len, ids), np.int64, len(ids))
-        self.words, self.cores = {"": b""}, {"": b""}
+            ids = list(islice(self.cores.values(), 1, KEPT_CORES))
+            self.kept = " ".join(islice(self.cores, 1, KEPT_CORES)), b"".join(ids), np.fromiter(map(len, ids), np.int64, len(ids))
+        self.words, self.cores = {"": b""}, {" ": _SPACE}
+
+    def token_ids(self, texts: pa.Array) -> Iterator[bytes]:
+        """The ids of each text, as little-endian unsigned 32-bit numbers; a null has none.
+
+        The different words of some megabytes of text are looked up together, each once.
+        """
+        places = np.cumsum(pc.fill_null(pc.binary_length(texts), 0)) // LOOKED_UP_BYTES
+        bounds = [0, *(np.flatnonzero(np.diff(places)) + 1).tolist(), len(texts)]
+        for first, end in zip(bounds, bounds[1:], strict=False):
+            split = pc.ascii_split_whitespace(pc.fill_null(texts[first:end], ""))
+            coded = split.flatten().dictionary_encode()
+            ids = pa.array(self._ids_of_words(coded.dictionary.to_numpy(zero_copy_only=False).tolist()), pa.large_binary()).take(coded.indices)
+            _, offsets, data = ids.buffers()
+            ends = np.frombuffer(offsets, np.int64)[split.offsets].tolist() if len(ids) else [0] * (end - first + 1)
+            yield from (data[a:b].to_pybytes() if a < b else b"" for a, b in zip(ends, ends[1:], strict=False))
+
+    def _ids_of_words(self, words: list[str]) -> list[bytes]:
+        if len(self.words) > REMEMBERED_WORDS:
+            self.words = dict(islice(self.words.items(), KEPT_WORDS))
+        new = [w for w in words if w not in self.words]
+        if new:
+            self._learn(new)
+        return list(map(self.words.__getitem__, words))
 
     def tokens(self, text: str) -> bytes:
-        """Ids as little-endian unsigned 32-bit numbers."""
-        words = text.replace("\n", " ").split(" ")
-        ids = list(map(self.words.get, words))
-        if None in ids:
-            if len(self.words) > REMEMBERED_WORDS:
-                self.words = dict(islice(self.words.items(), KEPT_WORDS))
-                ids = list(map(self.words.get, words))
-            self._learn({w for w, x in zip(words, ids, strict=True) if x is None})
-            ids = list(map(self.words.__getitem__, words))
-        return b"".join(ids)
+        """The ids of one text."""
+        return next(self.token_ids(pa.array([text])))
 
 
 _tokenizers: dict[str, WordTokenizer] = {}
@@ -233,8 +273,8 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, text: str = "text") ->
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types, strict=True)], names)
 
         for batch in batches:
-            for doc_id, body in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
-                packer.add(doc_id, tokenizer.tokens(body.as_py() or "") + END_TOKEN)
+            for doc_id, ids in zip(batch.column(0).to_pylist(), tokenizer.token_ids(batch.column(1)), strict=True):
+                packer.add(doc_id, ids + END_TOKEN)
                 if packer.end - packer.begin >= PLANNED_TOKENS:
                     yield from batch_of(packer.pack())
         yield from batch_of(packer.pack(last=True))
