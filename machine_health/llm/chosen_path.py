@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from machine_health.llm.links import connected_components, links_in_groups
+from machine_health.llm.links import BLOCK, connected_components, links_in_counted_groups
 from machine_health.llm.words import mix, shingles, split_words, text_chunks
 from machine_health.workspace import reliable_checkpoint
 
@@ -135,17 +135,17 @@ def candidate_links(records: DataFrame, similarity: float, recall: float) -> Dat
     nodes = records.select("id", F.explode(_first_nodes(trees_for(similarity, recall))).alias("group"))
     found = None
     for level in range(LEVELS):
-        sizes = nodes.groupBy("group").agg(F.count("*").alias("size")).where(F.col("size") > 1)
+        sizes = nodes.groupBy("group").count().where(F.col("count") > 1)
         met = reliable_checkpoint(nodes.join(sizes, "group").join(records, "id"))
         last = level == LEVELS - 1
-        small = met if last else met.where(F.col("size") <= SMALL_NODE)
+        small = F.lit(True) if last else F.col("count") <= SMALL_NODE
+        few, large = met.agg(F.count_if(small & (F.col("count") <= BLOCK)), F.count_if(~small)).first()
         least = similarity - SKETCH_MARGIN
-        links = links_in_groups(small.drop("size"), _sketches_agree(least), _sketch_rows_agree(least)).select("id", "root").distinct()
+        links = links_in_counted_groups(met.where(small), few, _sketches_agree(least), _sketch_rows_agree(least)).select("id", "root")
         found = links if found is None else found.union(links)
-        large = met.where(F.col("size") > SMALL_NODE)
-        if last or large.isEmpty():
+        if not large:
             return found
-        nodes = reliable_checkpoint(large.select("id", F.explode(_child_nodes(similarity)).alias("group")))
+        nodes = reliable_checkpoint(met.where(~small).select("id", F.explode(_child_nodes(similarity)).alias("group")))
 
 
 @F.arrow_udf(T.ArrayType(T.LongType()))
@@ -186,6 +186,16 @@ def _jaccard_at_least(similarity: float):
     return alike
 
 
+def _picked(docs: DataFrame, picks: DataFrame) -> DataFrame:
+    """One row of ``docs`` for each of ``picks``, whose ``pick`` holds a ``copy_key`` and a ``doc_id``.
+
+    As these are one column, in which nulls are equal, the shuffle that joins the
+    rows also brings repeated ones together, and texts move only once.
+    """
+    keyed = docs.withColumn("pick", F.struct(copy_key().alias("copy_key"), "doc_id"))
+    return keyed.join(picks, "pick").dropDuplicates(["pick"]).drop("pick")
+
+
 def near_duplicates(docs: DataFrame, similarity: float = 0.8, recall: float = 0.99) -> DataFrame:
     """One row for each document: ``doc_id``, ``copy_key``, ``class_id``, ``n_links`` and ``kept``.
 
@@ -203,11 +213,13 @@ def near_duplicates(docs: DataFrame, similarity: float = 0.8, recall: float = 0.
             F.min("doc_id").alias("first_doc"), F.count("*").alias("copies"), F.min("sketch").alias("sketch")
         )
     )
-    groups = reliable_checkpoint(connected_components(candidate_links(records, similarity, recall)))
-    members = groups.join(records.drop("sketch"), "id")
-    texts = keyed.join(members, (keyed["copy_key"] == members["id"]) & keyed["doc_id"].eqNullSafe(members["first_doc"]))
-    sets = texts.select("id", "copies", F.col("component").alias("group"), _shingle_set("text").alias("shingles")).dropDuplicates(["id"])
-    links = reliable_checkpoint(links_in_groups(sets, _jaccard_at_least(similarity)))
+    groups = connected_components(candidate_links(records, similarity, recall)).withColumnRenamed("component", "group")
+    groups = reliable_checkpoint(groups.join(groups.groupBy("group").count(), "group"))
+    pick = F.struct(F.col("id").alias("copy_key"), F.col("first_doc").alias("doc_id"))
+    members = groups.join(records.drop("sketch"), "id").withColumn("pick", pick)
+    sets = _picked(docs.select("doc_id", "text"), members).select("id", "copies", "group", "count", _shingle_set("text").alias("shingles"))
+    few = groups.where(F.col("count") <= BLOCK).count()
+    links = reliable_checkpoint(links_in_counted_groups(sets, few, _jaccard_at_least(similarity)))
     counted = links.groupBy("id").agg(F.sum("links").alias("links"))
     classes = connected_components(links)
     records = records.drop("sketch").join(counted, "id", "left").join(classes, "id", "left")
@@ -231,7 +243,5 @@ def without_near_duplicates(docs: DataFrame, similarity: float = 0.8, recall: fl
 
     The one with the smallest id stays; of rows that repeat it, only one does.
     """
-    kept = near_duplicates(docs, similarity, recall).where("kept").select("copy_key", F.col("doc_id").alias("kept_doc")).distinct()
-    key = copy_key()
-    same = (key == kept["copy_key"]) & docs["doc_id"].eqNullSafe(kept["kept_doc"])
-    return docs.join(kept, same).dropDuplicates(["copy_key", "kept_doc"]).select(*[docs[c] for c in docs.columns])
+    kept = near_duplicates(docs, similarity, recall).where("kept").select(F.struct("copy_key", "doc_id").alias("pick")).distinct()
+    return _picked(docs, kept)

@@ -88,14 +88,22 @@ def links_in_groups(members: DataFrame, similar: Similar, similar_rows: SimilarR
     compared many at a time; this pays where there are very many of them.
     """
     sizes = members.groupBy("group").count().where(F.col("count") > 1)
-    total = F.ceil(F.col("count") / BLOCK).cast("int")
-    rows = members.join(sizes, "group").withColumn("blocks", total).drop("count")
+    few = sizes.where(F.col("count") <= BLOCK).agg(F.sum("count")).first()[0] or 0
+    return links_in_counted_groups(members.join(sizes, "group"), few, similar, similar_rows)
+
+
+def links_in_counted_groups(members: DataFrame, few: int, similar: Similar, similar_rows: SimilarRows | None = None) -> DataFrame:
+    """``links_in_groups`` for members that already know the size of their group, in ``count``.
+
+    ``few`` is the number of members in groups of at most ``BLOCK``.
+    """
+    rows = members.withColumn("blocks", F.ceil(F.col("count") / BLOCK).cast("int")).drop("count")
     own = F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int")
     rows = rows.withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
     side = F.when(F.col("own") == F.col("other"), 2).when(F.col("own") < F.col("other"), 0).otherwise(1)
-    # Small groups share a call, which costs more than comparing them.
+    # Small groups share a call, which costs more than comparing them; a bundle holds about a block of records.
     single = F.col("blocks") == 1
-    bundle = F.when(single, F.pmod(F.xxhash64("group"), F.lit(1 << 40)) % F.greatest(F.lit(1), F.lit(_bundles(sizes)))).otherwise(F.col("group"))
+    bundle = F.when(single, F.pmod(F.xxhash64("group"), F.lit(1 << 40)) % F.lit(1 + few // BLOCK)).otherwise(F.col("group"))
     rows = rows.select(
         "*", side.alias("side"), F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"),
         bundle.alias("bundle"), single.alias("single"),
@@ -112,31 +120,25 @@ def links_in_groups(members: DataFrame, similar: Similar, similar_rows: SimilarR
     return rows.groupBy("single", "bundle", "low", "high").applyInPandas(compare, "id long, root long, links long")
 
 
-def _bundles(sizes: DataFrame) -> int:
-    """As many bundles of small groups as hold about a block of records each."""
-    return 1 + (sizes.where(F.col("count") <= BLOCK).agg(F.sum("count")).first()[0] or 0) // BLOCK
-
-
 def connected_components(edges: DataFrame) -> DataFrame:
     """``(id, component)`` of every id in ``edges`` (``id``, ``root``); a component is its smallest id.
 
-    Alternates two steps until nothing changes: every record links its larger
-    neighbours to its smallest one, then its smaller neighbours.  Both keep what
-    is connected and soon leave a star around each smallest id.
+    Alternates two steps until each component is a star around its smallest id:
+    every record links its larger neighbours to its smallest one, then its
+    smaller neighbours.  Both keep what is connected.  In stars, a record with a
+    smaller neighbour has no other, so links that are stars already, as those
+    found within one group are, take a single grouping.
     """
     high, low = F.greatest("id", "root").alias("high"), F.least("id", "root").alias("low")
     links = reliable_checkpoint(edges.select(high, low).where("high != low").distinct())
-    state = None
     while True:
         both = links.select(F.col("high").alias("id"), F.col("low").alias("near")).union(links.select("low", "high"))
-        least = both.groupBy("id").agg(F.min("near").alias("least")).select("id", F.least("id", "least").alias("least"))
-        large = both.where("near > id").join(least, "id").select(F.col("near").alias("high"), F.col("least").alias("low"))
-        large = large.where("high != low").distinct()
+        ends = both.groupBy("id").agg(F.min("near").alias("first"), F.max("near").alias("last"))
+        inner = (F.col("first") < F.col("id")) & (F.col("first") < F.col("last"))
+        least = reliable_checkpoint(ends.select("id", F.least("id", "first").alias("component"), inner.alias("inner")))
+        if least.where("inner").isEmpty():
+            return least.select("id", "component")
+        large = both.where("near > id").join(least, "id").select(F.col("near").alias("high"), F.col("component").alias("low"))
         least = large.groupBy("high").agg(F.min("low").alias("least"))
-        small = large.join(least, "high")
-        small = small.select(F.col("low").alias("high"), F.col("least").alias("low")).union(least.select("high", "least"))
-        links = reliable_checkpoint(small.where("high != low").distinct())
-        before, state = state, links.agg(F.count("*"), F.sum(F.xxhash64("high", "low").cast("decimal(38,0)"))).first()
-        if state == before:
-            least = links.select(F.col("high").alias("id"), F.col("low").alias("component"))
-            return least.union(links.select("low", "low").distinct())
+        small = large.join(least, "high").select(F.col("low").alias("high"), F.col("least").alias("low"))
+        links = reliable_checkpoint(small.union(least.select("high", "least")).where("high != low").distinct())
